@@ -43,7 +43,7 @@ def assign_buckets(rows: DataFrame, group_cols=(), signal: str = "up_prob", cut:
 def _with_weights(rows: DataFrame, group_cols, cap: str = "cap") -> DataFrame:
     wb = Window.partitionBy(*group_cols, "date", "bucket")
     return (rows.withColumn("w_ew", F.lit(1.0) / F.count(F.lit(1)).over(wb))
-            .withColumn("w_vw", F.col(cap) / F.sum(cap).over(wb)))
+            .withColumn("w_vw", F.try_divide(F.col(cap), F.sum(cap).over(wb))))
 
 
 def bucket_returns(bucketed: DataFrame, group_cols=(), ret: str = "period_ret", cut: int = 10,
@@ -65,7 +65,7 @@ def bucket_returns(bucketed: DataFrame, group_cols=(), ret: str = "period_ret",
     agg = (bucketed.where(~F.col("skipped"))
            .groupBy(*g, "date", "bucket")
            .agg((F.sum(r + charge) / F.count(F.lit(1))).alias("ew"),
-                (F.sum(F.col(cap) * (r + charge)) / F.sum(cap)).alias("vw")))
+                F.try_divide(F.sum(F.col(cap) * (r + charge)), F.sum(cap)).alias("vw")))
     dates = bucketed.select(*g, "date").distinct()
     grid = dates.withColumn("bucket", F.explode(F.sequence(F.lit(0), F.lit(cut - 1))))
     full = grid.join(agg, [*g, "date", "bucket"], "left").fillna(0.0, subset=["ew", "vw"])
