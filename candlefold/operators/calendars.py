@@ -63,20 +63,21 @@ def calendar_flags(calendar: DataFrame) -> DataFrame:
     )
 
 
-def every_nth_date(dates: DataFrame, anchor, n: int = 5) -> DataFrame:
+def every_nth_date(dates: DataFrame, anchor, n: int = 5, first_on_or_after: bool = False) -> DataFrame:
     """The anchor and every n-th distinct date after it.
 
-    Raises ValueError when the anchor is not a date of the input.  The date
-    list is the small distinct-date table, not the panel.
+    With ``first_on_or_after`` the anchor is the first date on or after the
+    given one; otherwise a date missing from the input raises ValueError.  The
+    numbering runs over the small distinct-date table, not the panel.
     """
     d = dates.select("date").distinct()
-    w = Window.orderBy("date")
-    numbered = d.withColumn("pos", F.row_number().over(w))
-    anchor_pos = numbered.where(F.col("date") == F.lit(anchor).cast("date")).select("pos").collect()
-    if not anchor_pos:
+    numbered = d.withColumn("pos", F.row_number().over(Window.orderBy("date")))
+    target = F.lit(anchor).cast("date")
+    hit = numbered.where(F.col("date") >= target) if first_on_or_after else numbered.where(F.col("date") == target)
+    first = hit.agg(F.min("pos").alias("pos")).collect()[0]["pos"]
+    if first is None:
         raise ValueError(f"anchor {anchor} is not a trading date")
-    a = anchor_pos[0]["pos"]
-    return numbered.where((F.col("pos") >= a) & (((F.col("pos") - a) % n) == 0)).select("date")
+    return numbered.where((F.col("pos") >= first) & (((F.col("pos") - first) % n) == 0)).select("date")
 
 
 def calendar_difference(a: DataFrame, b: DataFrame, limit: int = 10) -> DataFrame:

@@ -122,9 +122,19 @@ def backward_adjusted_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return returns.backward_adjust(panel)
 
 
-def every_fifth_day(spark: SparkSession, data_dir: str, anchor: str = "2019-01-02") -> DataFrame:
-    """The anchor and every fifth distinct US panel date after it."""
+DEFAULT_ANCHOR = "2019-01-02"
+
+
+def every_fifth_day(spark: SparkSession, data_dir: str, anchor: str | None = None) -> DataFrame:
+    """The anchor and every fifth distinct US panel date after it.
+
+    An explicit anchor must be a panel date.  Without one, the sequence starts
+    at the first panel date on or after 2019-01-02: the first session of a
+    year often carries no usable return, so its rows leave the panel.
+    """
     dates = stages.us_wide_panel(spark, data_dir).select("date")
+    if anchor is None:
+        return calendars.every_nth_date(dates, DEFAULT_ANCHOR, 5, first_on_or_after=True)
     return calendars.every_nth_date(dates, anchor, 5)
 
 
@@ -134,3 +144,108 @@ def calendar_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     panel_dates = stages.us_wide_panel(spark, data_dir).select("date")
     b = calendars.period_ends_from_dates(panel_dates).where(F.col("freq") == "week").select("date")
     return calendars.calendar_difference(a, b, 10)
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) stating
+# what the panel and calendar jobs return.  Tests compare the Spark jobs with it.
+
+US_CLEAN_ROWS_SQL = """
+SELECT permno AS stock_id, date,
+       NULLIF(abs(openprc), 0) AS open, NULLIF(abs(askhi), 0) AS high,
+       NULLIF(abs(bidlo), 0) AS low, NULLIF(abs(prc), 0) AS close,
+       CASE WHEN vol = 0 OR vol = -99 THEN NULL ELSE abs(vol) END AS vol,
+       abs(shrout) AS shares, TRY_CAST(trim(ret) AS DOUBLE) AS ret, exchcd,
+       abs(NULLIF(abs(prc), 0) * abs(shrout)) AS market_cap
+FROM (SELECT DISTINCT * FROM us_daily)
+WHERE TRY_CAST(trim(ret) AS DOUBLE) IS NOT NULL
+"""
+
+CN_FIRST_COPY_SQL = """
+SELECT * EXCLUDE (k) FROM (
+  SELECT *, row_number() OVER (PARTITION BY stkcd, trddt ORDER BY src_file, src_line) AS k
+  FROM cn_daily WHERE trddt IS NOT NULL)
+WHERE k = 1
+"""
+
+CN_CLEAN_ROWS_SQL = f"""
+SELECT stkcd AS stock_id, trddt AS date,
+       abs(NULLIF(opnprc * ratio, 0)) AS open, abs(NULLIF(hiprc * ratio, 0)) AS high,
+       abs(NULLIF(loprc * ratio, 0)) AS low, abs(NULLIF(adjprcwd, 0)) AS close,
+       CASE WHEN dnshrtrd = 0 OR dnshrtrd = -99 THEN NULL ELSE abs(dnshrtrd) END AS vol,
+       dsmvosd / abs(NULLIF(adjprcwd, 0)) AS shares, TRY_CAST(trim(dretwd) AS DOUBLE) AS ret,
+       markettype AS exchcd, dsmvosd AS market_cap
+FROM (SELECT *, CASE WHEN clsprc <> 0 THEN adjprcwd / clsprc END AS ratio FROM ({CN_FIRST_COPY_SQL}))
+WHERE TRY_CAST(trim(dretwd) AS DOUBLE) IS NOT NULL
+"""
+
+US_CALENDAR_SQL = "SELECT DISTINCT freq, date FROM us_index_periods"
+
+CN_CALENDAR_SQL = """
+SELECT freq, max(trddt) AS date FROM (
+  SELECT 'week' AS freq, date_trunc('week', trddt) AS p, trddt FROM cn_daily WHERE trddt IS NOT NULL
+  UNION ALL
+  SELECT 'month', date_trunc('month', trddt), trddt FROM cn_daily WHERE trddt IS NOT NULL
+  UNION ALL
+  SELECT 'quarter', date_trunc('quarter', trddt), trddt FROM cn_daily WHERE trddt IS NOT NULL)
+GROUP BY freq, p
+"""
+
+PERIOD_END_CALENDAR_SQL = f"""
+SELECT 'us' AS market, freq, date FROM ({US_CALENDAR_SQL})
+UNION ALL
+SELECT 'cn', freq, date FROM ({CN_CALENDAR_SQL})
+"""
+
+_PANEL_FEATURES_SQL = """
+WITH base AS ({rows}),
+cal AS ({calendar}),
+s1 AS (
+  SELECT *, row_number() OVER w AS rn,
+         CASE WHEN ret > -1 THEN ln(1 + ret) END AS log_ret,
+         sum(CASE WHEN ret <= -1 THEN 1 ELSE 0 END) OVER (w ROWS UNBOUNDED PRECEDING) AS n_loss
+  FROM base WINDOW w AS (PARTITION BY stock_id ORDER BY date)),
+s2 AS (
+  SELECT *,
+         CASE WHEN n_loss = 0 THEN sum(log_ret) OVER (w ROWS UNBOUNDED PRECEDING) END AS cum_log_ret,
+         CASE WHEN rn > 1 THEN power(0.95, rn - 2)
+              * sum(ret * ret * power(0.95, -(rn - 1))) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+              / ((1 - power(0.95, rn - 1)) / 0.05) END AS ewma_vol
+  FROM s1 WINDOW w AS (PARTITION BY stock_id ORDER BY date)),
+fwd AS (
+  SELECT *,
+    {forward}
+  FROM s2 WINDOW w AS (PARTITION BY stock_id ORDER BY date)),
+per AS (
+  SELECT s2.stock_id, s2.date, cal.freq,
+         lead(s2.cum_log_ret) OVER w AS c_next, lead(s2.n_loss) OVER w AS l_next, s2.cum_log_ret, s2.n_loss
+  FROM s2 JOIN cal ON s2.date = cal.date
+  WINDOW w AS (PARTITION BY s2.stock_id, cal.freq ORDER BY s2.date)),
+per_ret AS (
+  SELECT stock_id, date, freq,
+         CASE WHEN l_next IS NULL THEN NULL WHEN l_next > n_loss THEN -1.0
+              ELSE exp(c_next - cum_log_ret) - 1 END AS r
+  FROM per)
+SELECT fwd.stock_id, fwd.date, open, high, low, close, vol, shares, ret, exchcd, market_cap,
+       log_ret, cum_log_ret, ewma_vol,
+       (SELECT r FROM per_ret p WHERE p.stock_id = fwd.stock_id AND p.date = fwd.date AND p.freq = 'week') AS ret_week,
+       (SELECT r FROM per_ret p WHERE p.stock_id = fwd.stock_id AND p.date = fwd.date AND p.freq = 'month') AS ret_month,
+       (SELECT r FROM per_ret p WHERE p.stock_id = fwd.stock_id AND p.date = fwd.date AND p.freq = 'quarter')
+         AS ret_quarter,
+       ret_5d, ret_20d, ret_60d, ret_65d, ret_180d, ret_250d, ret_260d
+FROM fwd
+"""
+
+_FORWARD_SQL = ",\n    ".join(
+    f"CASE WHEN lead(n_loss, {h}) OVER w IS NULL THEN NULL WHEN lead(n_loss, {h}) OVER w > n_loss THEN -1.0 "
+    f"ELSE exp(lead(cum_log_ret, {h}) OVER w - cum_log_ret) - 1 END AS ret_{h}d"
+    for h in (5, 20, 60, 65, 180, 250, 260))
+
+US_PANEL_SQL = _PANEL_FEATURES_SQL.format(rows=US_CLEAN_ROWS_SQL, calendar=US_CALENDAR_SQL, forward=_FORWARD_SQL)
+
+CN_PANEL_SQL = _PANEL_FEATURES_SQL.format(rows=CN_CLEAN_ROWS_SQL, calendar=CN_CALENDAR_SQL, forward=_FORWARD_SQL)
+
+EVERY_FIFTH_DAY_SQL = f"""
+WITH d AS (SELECT date, row_number() OVER (ORDER BY date) AS pos FROM (SELECT DISTINCT date FROM ({US_PANEL_SQL}))),
+a AS (SELECT min(pos) AS pos FROM d WHERE date >= DATE '{DEFAULT_ANCHOR}')
+SELECT d.date FROM d, a WHERE d.pos >= a.pos AND (d.pos - a.pos) % 5 = 0
+"""
