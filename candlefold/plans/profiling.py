@@ -9,7 +9,13 @@ from pyspark.sql.window import Window
 from candlefold.functions.quantiles import exact_quantiles
 from candlefold.operators.clean import first_copy_cn
 from candlefold.plans import stages
-from candlefold.plans.panel_jobs import period_end_calendar
+from candlefold.plans.panel_jobs import (
+    CN_FIRST_COPY_SQL,
+    CN_PANEL_SQL,
+    PERIOD_END_CALENDAR_SQL,
+    US_PANEL_SQL,
+    period_end_calendar,
+)
 from candlefold.sources.tables import read_table
 
 RETURN_COLUMNS = ["ret", "ret_week", "ret_month", "ret_quarter", "ret_5d", "ret_20d", "ret_60d",
@@ -131,3 +137,43 @@ def return_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
                      F.col(f"{c}__zero").alias("n_zero")) for c in RETURN_COLUMNS]
     return wide.select("n_rows", F.explode(F.array(*rows)).alias("r")).select(
         "r.column_name", "n_rows", "r.n_null", "r.n_zero")
+
+
+# Reference SQL (DuckDB) stating what the profiling jobs return.
+
+LISTING_COVERAGE_SQL = f"""
+SELECT stkcd AS stock_id, min(trddt) AS first_date, max(trddt) AS last_date, count(*) AS n_days
+FROM ({CN_FIRST_COPY_SQL}) GROUP BY stkcd
+"""
+
+DELISTING_STATUS_SQL = f"""
+WITH cov AS ({LISTING_COVERAGE_SQL}),
+tagged AS (
+  SELECT CASE WHEN last_date < (SELECT max(last_date) FROM cov) - INTERVAL 180 DAY THEN 'delisted'
+              ELSE 'active' END AS status FROM cov)
+SELECT status, count(*) AS n_stocks FROM tagged GROUP BY status
+UNION ALL
+SELECT 'total', count(*) FROM tagged
+"""
+
+STOCKS_PER_YEAR_SQL = f"""
+WITH src AS (
+  SELECT 'us' AS market, 'raw' AS stage, permno AS sid, date FROM us_daily
+  UNION ALL SELECT 'cn', 'raw', stkcd, trddt FROM cn_daily
+  UNION ALL SELECT 'us', 'panel', stock_id, date FROM ({US_PANEL_SQL})
+  UNION ALL SELECT 'cn', 'panel', stock_id, date FROM ({CN_PANEL_SQL}))
+SELECT market, stage, CAST(year(date) AS INT) AS year, count(*) AS n_rows, count(DISTINCT sid) AS n_stocks
+FROM src WHERE date IS NOT NULL GROUP BY market, stage, year(date)
+UNION ALL
+SELECT market, stage, CAST(NULL AS INT), count(*), count(DISTINCT sid) FROM src GROUP BY market, stage
+"""
+
+PERIOD_END_WEEKDAYS_SQL = f"""
+SELECT market, freq, CAST(isodow(date) - 1 AS INT) AS weekday, count(*) AS n_dates
+FROM ({PERIOD_END_CALENDAR_SQL}) GROUP BY market, freq, isodow(date)
+"""
+
+RETURN_COMPLETENESS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count(*) AS n_rows, count(*) FILTER (WHERE {c} IS NULL) AS n_null, "
+    f"count(*) FILTER (WHERE {c} = 0) AS n_zero FROM ({US_PANEL_SQL})"
+    for c in RETURN_COLUMNS)

@@ -44,13 +44,29 @@ def assert_matches(got_df, sql: str, data_dir: str, key: list[str], rel: float =
                 df[c] = df[c].dt.date
     assert not got.duplicated(key).any(), "duplicate keys in the Spark result"
     assert len(got) == len(want), (len(got), len(want))
-    g = got.astype(object).where(got.notna(), None).set_index(key).sort_index()
-    w = want.astype(object).where(want.notna(), None).set_index(key).sort_index()
-    assert list(g.index) == list(w.index), "key sets differ"
+    g = _by_key(got, key)
+    w = _by_key(want, key)
+    assert set(g) == set(w), f"key sets differ: {sorted(set(g) ^ set(w), key=repr)[:5]}"
+    cols = [c for c in got.columns if c not in key]
     bad = []
-    for c in g.columns:
-        for k, a, b in zip(g.index, g[c].tolist(), w[c].tolist()):
+    for k, row in g.items():
+        for c, a, b in zip(cols, row, w[k]):
             if not _same(a, b, rel, abs_):
                 bad.append((c, k, a, b))
     assert not bad, f"{len(bad)} differing values, first: {bad[:5]}"
     return len(got)
+
+
+def _norm(v):
+    if v is None or v is pd.NaT or (isinstance(v, float) and math.isnan(v)):
+        return None
+    if isinstance(v, float) and v.is_integer():
+        return int(v)
+    return v
+
+
+def _by_key(df: pd.DataFrame, key: list[str]) -> dict:
+    obj = df.astype(object).where(df.notna(), None)
+    cols = [c for c in df.columns if c not in key]
+    return {tuple(_norm(v) for v in r[:len(key)]): list(r[len(key):])
+            for r in obj[key + cols].itertuples(index=False, name=None)}

@@ -34,3 +34,15 @@ def test_every_fifth_day_matches_sql(spark, data_dir):
 def test_every_fifth_day_rejects_a_missing_anchor(spark, data_dir):
     with pytest.raises(ValueError):
         panel_jobs.every_fifth_day(spark, data_dir, anchor="2019-01-05").collect()
+
+
+@pytest.mark.parametrize("name, key", [
+    ("listing_coverage", ["stock_id"]),
+    ("delisting_status", ["status"]),
+    ("stocks_per_year", ["market", "stage", "year"]),
+    ("period_end_weekdays", ["market", "freq", "weekday"]),
+    ("return_completeness", ["column_name"]),
+])
+def test_profiling_matches_sql(spark, data_dir, name, key):
+    job = getattr(profiling, name)
+    assert_matches(job(spark, data_dir), getattr(profiling, f"{name.upper()}_SQL"), data_dir, key)
