@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from candlefold.config import FIRST_TEST_YEAR, IN_SAMPLE_YEARS
 from candlefold.plans import stages
 from candlefold.plans.backtests import mean_daily_ic
+from candlefold.plans.panel_jobs import US_PANEL_SQL
 from candlefold.session import fresh_dir, work_root
 from candlefold.sources.signals import read_predictions, write_predictions
 
@@ -136,3 +137,75 @@ def yearly_accuracy(spark: SparkSession, data_dir: str, model: str = "cnn20d5p")
              .groupBy("period").agg(*[F.avg(c).alias(c) for c in cols])
              .select("period", F.lit(None).cast("int").alias("year"), *cols))
     return yearly.unionByName(means)
+
+
+# Reference SQL (DuckDB) stating what the signal jobs return.
+
+SIGNAL_TABLE_LOAD_SQL = """
+WITH base AS (
+  SELECT market, CAST(strptime(trim(date), '%d/%m/%Y') AS DATE) AS date, trim(stockid) AS sid,
+         CASE WHEN market = 'cn' THEN lpad(trim(stockid), 6, '0') ELSE trim(stockid) END AS stock_id,
+         marketcap AS market_cap, cnn5d5p, cnn5d20p, cnn5d60p, cnn20d5p, cnn20d20p, cnn20d60p,
+         cnn60d5p, cnn60d20p, cnn60d60p
+  FROM (SELECT DISTINCT * FROM model_signals)),
+long AS (
+  UNPIVOT base ON cnn5d5p, cnn5d20p, cnn5d60p, cnn20d5p, cnn20d20p, cnn20d60p, cnn60d5p, cnn60d20p, cnn60d60p
+  INTO NAME model VALUE up_prob),
+picked AS (
+  SELECT *, row_number() OVER (PARTITION BY market, model, stock_id, date
+                               ORDER BY stock_id <> sid, length(sid) DESC, sid) AS k
+  FROM long WHERE up_prob IS NOT NULL)
+SELECT market, model, CAST(regexp_extract(model, 'cnn(\\d+)d(\\d+)p', 1) AS INT) AS ws,
+       CAST(regexp_extract(model, 'cnn(\\d+)d(\\d+)p', 2) AS INT) AS pw, stock_id, date, up_prob, market_cap
+FROM picked WHERE k = 1
+"""
+
+LABELLED_ROWS_SQL = f"""
+SELECT s.model, s.stock_id, s.date, s.up_prob, p.ret_week AS period_ret,
+       CASE WHEN p.ret_week > 0 THEN 1 ELSE 0 END AS label, CASE WHEN s.up_prob > 0.5 THEN 1 ELSE 0 END AS pred
+FROM ({SIGNAL_TABLE_LOAD_SQL}) s
+JOIN ({US_PANEL_SQL}) p ON s.stock_id = p.stock_id AND s.date = p.date
+WHERE s.market = 'us' AND p.ret_week IS NOT NULL
+"""
+
+CLASSIFICATION_METRICS_SQL = f"""
+WITH c AS (
+  SELECT model, count(*) FILTER (WHERE pred = 1 AND label = 1) AS tp, count(*) FILTER (WHERE pred = 0 AND label = 0) AS tn,
+         count(*) FILTER (WHERE pred = 1 AND label = 0) AS fp, count(*) FILTER (WHERE pred = 0 AND label = 1) AS fn
+  FROM ({LABELLED_ROWS_SQL}) GROUP BY model)
+SELECT model, tp + tn + fp + fn AS n, tp, tn, fp, fn,
+       (tp + tn) / (tp + tn + fp + fn) AS accuracy,
+       ((tp + fp) - (tn + fn)) / (tp + tn + fp + fn) AS diff,
+       CASE WHEN (tp + fp) * (tp + fn) * (tn + fp) * (tn + fn) > 0
+            THEN (CAST(tp AS DOUBLE) * tn - CAST(fp AS DOUBLE) * fn)
+                 / sqrt(CAST(tp + fp AS DOUBLE) * (tp + fn) * (tn + fp) * (tn + fn)) END AS mcc
+FROM c
+"""
+
+PREDICTION_LOSS_SQL = f"""
+WITH r AS (
+  SELECT model, label, up_prob, least(greatest(up_prob, 1e-15), 1 - 1e-15) AS p FROM ({LABELLED_ROWS_SQL}))
+SELECT model, count(*) AS n,
+       avg(-(label * ln(p) + (1 - label) * ln(1 - p))) AS cross_entropy,
+       avg(-(label * ln(p) + (1 - label) * ln(1 - p))) / 2 AS kl,
+       avg(greatest(0, 1 - CASE WHEN label = 1 THEN ln(p / (1 - p)) ELSE -ln(p / (1 - p)) END) / 2) AS margin,
+       avg((up_prob - label) * (up_prob - label)) AS mse
+FROM r GROUP BY model
+"""
+
+INFORMATION_COEFFICIENT_SQL = f"""
+WITH r AS (
+  SELECT model, date, up_prob, period_ret,
+         (rank() OVER (PARTITION BY model, date ORDER BY up_prob)
+          + count(*) OVER (PARTITION BY model, date ORDER BY up_prob RANGE UNBOUNDED PRECEDING)) / 2.0 AS rx,
+         (rank() OVER (PARTITION BY model, date ORDER BY period_ret)
+          + count(*) OVER (PARTITION BY model, date ORDER BY period_ret RANGE UNBOUNDED PRECEDING)) / 2.0 AS ry
+  FROM ({LABELLED_ROWS_SQL})),
+d AS (
+  SELECT model, date,
+         CASE WHEN stddev_samp(rx) > 0 AND stddev_samp(ry) > 0 THEN corr(rx, ry) END AS spearman,
+         CASE WHEN stddev_samp(up_prob) > 0 AND stddev_samp(period_ret) > 0 THEN corr(up_prob, period_ret) END
+           AS pearson
+  FROM r GROUP BY model, date)
+SELECT model, avg(spearman) AS spearman, avg(pearson) AS pearson, count(spearman) AS n_dates FROM d GROUP BY model
+"""

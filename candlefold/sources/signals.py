@@ -50,8 +50,11 @@ def write_predictions(pred: DataFrame, path: str) -> None:
 
 
 def read_predictions(spark: SparkSession, path: str, years=None) -> DataFrame:
-    """Union of the chosen years (all when None), without NULL rows; ids stay text."""
+    """Union of the chosen years (all when None), without rows lacking a probability; ids stay text.
+
+    A NULL market cap is kept: the prediction itself is still usable.
+    """
     df = spark.read.parquet(path)
     if years is not None:
         df = df.where(F.col("year").isin(list(years)))
-    return df.dropna()
+    return df.where(F.col("up_prob").isNotNull())
