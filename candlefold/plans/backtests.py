@@ -11,7 +11,9 @@ from candlefold.functions.parse import percent_text
 from candlefold.functions.stats import average_rank, guarded_corr
 from candlefold.operators import portfolio as pf
 from candlefold.plans import stages
+from candlefold.plans.panel_jobs import US_PANEL_SQL
 from candlefold.session import fresh_dir, work_root
+from candlefold.sources.signals import SIGNAL_TABLE_LOAD_SQL
 from candlefold.sources.tables import read_table
 
 DEFAULT_MODEL = "cnn20d5p"
@@ -250,3 +252,74 @@ def rank_against_strategies(spark: SparkSession, data_dir: str, model: str = DEF
     return agg.select(sr_lit.alias("signal_sr"), "n_strategies", "n_below", "n_equal",
                       F.try_divide(F.col("n_below") + F.col("n_equal") / 2.0,
                                    F.col("n_strategies").cast("double")).alias("percentile"))
+
+
+# Reference SQL (DuckDB) stating what the weekly decile backtest of cnn20d5p returns.
+
+_BUCKETED_SQL = f"""
+WITH rows AS (
+  SELECT s.stock_id, s.date, s.up_prob, p.ret_week AS period_ret, abs(p.market_cap) AS cap
+  FROM ({SIGNAL_TABLE_LOAD_SQL}) s JOIN ({US_PANEL_SQL}) p ON s.stock_id = p.stock_id AND s.date = p.date
+  WHERE s.market = 'us' AND s.model = '{DEFAULT_MODEL}'
+    AND s.up_prob IS NOT NULL AND p.ret_week IS NOT NULL AND p.market_cap IS NOT NULL),
+d AS (
+  SELECT date, count(*) AS n, quantile_cont(up_prob, 0.1) = quantile_cont(up_prob, 0.9) AS skipped
+  FROM rows GROUP BY date)
+SELECT r.*, d.skipped,
+       CASE WHEN d.n <= 1 THEN 0 ELSE CAST(greatest(0, floor(
+         ((rank() OVER (PARTITION BY r.date ORDER BY r.up_prob) - 1) * 10 - 1) / (d.n - 1))) AS INT) END AS bucket
+FROM rows r JOIN d ON r.date = d.date
+"""
+
+DECILE_RETURNS_SQL = f"""
+WITH b AS ({_BUCKETED_SQL}),
+agg AS (
+  SELECT date, bucket, avg(period_ret) AS ew,
+         CASE WHEN sum(cap) <> 0 THEN sum(cap * period_ret) / sum(cap) END AS vw
+  FROM b WHERE NOT skipped GROUP BY date, bucket),
+grid AS (SELECT date, range AS bucket FROM (SELECT DISTINCT date FROM b) CROSS JOIN range(10)),
+long AS (
+  SELECT 'ew' AS weighting, g.date, g.bucket, coalesce(a.ew, 0.0) AS ret
+  FROM grid g LEFT JOIN agg a ON g.date = a.date AND g.bucket = a.bucket
+  UNION ALL
+  SELECT 'vw', g.date, g.bucket, coalesce(a.vw, 0.0)
+  FROM grid g LEFT JOIN agg a ON g.date = a.date AND g.bucket = a.bucket)
+SELECT weighting, date, CAST(bucket AS VARCHAR) AS portfolio, ret FROM long
+UNION ALL
+SELECT weighting, date, 'H-L',
+       sum(CASE WHEN bucket = 9 THEN ret ELSE 0 END) - sum(CASE WHEN bucket = 0 THEN ret ELSE 0 END)
+FROM long GROUP BY weighting, date
+"""
+
+DECILE_PORTFOLIO_BACKTEST_SQL = f"""
+WITH b AS ({_BUCKETED_SQL}),
+rets AS ({DECILE_RETURNS_SQL}),
+summary AS (
+  SELECT weighting,
+         CASE portfolio WHEN '0' THEN 'Low' WHEN '9' THEN 'High' WHEN 'H-L' THEN 'H-L'
+              ELSE CAST(CAST(portfolio AS INT) + 1 AS VARCHAR) END AS portfolio,
+         avg(ret) * 52 AS ret, stddev_samp(ret) * sqrt(52) AS std
+  FROM rets GROUP BY weighting, portfolio),
+held AS (
+  SELECT date, stock_id, period_ret AS r,
+         CASE WHEN bucket = 9 THEN 1.0 ELSE -1.0 END / count(*) OVER (PARTITION BY date, bucket) AS ew,
+         CASE WHEN bucket = 9 THEN 1.0 ELSE -1.0 END * cap / sum(cap) OVER (PARTITION BY date, bucket) AS vw
+  FROM b WHERE NOT skipped AND bucket IN (0, 9)),
+h AS (UNPIVOT held ON ew, vw INTO NAME weighting VALUE w),
+nxt AS (SELECT date, lead(date) OVER (ORDER BY date) AS next_date FROM (SELECT DISTINCT date FROM b WHERE NOT skipped)),
+wr AS (SELECT weighting, date, sum(w * r) AS wr FROM h GROUP BY weighting, date),
+prev AS (
+  SELECT h.weighting, n.next_date AS date, h.stock_id, h.w * (1 + h.r) / (1 + wr.wr) AS w_prev
+  FROM h JOIN wr ON h.weighting = wr.weighting AND h.date = wr.date JOIN nxt n ON h.date = n.date
+  WHERE n.next_date IS NOT NULL),
+cur AS (SELECT weighting, date, stock_id, w FROM h WHERE date IN (SELECT next_date FROM nxt)),
+t AS (
+  SELECT weighting, 0.5 * sum(abs(coalesce(w, 0) - coalesce(w_prev, 0))) AS t
+  FROM cur FULL OUTER JOIN prev USING (weighting, date, stock_id) GROUP BY weighting, date),
+turn AS (
+  SELECT w.weighting, 4 * coalesce((SELECT sum(t) FROM t WHERE t.weighting = w.weighting), 0)
+         / ((SELECT count(DISTINCT date) FROM b) - 1) AS turnover
+  FROM (VALUES ('ew'), ('vw')) w(weighting))
+SELECT s.weighting, s.portfolio, s.ret, s.std, CASE WHEN s.std <> 0 THEN s.ret / s.std END AS sr, turn.turnover
+FROM summary s JOIN turn ON s.weighting = turn.weighting
+"""

@@ -10,7 +10,7 @@ from candlefold.plans import stages
 from candlefold.plans.backtests import mean_daily_ic
 from candlefold.plans.panel_jobs import US_PANEL_SQL
 from candlefold.session import fresh_dir, work_root
-from candlefold.sources.signals import read_predictions, write_predictions
+from candlefold.sources.signals import SIGNAL_TABLE_LOAD_SQL, read_predictions, write_predictions
 
 EPS = 1e-15
 
@@ -141,25 +141,6 @@ def yearly_accuracy(spark: SparkSession, data_dir: str, model: str = "cnn20d5p")
 
 # Reference SQL (DuckDB) stating what the signal jobs return.
 
-SIGNAL_TABLE_LOAD_SQL = """
-WITH base AS (
-  SELECT market, CAST(strptime(trim(date), '%d/%m/%Y') AS DATE) AS date, trim(stockid) AS sid,
-         CASE WHEN market = 'cn' THEN lpad(trim(stockid), 6, '0') ELSE trim(stockid) END AS stock_id,
-         marketcap AS market_cap, cnn5d5p, cnn5d20p, cnn5d60p, cnn20d5p, cnn20d20p, cnn20d60p,
-         cnn60d5p, cnn60d20p, cnn60d60p
-  FROM (SELECT DISTINCT * FROM model_signals)),
-long AS (
-  UNPIVOT base ON cnn5d5p, cnn5d20p, cnn5d60p, cnn20d5p, cnn20d20p, cnn20d60p, cnn60d5p, cnn60d20p, cnn60d60p
-  INTO NAME model VALUE up_prob),
-picked AS (
-  SELECT *, row_number() OVER (PARTITION BY market, model, stock_id, date
-                               ORDER BY stock_id <> sid, length(sid) DESC, sid) AS k
-  FROM long WHERE up_prob IS NOT NULL)
-SELECT market, model, CAST(regexp_extract(model, 'cnn(\\d+)d(\\d+)p', 1) AS INT) AS ws,
-       CAST(regexp_extract(model, 'cnn(\\d+)d(\\d+)p', 2) AS INT) AS pw, stock_id, date, up_prob, market_cap
-FROM picked WHERE k = 1
-"""
-
 LABELLED_ROWS_SQL = f"""
 SELECT s.model, s.stock_id, s.date, s.up_prob, p.ret_week AS period_ret,
        CASE WHEN p.ret_week > 0 THEN 1 ELSE 0 END AS label, CASE WHEN s.up_prob > 0.5 THEN 1 ELSE 0 END AS pred

@@ -58,3 +58,24 @@ def read_predictions(spark: SparkSession, path: str, years=None) -> DataFrame:
     if years is not None:
         df = df.where(F.col("year").isin(list(years)))
     return df.where(F.col("up_prob").isNotNull())
+
+
+# Reference SQL (DuckDB) stating what load_signals returns for the model_signals table.
+SIGNAL_TABLE_LOAD_SQL = """
+WITH base AS (
+  SELECT market, CAST(strptime(trim(date), '%d/%m/%Y') AS DATE) AS date, trim(stockid) AS sid,
+         CASE WHEN market = 'cn' THEN lpad(trim(stockid), 6, '0') ELSE trim(stockid) END AS stock_id,
+         marketcap AS market_cap, cnn5d5p, cnn5d20p, cnn5d60p, cnn20d5p, cnn20d20p, cnn20d60p,
+         cnn60d5p, cnn60d20p, cnn60d60p
+  FROM (SELECT DISTINCT * FROM model_signals)),
+long AS (
+  UNPIVOT base ON cnn5d5p, cnn5d20p, cnn5d60p, cnn20d5p, cnn20d20p, cnn20d60p, cnn60d5p, cnn60d20p, cnn60d60p
+  INTO NAME model VALUE up_prob),
+picked AS (
+  SELECT *, row_number() OVER (PARTITION BY market, model, stock_id, date
+                               ORDER BY stock_id <> sid, length(sid) DESC, sid) AS k
+  FROM long WHERE up_prob IS NOT NULL)
+SELECT market, model, CAST(regexp_extract(model, 'cnn(\\d+)d(\\d+)p', 1) AS INT) AS ws,
+       CAST(regexp_extract(model, 'cnn(\\d+)d(\\d+)p', 2) AS INT) AS pw, stock_id, date, up_prob, market_cap
+FROM picked WHERE k = 1
+"""
