@@ -6,10 +6,11 @@ lower panel (height V) below a one-pixel gap; y counts upward and the final
 image row is height - 1 - y (height - 1 - (y + V + 1) for price marks).
 
 Pixels are generated per (anchor, position) row as a small array, made
-distinct inside that row (marks of one day never collide with another day's),
-and exploded.  Nothing is shuffled: pixel rows stay in the stock partition
-they were generated in, and packing an image groups by (stock_id, anchor),
-which that partitioning already satisfies.
+distinct inside that row (marks of one day never collide with another day's).
+Pixel-row outputs explode those arrays; packed images instead aggregate the
+arrays' flat indices per (stock_id, anchor).  Nothing is shuffled: the rows
+stay in the stock partition they were generated in, and every grouping key
+holds stock_id, which that partitioning already satisfies.
 """
 
 from __future__ import annotations
@@ -19,11 +20,16 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
 from candlefold.config import CHART_GEOMETRY
 from candlefold.operators.windows import expand_to_positions, window_frame
 
 
+def _empty() -> Column:
+    return F.array().cast("array<struct<row:int,col:int>>")
+
+
 def pixel_y(v: Column, lo: Column, hi: Column, height: int) -> Column:
     """Integer pixel height: (v - lo) * (H - 1) / (hi - lo), rounded to 9 decimals then half to even."""
     return F.rint(F.round((v - lo) * F.lit(height - 1) / (hi - lo), 9)).cast("int")
@@ -64,8 +70,8 @@ def chart_positions(panel: DataFrame, ws: int, anchors: Column, ma_lag: int | No
     })
 
 
-def bar_pixels(pos: DataFrame, ws: int, chart_type: str = "bar") -> DataFrame:
-    """Lit pixels (stock_id, anchor, row, col) of 'bar' or 'pixel' charts with volume bars, no MA."""
+def bar_marks(ws: int, chart_type: str = "bar") -> Column:
+    """Distinct lit pixels (array of struct<row, col>) of one window position of a bar or pixel chart."""
     height, width, price_h, vol_h = CHART_GEOMETRY[ws]
     d = F.col("pos")
     x = 3 * d + 1
@@ -89,25 +95,35 @@ def bar_pixels(pos: DataFrame, ws: int, chart_type: str = "bar") -> DataFrame:
         F.when(yo.isNotNull(), _px(price_row(yo), x)),
         F.when(yc.isNotNull(), _px(price_row(yc), 3 * d + 2)),
     )
-    empty = F.array().cast("array<struct<row:int,col:int>>")
-    allpx = F.array_distinct(F.filter(
-        F.concat(F.coalesce(column, empty), ticks, F.coalesce(volume, empty)), lambda p: p.isNotNull()))
-    out = pos.select("stock_id", "anchor", F.explode(allpx).alias("p"))
+    return F.array_distinct(F.filter(
+        F.concat(F.coalesce(column, _empty()), ticks, F.coalesce(volume, _empty())), lambda p: p.isNotNull()))
+
+
+def bar_pixels(pos: DataFrame, ws: int, chart_type: str = "bar") -> DataFrame:
+    """Lit pixels (stock_id, anchor, row, col) of 'bar' or 'pixel' charts with volume bars, no MA."""
+    out = pos.select("stock_id", "anchor", F.explode(bar_marks(ws, chart_type)).alias("p"))
     return out.select("stock_id", "anchor", F.col("p.row").alias("row"), F.col("p.col").alias("col"))
 
 
-def ma_line_pixels(pos: DataFrame, ws: int) -> DataFrame:
-    """Lit pixels of the moving-average line drawn between consecutive day centres.
+def with_next_ma(pos: DataFrame) -> DataFrame:
+    """Add y_next, the MA pixel height of the next position of the same window.
+
+    The window spec is (stock_id, anchor), which the positions' partitioning
+    by stock already satisfies: a sort within partitions, no shuffle.
+    """
+    w = Window.partitionBy("stock_id", "anchor").orderBy("pos")
+    return pos.withColumn("y_next", F.lead("y_ma").over(w))
+
+
+def ma_marks(ws: int) -> Column:
+    """Lit pixels of the moving-average segment from this position's centre to the next one's.
 
     A segment from (x0, y0) to (x0 + 3, y1) with dy = y1 - y0 and n = max(3, |dy|)
     lights, for i = 0..n, x0 + (6i + n) div 2n and y0 + sign(dy) * ((2|dy|i + n) div 2n).
-    Segments with a NULL end are skipped; the last point is drawn if present.
+    Segments with a NULL end are skipped; the point itself is drawn if present.
+    Needs y_ma and y_next (see with_next_ma).
     """
-    from pyspark.sql.window import Window
-
     height, width, price_h, vol_h = CHART_GEOMETRY[ws]
-    w = Window.partitionBy("stock_id", "anchor").orderBy("pos")
-    seg = pos.withColumn("y_next", F.lead("y_ma").over(w))
     y0, y1 = F.col("y_ma"), F.col("y_next")
     dy = y1 - y0
     n = F.greatest(F.lit(3), F.abs(dy))
@@ -121,12 +137,41 @@ def ma_line_pixels(pos: DataFrame, ws: int) -> DataFrame:
         lambda i: _px(price_row(y0 + F.signum(dy).cast("int") * F.floor((2 * F.abs(dy) * i + n) / (2 * n)).cast("int")),
                       x0 + F.floor((6 * i + n) / (2 * n)).cast("int"))))
     point = F.when(y0.isNotNull(), F.array(_px(price_row(y0), x0)))
-    empty = F.array().cast("array<struct<row:int,col:int>>")
-    allpx = F.array_distinct(F.concat(F.coalesce(line, empty), F.coalesce(point, empty)))
-    out = seg.select("stock_id", "anchor", F.explode(allpx).alias("p"))
+    return F.array_distinct(F.concat(F.coalesce(line, _empty()), F.coalesce(point, _empty())))
+
+
+def ma_line_pixels(pos: DataFrame, ws: int) -> DataFrame:
+    """Lit pixels of the moving-average line drawn between consecutive day centres.
+
+    Consecutive segments share an end point, so the pixels are made distinct
+    per image; the grouping key holds stock_id, so this needs no shuffle.
+    """
+    seg = with_next_ma(pos)
+    out = seg.select("stock_id", "anchor", F.explode(ma_marks(ws)).alias("p"))
     return out.select("stock_id", "anchor", F.col("p.row").alias("row"), F.col("p.col").alias("col")).distinct()
 
 
+def image_index(pos: DataFrame, ws: int, chart_type: str = "bar", with_ma: bool = True,
+                anchor_cols=()) -> DataFrame:
+    """Per window position, the flat indices (row * width + col) of its lit pixels, MA segment included.
+
+    One pass over the positions yields every mark of the image, so the window
+    expansion is computed once and no pixel row is materialised.  The last
+    position (pos = ws - 1) is the anchor row itself; ``anchor_cols`` (column
+    expressions over panel rows, e.g. labels) are evaluated there and carried
+    as the struct ``anchor_values``, so no join is needed to label an image.
+    """
+    width = CHART_GEOMETRY[ws][1]
+    marks = bar_marks(ws, chart_type)
+    if with_ma:
+        pos = with_next_ma(pos)
+        marks = F.concat(marks, ma_marks(ws))
+    cols = [F.transform(marks, lambda p: p["row"] * width + p["col"]).alias("idx")]
+    if anchor_cols:
+        cols.append(F.when(F.col("pos") == ws - 1, F.struct(*anchor_cols)).alias("anchor_values"))
+    return pos.select("stock_id", "anchor", *cols)
+
+
 def centered_pixels(panel: DataFrame, anchors: Column, ws: int = 20) -> DataFrame:
     """Lit pixels of the centered chart: each day's prices relative to its own close.
 
@@ -136,8 +181,6 @@ def centered_pixels(panel: DataFrame, anchors: Column, ws: int = 20) -> DataFram
     line, and volume bars as in bar charts mark only their top.
     """
     height, width, price_h, vol_h = CHART_GEOMETRY[ws]
-    from pyspark.sql.window import Window
-
     w = Window.partitionBy("stock_id").orderBy("date")
     base = panel.withColumn("_prev", F.lag("close").over(w))
     rel = {
@@ -189,17 +232,29 @@ def _pack_image(idx: pd.Series, size: pd.Series) -> pd.Series:
 
 
 def pack_images(pixels: DataFrame, ws: int) -> DataFrame:
-    """Dense row-major 8-bit images (0 or 255) per (stock_id, anchor) from lit pixel rows.
+    """Dense row-major 8-bit images (0 or 255) per (stock_id, anchor) from lit pixel rows."""
+    width = CHART_GEOMETRY[ws][1]
+    idx = pixels.select("stock_id", "anchor", F.array(F.col("row") * width + F.col("col")).alias("idx"))
+    return pack_index(idx, ws)
+
+
+def pack_index(index_rows: DataFrame, ws: int) -> DataFrame:
+    """Dense images per (stock_id, anchor) from rows holding arrays of flat pixel indices.
 
-    The grouping key contains stock_id, so the pixel rows' partitioning by
-    stock already satisfies it and no pixel row is shuffled.  The dense bytes
+    The grouping key contains stock_id, so the rows' partitioning by stock
+    already satisfies it and nothing is shuffled.  Indices are made distinct
+    in the aggregate (n_lit counts each lit pixel once) and the dense bytes
     are written by an Arrow-batched pandas UDF.
     """
     height, width, _, _ = CHART_GEOMETRY[ws]
-    grouped = pixels.groupBy("stock_id", "anchor").agg(
-        F.collect_list(F.col("row") * width + F.col("col")).alias("idx"),
-        F.count(F.lit(1)).alias("n_lit"))
-    return grouped.select(
-        "stock_id", "anchor", "n_lit",
+    aggs = [F.array_distinct(F.flatten(F.collect_list("idx"))).alias("idx")]
+    carried = "anchor_values" in index_rows.columns
+    if carried:
+        aggs.append(F.first("anchor_values", ignorenulls=True).alias("anchor_values"))
+    grouped = index_rows.groupBy("stock_id", "anchor").agg(*aggs)
+    out = grouped.select(
+        "stock_id", "anchor", F.size("idx").alias("n_lit"),
         _pack_image(F.col("idx"), F.lit(height * width)).alias("image"),
-        F.lit(height).alias("height"), F.lit(width).alias("width"))
+        F.lit(height).alias("height"), F.lit(width).alias("width"),
+        *(["anchor_values.*"] if carried else []))
+    return out

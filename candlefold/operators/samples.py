@@ -17,6 +17,11 @@ LABEL_RETURNS = ("ret", "ret_5d", "ret_20d", "ret_60d", "ret_65d", "ret_180d", "
 
 def sample_labels(samples: DataFrame) -> DataFrame:
     """Direction label (1 up, 0 down, 2 missing) and return over variance and over volatility per horizon."""
+    return samples.select("stock_id", "date", *label_columns())
+
+
+def label_columns() -> list:
+    """ewma_vol, market_cap and the label columns of sample_labels, as expressions over panel rows."""
     v = F.col("ewma_vol")
     ok = v.isNotNull() & (v != 0)
     cols = []
@@ -27,7 +32,7 @@ def sample_labels(samples: DataFrame) -> DataFrame:
             F.when(x.isNotNull(), F.when(ok, x / v).otherwise(0.0)).alias(f"{r}_over_var"),
             F.when(x.isNotNull(), F.when(ok, x / F.sqrt(v)).otherwise(0.0)).alias(f"{r}_over_vol"),
         ]
-    return samples.select("stock_id", "date", "ewma_vol", "market_cap", *cols)
+    return [F.col("ewma_vol"), F.col("market_cap"), *cols]
 
 
 def training_target(samples: DataFrame, pw: int = 5) -> DataFrame:

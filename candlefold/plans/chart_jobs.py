@@ -153,16 +153,10 @@ def chart_sample_build(spark: SparkSession, data_dir: str, ws: int = 20, ma_lag:
     panel = _panel(spark, data_dir, market)
     anchors = F.col("is_week") if years is None else (F.col("is_week") & F.year("date").isin(list(years)))
     pos = charts.chart_positions(panel, ws, anchors, ma_lag=ma_lag)
-    px = charts.bar_pixels(pos, ws, "bar")
-    if ma_lag:
-        px = px.unionByName(charts.ma_line_pixels(pos, ws)).distinct()
-    images = charts.pack_images(px, ws)
-    labels = samples.sample_labels(panel.where(anchors)).withColumnRenamed("date", "anchor")
-    extra = panel.where(anchors).select("stock_id", F.col("date").alias("anchor"), "ret_week", "ret_month",
-                                        "ret_quarter")
-    out = (images.join(labels, ["stock_id", "anchor"], "inner").join(extra, ["stock_id", "anchor"], "inner")
-           .withColumnRenamed("anchor", "date").withColumn("window_size", F.lit(ws))
-           .withColumn("year", F.year("date")))
+    carried = [*samples.label_columns(), F.col("ret_week"), F.col("ret_month"), F.col("ret_quarter")]
+    index = charts.image_index(pos, ws, "bar", with_ma=bool(ma_lag), anchor_cols=carried)
+    out = (charts.pack_index(index, ws).withColumnRenamed("anchor", "date")
+           .withColumn("window_size", F.lit(ws)).withColumn("year", F.year("date")))
     if work_root(spark) is None:
         return out
     path = fresh_dir(spark, f"charts_{market}_{ws}")
