@@ -29,15 +29,15 @@ def clean_us_quotes(raw: DataFrame) -> DataFrame:
     """US vendor rows -> panel base rows, one per (stock_id, date).
 
     Repeated (permno, date) rows are identical copies, so any copy may stand
-    for the key; the dedupe is a hash aggregate with map-side combine, which
-    also collapses a heavily re-sent security before the shuffle.  A close of
-    -x is a bid/ask midpoint and counts as x.  Returns that are letter codes or
-    junk drop the row.
+    for the key.  Rows are typed and filtered first (returns that are letter
+    codes or junk drop the row), so the shuffle carries only numbers and the
+    dedupe runs as a hash aggregate with map-side combine; a heavily re-sent
+    security collapses before the shuffle.  A close of -x is a bid/ask
+    midpoint and counts as x.
     """
-    dedup = raw.dropDuplicates(["permno", "date"])
     close = _zero_null(F.abs(F.col("prc")))
     shares = F.abs(F.col("shrout"))
-    out = dedup.select(
+    typed = raw.select(
         F.col("permno").alias("stock_id"),
         F.col("date"),
         _zero_null(F.abs(F.col("openprc"))).alias("open"),
@@ -50,7 +50,7 @@ def clean_us_quotes(raw: DataFrame) -> DataFrame:
         F.col("exchcd"),
         F.abs(close * shares).alias("market_cap"),
     )
-    return out.where(F.col("ret").isNotNull() & F.col("date").isNotNull())
+    return typed.where(F.col("ret").isNotNull() & F.col("date").isNotNull()).dropDuplicates(["stock_id", "date"])
 
 
 def first_copy_cn(raw: DataFrame) -> DataFrame:

@@ -131,24 +131,27 @@ def add_period_returns(df: DataFrame, freqs=FREQS, delays: int = 0) -> DataFrame
     def cum_at(d):
         return (F.col("cum_log_ret"), F.col("n_loss")) if d == 0 else (F.col(f"_c{d}"), F.col(f"_l{d}"))
 
+    fields = [F.col("cum_log_ret").alias("c0"), F.col("n_loss").alias("l0")]
+    for d in range(1, delays + 1):
+        fields += [F.col(f"_c{d}").alias(f"c{d}"), F.col(f"_l{d}").alias(f"l{d}")]
+    # one descending pass finds every frequency's next period-end row
+    out = out.withColumns({
+        f"_nx_{f}": F.last(F.when(F.col(f"is_{f}"), F.struct(*fields)), ignorenulls=True).over(wdesc)
+        for f in freqs})
+    cols = {}
     for f in freqs:
-        flag = F.col(f"is_{f}")
-        fields = [F.col("cum_log_ret").alias("c0"), F.col("n_loss").alias("l0")]
-        for d in range(1, delays + 1):
-            fields += [F.col(f"_c{d}").alias(f"c{d}"), F.col(f"_l{d}").alias(f"l{d}")]
-        out = out.withColumn(f"_nx_{f}", F.last(F.when(flag, F.struct(*fields)), ignorenulls=True).over(wdesc))
-        nx = F.col(f"_nx_{f}")
-        cols = {}
+        flag, nx = F.col(f"is_{f}"), F.col(f"_nx_{f}")
         for d in range(0, delays + 1):
             c_here, l_here = cum_at(d)
             r = F.when(flag & nx.isNotNull(), span_return(c_here, nx[f"c{d}"], l_here, nx[f"l{d}"]))
             cols[f"ret_{f}" if d == 0 else f"ret_{f}_d{d}"] = r
-        out = out.withColumns(cols)
-        # next period return: period return of the next period-end row
-        out = out.withColumn(
-            f"_nr_{f}", F.last(F.when(flag, F.struct(F.col(f"ret_{f}").alias("r"))), ignorenulls=True).over(wdesc))
-        out = out.withColumn(f"next_ret_{f}", F.when(flag, F.col(f"_nr_{f}.r")))
-        out = out.drop(f"_nx_{f}", f"_nr_{f}")
+    out = out.withColumns(cols)
+    # next period return: period return of the next period-end row, again one pass for all frequencies
+    out = out.withColumns({
+        f"_nr_{f}": F.last(F.when(F.col(f"is_{f}"), F.struct(F.col(f"ret_{f}").alias("r"))), ignorenulls=True)
+        .over(wdesc) for f in freqs})
+    out = out.withColumns({f"next_ret_{f}": F.when(F.col(f"is_{f}"), F.col(f"_nr_{f}.r")) for f in freqs})
+    out = out.drop(*[f"_nx_{f}" for f in freqs], *[f"_nr_{f}" for f in freqs])
     return out.drop(*shifted.keys())
 
 
