@@ -35,25 +35,34 @@ def decile_returns(spark: SparkSession, data_dir: str, model: str = DEFAULT_MODE
     return pf.bucket_returns(b, (), "period_ret", cut).select("weighting", "date", "portfolio", "ret")
 
 
-def store_backtest(rets: DataFrame, summary: DataFrame, path: str, cut: int, delay: int) -> None:
-    """Write bucket returns per date and weighting, and the summary by weighting, cut and delay."""
-    (rets.withColumn("cut", F.lit(cut)).withColumn("delay", F.lit(delay))
-     .write.mode("overwrite").partitionBy("weighting", "cut", "delay").parquet(f"{path}/returns"))
-    (summary.withColumn("cut", F.lit(cut)).withColumn("delay", F.lit(delay))
-     .write.mode("overwrite").partitionBy("weighting", "cut", "delay").parquet(f"{path}/summary"))
+def store_backtest_table(df: DataFrame, path: str, cut: int, delay: int) -> DataFrame:
+    """Write bucket returns or a summary partitioned by weighting, cut and delay; read that run's part back."""
+    (df.withColumn("cut", F.lit(cut)).withColumn("delay", F.lit(delay))
+     .write.mode("overwrite").partitionBy("weighting", "cut", "delay").parquet(path))
+    stored = df.sparkSession.read.parquet(path)
+    return stored.where((F.col("cut") == cut) & (F.col("delay") == delay)).select(*df.columns)
 
 
 def decile_portfolio_backtest(spark: SparkSession, data_dir: str, model: str = DEFAULT_MODEL,
                               cut: int = 10, delay: int = 0) -> DataFrame:
-    """Annualised return, volatility and Sharpe per bucket and long-short, with turnover."""
+    """Annualised return, volatility and Sharpe per bucket and long-short, with turnover.
+
+    The bucketed rows feed both the per-date returns and the turnover, so with
+    a work folder they are checkpointed once (a reliable checkpoint in the
+    shared folder) instead of recomputing the join and the cross-sectional
+    ranks for each output; the summary is computed from the stored returns.
+    """
     rows = backtest_rows(spark, data_dir, (model,))
-    rets, summary = pf.backtest(rows, (), "period_ret", cut, "week")
     cols = ["weighting", "portfolio", "ret", "std", "sr", "turnover"]
     if work_root(spark) is None:
-        return summary.select(*cols)
+        return pf.backtest(rows, (), "period_ret", cut, "week")[1].select(*cols)
+    b = pf.assign_buckets(rows, (), "up_prob", cut).checkpoint(eager=True)
     out = fresh_dir(spark, "backtest")
-    store_backtest(rets, summary.select(*cols), out, cut, delay)
-    return spark.read.parquet(f"{out}/summary").select(*cols)
+    rets = pf.bucket_returns(b, (), "period_ret", cut).select("weighting", "date", "portfolio", "ret")
+    stored = store_backtest_table(rets, f"{out}/returns", cut, delay)
+    to = pf.turnover(b, (), "period_ret", cut, freq="week")
+    summary = pf.performance_summary(stored, (), "week", cut, to).select(*cols)
+    return store_backtest_table(summary, f"{out}/summary", cut, delay)
 
 
 def transaction_cost_returns(spark: SparkSession, data_dir: str, model: str = DEFAULT_MODEL,
