@@ -11,7 +11,7 @@ from candlefold.functions.parse import percent_text
 from candlefold.functions.stats import average_rank, guarded_corr
 from candlefold.operators import portfolio as pf
 from candlefold.plans import stages
-from candlefold.plans.panel_jobs import US_PANEL_SQL
+from candlefold.plans.panel_jobs import CN_CALENDAR_SQL, US_PANEL_SQL
 from candlefold.session import fresh_dir, work_root
 from candlefold.sources.signals import SIGNAL_TABLE_LOAD_SQL
 from candlefold.sources.tables import read_table
@@ -332,3 +332,35 @@ turn AS (
 SELECT s.weighting, s.portfolio, s.ret, s.std, CASE WHEN s.std <> 0 THEN s.ret / s.std END AS sr, turn.turnover
 FROM summary s JOIN turn ON s.weighting = turn.weighting
 """
+
+INDEX_PERIOD_RETURNS_SQL = f"""
+WITH d AS (
+  SELECT index_code, date,
+         coalesce(TRY_CAST(regexp_replace(regexp_replace(ret, '\\s', '', 'g'), '%$', '') AS DOUBLE) / 100, 0) AS r
+  FROM (SELECT DISTINCT * FROM index_daily)),
+c AS (SELECT *, sum(ln(1 + r)) OVER (PARTITION BY index_code ORDER BY date ROWS UNBOUNDED PRECEDING) AS cum FROM d),
+e AS (
+  SELECT c.index_code, cal.freq, c.date,
+         exp(lead(c.cum) OVER (PARTITION BY c.index_code, cal.freq ORDER BY c.date) - c.cum) - 1 AS period_ret
+  FROM c JOIN ({CN_CALENDAR_SQL}) cal ON c.date = cal.date)
+SELECT index_code, freq, date, period_ret,
+       lead(period_ret) OVER (PARTITION BY index_code, freq ORDER BY date) AS next_period_ret
+FROM e
+"""
+
+READ_BENCHMARK_SQL = f"""
+SELECT 'us' AS market, freq, date, ewretx AS ret FROM (SELECT DISTINCT * FROM us_index_periods)
+UNION ALL
+SELECT 'cn', freq, date, period_ret FROM ({INDEX_PERIOD_RETURNS_SQL}) WHERE index_code = 'CSXALL'
+"""
+
+CUMULATIVE_PORTFOLIO_RETURNS_SQL = f"""
+SELECT weighting, portfolio, date,
+       CASE WHEN sum(CASE WHEN ret <= -1 THEN 1 ELSE 0 END) OVER w = 0
+            THEN sum(CASE WHEN ret > -1 THEN ln(1 + ret) END) OVER w END AS cum_log_ret,
+       exp(sum(ln(abs(1 + ret))) OVER w)
+         * CASE WHEN sum(CASE WHEN 1 + ret < 0 THEN 1 ELSE 0 END) OVER w % 2 = 1 THEN -1 ELSE 1 END
+         * CASE WHEN sum(CASE WHEN 1 + ret = 0 THEN 1 ELSE 0 END) OVER w > 0 THEN 0 ELSE 1 END - 1 AS cum_ret
+FROM ({DECILE_RETURNS_SQL})
+WINDOW w AS (PARTITION BY weighting, portfolio ORDER BY date ROWS UNBOUNDED PRECEDING)
+"""

@@ -249,3 +249,55 @@ WITH d AS (SELECT date, row_number() OVER (ORDER BY date) AS pos FROM (SELECT DI
 a AS (SELECT min(pos) AS pos FROM d WHERE date >= DATE '{DEFAULT_ANCHOR}')
 SELECT d.date FROM d, a WHERE d.pos >= a.pos AND (d.pos - a.pos) % 5 = 0
 """
+
+_PERIOD_ROWS_SQL = """
+SELECT '{market}' AS market, cal.freq, p.stock_id, p.date, p.market_cap, p.log_ret, p.ret_5d, p.ret_20d, p.ret_60d,
+       p.ret_6_20d, p.ret_6_60d,
+       CASE cal.freq WHEN 'week' THEN p.ret_week WHEN 'month' THEN p.ret_month ELSE p.ret_quarter END AS period_ret
+FROM (SELECT *, exp(lead(cum_log_ret, 20) OVER w - lead(cum_log_ret, 5) OVER w) - 1 AS ret_6_20d,
+             exp(lead(cum_log_ret, 60) OVER w - lead(cum_log_ret, 5) OVER w) - 1 AS ret_6_60d
+      FROM ({panel}) WINDOW w AS (PARTITION BY stock_id ORDER BY date)) p
+JOIN ({calendar}) cal ON p.date = cal.date
+"""
+
+PERIOD_RETURN_TABLES_SQL = f"""
+WITH r AS (
+  {_PERIOD_ROWS_SQL.format(market="us", panel=US_PANEL_SQL, calendar=US_CALENDAR_SQL)}
+  UNION ALL
+  {_PERIOD_ROWS_SQL.format(market="cn", panel=CN_PANEL_SQL, calendar=CN_CALENDAR_SQL)}),
+n AS (SELECT *, lead(period_ret) OVER (PARTITION BY market, freq, stock_id ORDER BY date) AS next_period_ret FROM r)
+SELECT * FROM n WHERE period_ret IS NOT NULL
+"""
+
+DELAYED_PERIOD_RETURNS_SQL = f"""
+WITH p AS (SELECT *, row_number() OVER (PARTITION BY stock_id ORDER BY date) AS rn FROM ({US_PANEL_SQL})),
+ends AS (
+  SELECT p.stock_id, p.date, p.rn, lead(p.rn) OVER (PARTITION BY p.stock_id ORDER BY p.date) AS next_rn
+  FROM p JOIN (SELECT date FROM us_index_periods WHERE freq = 'week') cal ON p.date = cal.date),
+d AS (SELECT e.*, CAST(k.range AS INT) AS delay FROM ends e CROSS JOIN range(6) k WHERE e.next_rn IS NOT NULL)
+SELECT d.stock_id, d.date, d.delay,
+       CASE WHEN b.rn IS NULL THEN NULL WHEN b.n_loss > a.n_loss THEN -1.0
+            ELSE exp(b.cum_log_ret - a.cum_log_ret) - 1 END AS ret
+FROM d
+LEFT JOIN (SELECT stock_id, rn, cum_log_ret,
+                  sum(CASE WHEN ret <= -1 THEN 1 ELSE 0 END) OVER (PARTITION BY stock_id ORDER BY date) AS n_loss
+           FROM p) a ON a.stock_id = d.stock_id AND a.rn = d.rn + d.delay
+LEFT JOIN (SELECT stock_id, rn, cum_log_ret,
+                  sum(CASE WHEN ret <= -1 THEN 1 ELSE 0 END) OVER (PARTITION BY stock_id ORDER BY date) AS n_loss
+           FROM p) b ON b.stock_id = d.stock_id AND b.rn = d.next_rn + d.delay
+"""
+
+BACKWARD_ADJUSTED_PRICES_SQL = f"""
+WITH p AS (
+  SELECT stock_id, date, open, high, low, close,
+         last_value(close) OVER (PARTITION BY stock_id ORDER BY date
+                                 ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS last_close,
+         coalesce(sum(CASE WHEN ret <= -1 THEN 1 ELSE 0 END) OVER later, 0) AS losses_after,
+         coalesce(sum(CASE WHEN ret > -1 THEN ln(1 + ret) END) OVER later, 0) AS log_after
+  FROM ({US_PANEL_SQL})
+  WINDOW later AS (PARTITION BY stock_id ORDER BY date ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING)),
+a AS (SELECT *, CASE WHEN losses_after = 0 THEN last_close * exp(-log_after) END AS adj_close FROM p)
+SELECT stock_id, date, open * (adj_close / NULLIF(close, 0)) AS adj_open, high * (adj_close / NULLIF(close, 0)) AS adj_high,
+       low * (adj_close / NULLIF(close, 0)) AS adj_low, adj_close
+FROM a
+"""

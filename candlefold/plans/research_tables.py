@@ -113,3 +113,12 @@ def table_roundtrip(spark: SparkSession, data_dir: str, fmt: str = "parquet") ->
     path = fresh_dir(spark, f"stock_chars_{fmt}")
     save_table(chars, path, fmt)
     return load_table(spark, path, fmt, SCHEMAS["stock_chars"])
+
+
+# Reference SQL (DuckDB) stating what market_stock_counts returns.
+MARKET_STOCK_COUNTS_SQL = """
+WITH long AS (UNPIVOT country_counts ON COLUMNS('^y[0-9]{4}$') INTO NAME year VALUE n)
+SELECT c.country, count(l.n) AS n_years, coalesce(CAST(trunc(avg(l.n)) AS BIGINT), 0) AS average
+FROM (SELECT DISTINCT country FROM country_counts) c LEFT JOIN long l ON c.country = l.country
+GROUP BY c.country
+"""

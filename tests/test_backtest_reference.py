@@ -20,3 +20,19 @@ def test_decile_returns_match_sql(spark, data_dir):
 def test_decile_backtest_matches_sql(spark, data_dir):
     assert_matches(backtests.decile_portfolio_backtest(spark, data_dir), backtests.DECILE_PORTFOLIO_BACKTEST_SQL,
                    data_dir, ["weighting", "portfolio"])
+
+
+@pytest.mark.parametrize("name, key", [
+    ("index_period_returns", ["index_code", "freq", "date"]),
+    ("read_benchmark", ["market", "freq", "date"]),
+    ("cumulative_portfolio_returns", ["weighting", "portfolio", "date"]),
+])
+def test_benchmark_tables_match_sql(spark, data_dir, name, key):
+    job = getattr(backtests, name)
+    assert_matches(job(spark, data_dir), getattr(backtests, f"{name.upper()}_SQL"), data_dir, key)
+
+
+def test_market_stock_counts_match_sql(spark, data_dir):
+    from candlefold.plans import research_tables
+    assert_matches(research_tables.market_stock_counts(spark, data_dir), research_tables.MARKET_STOCK_COUNTS_SQL,
+                   data_dir, ["country"])

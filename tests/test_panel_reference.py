@@ -46,3 +46,13 @@ def test_every_fifth_day_rejects_a_missing_anchor(spark, data_dir):
 def test_profiling_matches_sql(spark, data_dir, name, key):
     job = getattr(profiling, name)
     assert_matches(job(spark, data_dir), getattr(profiling, f"{name.upper()}_SQL"), data_dir, key)
+
+
+@pytest.mark.parametrize("name, key", [
+    ("period_return_tables", ["market", "freq", "stock_id", "date"]),
+    ("delayed_period_returns", ["stock_id", "date", "delay"]),
+    ("backward_adjusted_prices", ["stock_id", "date"]),
+])
+def test_period_tables_match_sql(spark, data_dir, name, key):
+    job = getattr(panel_jobs, name)
+    assert_matches(job(spark, data_dir), getattr(panel_jobs, f"{name.upper()}_SQL"), data_dir, key)
