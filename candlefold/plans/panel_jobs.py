@@ -301,3 +301,13 @@ SELECT stock_id, date, open * (adj_close / NULLIF(close, 0)) AS adj_open, high *
        low * (adj_close / NULLIF(close, 0)) AS adj_low, adj_close
 FROM a
 """
+
+CALENDAR_DIFF_SQL = f"""
+WITH a AS (SELECT DISTINCT date FROM us_index_periods WHERE freq = 'week'),
+b AS (SELECT max(date) AS date FROM ({US_PANEL_SQL}) GROUP BY date_trunc('week', date)),
+d AS (
+  SELECT 'only_benchmark' AS side, date FROM (SELECT date FROM a EXCEPT SELECT date FROM b)
+  UNION ALL
+  SELECT 'only_panel', date FROM (SELECT date FROM b EXCEPT SELECT date FROM a))
+SELECT side, date FROM (SELECT *, row_number() OVER (PARTITION BY side ORDER BY date) AS k FROM d) WHERE k <= 10
+"""

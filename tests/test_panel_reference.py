@@ -52,6 +52,7 @@ def test_profiling_matches_sql(spark, data_dir, name, key):
     ("period_return_tables", ["market", "freq", "stock_id", "date"]),
     ("delayed_period_returns", ["stock_id", "date", "delay"]),
     ("backward_adjusted_prices", ["stock_id", "date"]),
+    ("calendar_diff", ["side", "date"]),
 ])
 def test_period_tables_match_sql(spark, data_dir, name, key):
     job = getattr(panel_jobs, name)
