@@ -364,3 +364,59 @@ SELECT weighting, portfolio, date,
 FROM ({DECILE_RETURNS_SQL})
 WINDOW w AS (PARTITION BY weighting, portfolio ORDER BY date ROWS UNBOUNDED PRECEDING)
 """
+
+_BUCKETED_ALL_SQL = f"""
+WITH rows AS (
+  SELECT s.model, s.ws, s.pw, s.stock_id, s.date, s.up_prob, p.ret_week AS period_ret, abs(p.market_cap) AS cap
+  FROM ({SIGNAL_TABLE_LOAD_SQL}) s JOIN ({US_PANEL_SQL}) p ON s.stock_id = p.stock_id AND s.date = p.date
+  WHERE s.market = 'us' AND s.up_prob IS NOT NULL AND p.ret_week IS NOT NULL AND p.market_cap IS NOT NULL),
+d AS (
+  SELECT model, date, count(*) AS n, quantile_cont(up_prob, 0.1) = quantile_cont(up_prob, 0.9) AS skipped
+  FROM rows GROUP BY model, date)
+SELECT r.*, d.skipped,
+       CASE WHEN d.n <= 1 THEN 0 ELSE CAST(greatest(0, floor(
+         ((rank() OVER (PARTITION BY r.model, r.date ORDER BY r.up_prob) - 1) * 10 - 1) / (d.n - 1))) AS INT) END
+         AS bucket
+FROM rows r JOIN d ON r.model = d.model AND r.date = d.date
+"""
+
+ACCURACY_BY_DECILE_SQL = f"""
+SELECT model, bucket, count(*) AS n,
+       avg(CASE WHEN (period_ret > 0) = (up_prob > 0.5) THEN 1.0 ELSE 0.0 END) AS hit_rate,
+       avg(period_ret) AS mean_ret, stddev_samp(period_ret) AS std_ret
+FROM ({_BUCKETED_ALL_SQL}) WHERE NOT skipped GROUP BY model, bucket
+"""
+
+SHARPE_GRID_SQL = f"""
+WITH b AS ({_BUCKETED_ALL_SQL}),
+agg AS (
+  SELECT model, date, bucket, avg(period_ret) AS ew,
+         CASE WHEN sum(cap) <> 0 THEN sum(cap * period_ret) / sum(cap) END AS vw
+  FROM b WHERE NOT skipped AND bucket IN (0, 9) GROUP BY model, date, bucket),
+dates AS (SELECT DISTINCT model, ws, pw, date FROM b),
+hl AS (
+  SELECT d.model, d.ws, d.pw, d.date,
+         coalesce(max(CASE WHEN a.bucket = 9 THEN a.ew END), 0) - coalesce(max(CASE WHEN a.bucket = 0 THEN a.ew END), 0)
+           AS ew,
+         coalesce(max(CASE WHEN a.bucket = 9 THEN a.vw END), 0) - coalesce(max(CASE WHEN a.bucket = 0 THEN a.vw END), 0)
+           AS vw
+  FROM dates d LEFT JOIN agg a ON d.model = a.model AND d.date = a.date GROUP BY d.model, d.ws, d.pw, d.date),
+long AS (UNPIVOT hl ON ew, vw INTO NAME weighting VALUE ret)
+SELECT model, CAST(ws AS INT) AS ws, CAST(pw AS INT) AS pw, weighting,
+       CASE WHEN stddev_samp(ret) <> 0 THEN avg(ret) * 52 / (stddev_samp(ret) * sqrt(52)) END AS hl_sr
+FROM long GROUP BY model, ws, pw, weighting
+"""
+
+RANK_AGAINST_STRATEGIES_SQL = f"""
+WITH s AS (
+  SELECT strategy_id,
+         CASE WHEN count(*) >= 2 AND stddev_samp(ret) <> 0 THEN avg(ret) * 52 / (stddev_samp(ret) * sqrt(52)) END
+           AS sr
+  FROM (SELECT DISTINCT * FROM strategy_returns) WHERE ret IS NOT NULL GROUP BY strategy_id),
+c AS (SELECT sr AS signal_sr FROM ({DECILE_PORTFOLIO_BACKTEST_SQL}) WHERE weighting = 'ew' AND portfolio = 'H-L')
+SELECT c.signal_sr, count(s.sr) AS n_strategies, count(*) FILTER (WHERE s.sr < c.signal_sr) AS n_below,
+       count(*) FILTER (WHERE s.sr = c.signal_sr) AS n_equal,
+       (count(*) FILTER (WHERE s.sr < c.signal_sr) + count(*) FILTER (WHERE s.sr = c.signal_sr) / 2.0)
+         / count(s.sr) AS percentile
+FROM c, s GROUP BY c.signal_sr
+"""

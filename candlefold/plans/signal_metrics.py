@@ -190,3 +190,29 @@ d AS (
   FROM r GROUP BY model, date)
 SELECT model, avg(spearman) AS spearman, avg(pearson) AS pearson, count(spearman) AS n_dates FROM d GROUP BY model
 """
+
+YEARLY_ACCURACY_SQL = f"""
+WITH y AS (
+  SELECT 'year' AS period, CAST(year(date) AS INT) AS year, CAST(count(*) AS DOUBLE) AS n,
+         avg(label) AS true_up, avg(pred) AS pred_up, avg(up_prob) AS mean_prob,
+         avg(CASE WHEN pred = label THEN 1.0 ELSE 0.0 END) AS accuracy,
+         avg(CASE WHEN pred = 1 THEN CASE WHEN label = 1 THEN 1.0 ELSE 0.0 END END) AS acc_pred_up,
+         avg(CASE WHEN pred = 0 THEN CASE WHEN label = 0 THEN 1.0 ELSE 0.0 END END) AS acc_pred_down
+  FROM ({LABELLED_ROWS_SQL}) WHERE model = 'cnn20d5p' GROUP BY year(date))
+SELECT * FROM y
+UNION ALL
+SELECT CASE WHEN year <= 2023 THEN 'in_sample' ELSE 'out_of_sample' END, CAST(NULL AS INT),
+       avg(n), avg(true_up), avg(pred_up), avg(mean_prob), avg(accuracy), avg(acc_pred_up), avg(acc_pred_down)
+FROM y WHERE year >= 2019 GROUP BY 1
+"""
+
+ENSEMBLE_SUMMARY_SQL = f"""
+WITH c AS ({CLASSIFICATION_METRICS_SQL}), l AS ({PREDICTION_LOSS_SQL}),
+m AS (
+  SELECT c.model AS member, round_even(l.cross_entropy, 3) AS loss, round_even(c.accuracy, 3) AS accuracy,
+         round_even(c.mcc, 3) AS mcc
+  FROM c JOIN l ON c.model = l.model WHERE c.model IN ('cnn5d5p', 'cnn20d5p', 'cnn60d5p'))
+SELECT * FROM m
+UNION ALL
+SELECT 'mean', avg(loss), avg(accuracy), avg(mcc) FROM m
+"""

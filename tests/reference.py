@@ -42,7 +42,8 @@ def assert_matches(got_df, sql: str, data_dir: str, key: list[str], rel: float =
         for c in df.columns:
             if str(df[c].dtype).startswith("datetime"):
                 df[c] = df[c].dt.date
-    assert not got.duplicated(key).any(), "duplicate keys in the Spark result"
+    if key:
+        assert not got.duplicated(key).any(), "duplicate keys in the Spark result"
     assert len(got) == len(want), (len(got), len(want))
     g = _by_key(got, key)
     w = _by_key(want, key)

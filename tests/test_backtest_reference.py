@@ -36,3 +36,13 @@ def test_market_stock_counts_match_sql(spark, data_dir):
     from candlefold.plans import research_tables
     assert_matches(research_tables.market_stock_counts(spark, data_dir), research_tables.MARKET_STOCK_COUNTS_SQL,
                    data_dir, ["country"])
+
+
+@pytest.mark.parametrize("name, key", [
+    ("accuracy_by_decile", ["model", "bucket"]),
+    ("sharpe_grid", ["model", "weighting"]),
+    ("rank_against_strategies", []),
+])
+def test_all_model_backtests_match_sql(spark, data_dir, name, key):
+    job = getattr(backtests, name)
+    assert_matches(job(spark, data_dir), getattr(backtests, f"{name.upper()}_SQL"), data_dir, key)

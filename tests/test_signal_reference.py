@@ -21,3 +21,9 @@ def test_signal_table_matches_sql(spark, data_dir):
 def test_signal_metrics_match_sql(spark, data_dir, name):
     assert_matches(getattr(signal_metrics, name)(spark, data_dir), getattr(signal_metrics, f"{name.upper()}_SQL"),
                    data_dir, ["model"])
+
+
+@pytest.mark.parametrize("name, key", [("yearly_accuracy", ["period", "year"]), ("ensemble_summary", ["member"])])
+def test_signal_reports_match_sql(spark, data_dir, name, key):
+    assert_matches(getattr(signal_metrics, name)(spark, data_dir), getattr(signal_metrics, f"{name.upper()}_SQL"),
+                   data_dir, key)
