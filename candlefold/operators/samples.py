@@ -56,17 +56,24 @@ def valid_samples(targets: DataFrame, allow=None) -> DataFrame:
     return out
 
 
-def top_cap_universe(samples: DataFrame, n: int = 100) -> DataFrame:
+def top_cap_universe(samples: DataFrame, n: int = 100, period_ends: DataFrame | None = None) -> DataFrame:
     """Per year the n largest stocks on a well-covered June period end.
 
     June period ends d1 < ... < dk are tried in the order d1, dk, dk-1, ..., d2;
     the first with more than half of the year's sampled stocks is used, else
-    the best-covered one (earliest on ties).  All steps before the final rank
-    work on small (year, date) count tables.
+    the best-covered one (earliest on ties).  ``period_ends`` (a date column)
+    is the calendar to take the June dates from, so a period end without any
+    sample keeps its place in that order; without it the sampled dates are
+    used.  All steps before the final rank work on small (year, date) count
+    tables.
     """
     s = samples.withColumn("year", F.year("date"))
     per_year = s.groupBy("year").agg(F.count_distinct("stock_id").alias("S"))
     june = (s.where(F.month("date") == 6).groupBy("year", "date").agg(F.count_distinct("stock_id").alias("c")))
+    if period_ends is not None:
+        ends = (period_ends.select("date").distinct().where(F.month("date") == 6)
+                .withColumn("year", F.year("date")).join(per_year.select("year"), "year", "left_semi"))
+        june = ends.join(june, ["year", "date"], "left").fillna(0, subset=["c"])
     wy = Window.partitionBy("year")
     i = F.row_number().over(wy.orderBy("date"))
     k = F.count(F.lit(1)).over(wy)

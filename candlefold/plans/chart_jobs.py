@@ -9,6 +9,7 @@ from candlefold.config import CHART_GEOMETRY, IN_SAMPLE_YEARS
 from candlefold.operators import charts, samples, series
 from candlefold.operators.windows import expand_to_positions, window_frame
 from candlefold.plans import stages
+from candlefold.plans.panel_jobs import US_PANEL_SQL
 from candlefold.session import fresh_dir, work_root
 
 DEFAULT_YEAR = 2024
@@ -251,7 +252,8 @@ def valid_samples(spark: SparkSession, data_dir: str, allow=None) -> DataFrame:
 def top_cap_universe(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
     """Per year the n largest stocks on a well-covered June week end."""
     t = samples.training_target(weekly_samples(spark, data_dir), 5)
-    return samples.top_cap_universe(t, n)
+    weeks = stages.us_calendar(spark, data_dir).where(F.col("freq") == "week")
+    return samples.top_cap_universe(t, n, period_ends=weeks)
 
 
 def tstat_filter(spark: SparkSession, data_dir: str, p: float = 50.0) -> DataFrame:
@@ -284,3 +286,78 @@ def class_balance(spark: SparkSession, data_dir: str, members: int = 5, seed: in
     """Sample count and up share per member and split."""
     v = _valid(spark, data_dir)
     return samples.class_balance(samples.sample_split(v, members, seed), v)
+
+
+# Reference SQL (DuckDB) stating what the sample-preparation jobs return.
+
+_WEEK_ROWS_SQL = f"""
+SELECT p.* FROM ({US_PANEL_SQL}) p JOIN (SELECT DISTINCT date FROM us_index_periods WHERE freq = 'week') c
+  ON p.date = c.date
+"""
+
+SAMPLE_LABELS_SQL = "SELECT stock_id, date, ewma_vol, market_cap, " + ", ".join(
+    f"CAST(CASE WHEN {r} > 0 THEN 1 WHEN {r} <= 0 THEN 0 ELSE 2 END AS TINYINT) AS {r}_label, "
+    f"CASE WHEN {r} IS NULL THEN NULL WHEN ewma_vol IS NULL OR ewma_vol = 0 THEN 0.0 ELSE {r} / ewma_vol END "
+    f"AS {r}_over_var, "
+    f"CASE WHEN {r} IS NULL THEN NULL WHEN ewma_vol IS NULL OR ewma_vol = 0 THEN 0.0 ELSE {r} / sqrt(ewma_vol) END "
+    f"AS {r}_over_vol"
+    for r in ("ret", "ret_5d", "ret_20d", "ret_60d", "ret_65d", "ret_180d", "ret_250d", "ret_260d")
+) + f" FROM ({_WEEK_ROWS_SQL})"
+
+_TARGETS_SQL = f"""
+SELECT stock_id, date, CAST(CASE WHEN ret_week > 0 THEN 1 ELSE 0 END AS TINYINT) AS target_class,
+       ret_week AS target_raw, CASE WHEN ewma_vol <> 0 THEN ret_week / sqrt(ewma_vol) END AS target_voladj,
+       ewma_vol, market_cap
+FROM ({_WEEK_ROWS_SQL}) WHERE ret_week IS NOT NULL
+"""
+
+TRAINING_TARGET_SQL = f"SELECT stock_id, date, target_class, target_raw, target_voladj FROM ({_TARGETS_SQL})"
+
+_VALID_SQL = f"SELECT * FROM ({_TARGETS_SQL}) WHERE ewma_vol IS NULL OR ewma_vol <> 0"
+
+VALID_SAMPLES_SQL = f"SELECT stock_id, date, target_class, ewma_vol FROM ({_VALID_SQL})"
+
+PURGE_TAIL_SQL = f"""
+SELECT stock_id, date FROM ({_VALID_SQL})
+WHERE year(date) BETWEEN 2019 AND 2023 AND (year(date) < 2023 OR date < DATE '2023-12-24')
+"""
+
+SUBSAMPLE_FREQUENCY_SQL = f"""
+SELECT p.stock_id, p.date, p.ret_month
+FROM ({US_PANEL_SQL}) p JOIN (SELECT DISTINCT date FROM us_index_periods WHERE freq = 'month') c ON p.date = c.date
+WHERE p.ret_month IS NOT NULL AND month(p.date) IN (3, 6, 9, 12)
+"""
+
+TSTAT_FILTER_SQL = f"""
+WITH s AS (SELECT stock_id, date, CASE WHEN ewma_vol <> 0 THEN abs(target_raw) / sqrt(ewma_vol) END AS score
+           FROM ({_VALID_SQL})),
+q AS (SELECT year(date) AS y, quantile_cont(score, 0.5) AS threshold FROM s WHERE score IS NOT NULL GROUP BY 1)
+SELECT s.stock_id, s.date, s.score, q.threshold FROM s JOIN q ON year(s.date) = q.y WHERE s.score > q.threshold
+"""
+
+TOP_CAP_UNIVERSE_SQL = f"""
+WITH t AS (SELECT *, CAST(year(date) AS INT) AS year FROM ({_TARGETS_SQL})),
+per_year AS (SELECT year, count(DISTINCT stock_id) AS S FROM t GROUP BY year),
+june AS (
+  SELECT c.date, CAST(year(c.date) AS INT) AS year,
+         (SELECT count(DISTINCT stock_id) FROM t WHERE t.date = c.date) AS cnt
+  FROM (SELECT DISTINCT date FROM us_index_periods WHERE freq = 'week' AND month(date) = 6) c
+  WHERE CAST(year(c.date) AS INT) IN (SELECT year FROM per_year)),
+ordered AS (
+  SELECT j.*, p.S, row_number() OVER (PARTITION BY j.year ORDER BY j.date) AS i,
+         count(*) OVER (PARTITION BY j.year) AS k
+  FROM june j JOIN per_year p ON j.year = p.year),
+pick AS (
+  SELECT year, date AS date_used FROM (
+    SELECT *, row_number() OVER (PARTITION BY year ORDER BY
+      CASE WHEN cnt > S / 2.0 THEN 0 ELSE 1 END,
+      CASE WHEN cnt > S / 2.0 THEN CASE WHEN i = 1 THEN 0 ELSE k - i + 1 END ELSE 0 END,
+      CASE WHEN cnt > S / 2.0 THEN 0 ELSE -cnt END, date) AS r
+    FROM ordered) WHERE r = 1),
+ranked AS (
+  SELECT t.year, t.stock_id, p.date_used, t.market_cap,
+         CAST(row_number() OVER (PARTITION BY t.year ORDER BY abs(t.market_cap) DESC NULLS LAST, t.stock_id) AS INT)
+           AS cap_rank
+  FROM t JOIN pick p ON t.year = p.year AND t.date = p.date_used)
+SELECT * FROM ranked WHERE cap_rank <= 100
+"""
