@@ -10,6 +10,7 @@ from candlefold.functions.stats import add_rank_normalized
 from candlefold.plans import stages
 from candlefold.plans.backtests import mean_daily_ic
 from candlefold.session import fresh_dir
+from candlefold.sources.signals import SIGNAL_TABLE_LOAD_SQL
 from candlefold.sources.store import FORMATS, load_table, save_table
 from candlefold.sources.tables import SCHEMAS, read_table
 
@@ -122,3 +123,78 @@ SELECT c.country, count(l.n) AS n_years, coalesce(CAST(trunc(avg(l.n)) AS BIGINT
 FROM (SELECT DISTINCT country FROM country_counts) c LEFT JOIN long l ON c.country = l.country
 GROUP BY c.country
 """
+
+
+# Reference SQL (DuckDB) stating what the characteristic and international jobs return.
+
+def _avg_rank_sql(col: str, part: str) -> str:
+    return (f"CASE WHEN {col} IS NOT NULL THEN (rank() OVER (PARTITION BY {part} ORDER BY {col}) "
+            f"+ count({col}) OVER (PARTITION BY {part} ORDER BY {col} RANGE BETWEEN UNBOUNDED PRECEDING "
+            f"AND CURRENT ROW)) / 2.0 END")
+
+
+RANK_NORMALIZE_SQL = (
+    "WITH r AS (SELECT stockid, date, "
+    + ", ".join(f"{_avg_rank_sql(c, 'date')} AS r_{c}" for c in CHARACTERISTICS)
+    + " FROM stock_chars) SELECT stockid, date, "
+    + ", ".join(
+        f"coalesce(2 * (r_{c} - min(r_{c}) OVER (PARTITION BY date)) / NULLIF(max(r_{c}) OVER (PARTITION BY date) "
+        f"- min(r_{c}) OVER (PARTITION BY date), 0) - 1, 0.0) AS {c}" for c in CHARACTERISTICS)
+    + " FROM r"
+)
+
+CHARACTERISTIC_CORRELATIONS_SQL = f"""
+WITH j AS (
+  SELECT s.model, s.date, s.up_prob, c.* EXCLUDE (stockid, date)
+  FROM ({SIGNAL_TABLE_LOAD_SQL}) s JOIN stock_chars c ON s.stock_id = c.stockid AND s.date = c.date
+  WHERE s.market = 'us'),
+l AS (UNPIVOT j ON {", ".join(CHARACTERISTICS)} INTO NAME characteristic VALUE v),
+p AS (SELECT * FROM l WHERE v IS NOT NULL AND up_prob IS NOT NULL),
+r AS (SELECT model, characteristic, date, {_avg_rank_sql("up_prob", "model, characteristic, date")} AS rx,
+             {_avg_rank_sql("v", "model, characteristic, date")} AS ry FROM p),
+d AS (SELECT model, characteristic, date,
+             CASE WHEN stddev_samp(rx) > 0 AND stddev_samp(ry) > 0 THEN corr(rx, ry) END AS spearman
+      FROM r GROUP BY model, characteristic, date)
+SELECT model, characteristic, avg(spearman) AS spearman, count(spearman) AS n_dates FROM d GROUP BY model, characteristic
+"""
+
+SIGNIFICANCE_FLAGS_SQL = f"""
+WITH c AS (SELECT *, spearman * sqrt(n_dates) AS t FROM ({CHARACTERISTIC_CORRELATIONS_SQL})),
+s AS (SELECT *, CASE WHEN t > 2.33 THEN '***' WHEN t > 1.645 THEN '**' WHEN t > 1.28 THEN '*' ELSE '' END AS stars
+      FROM c)
+SELECT model, characteristic, t, stars, CASE WHEN spearman IS NOT NULL THEN printf('%.2f', spearman) || stars END AS label
+FROM s
+"""
+
+TRANSFER_GAIN_SQL = f"""
+WITH sr AS (
+  SELECT country, weighting, model_kind,
+         CASE WHEN stddev_samp(ret) <> 0 THEN avg(ret) * 12 / (stddev_samp(ret) * sqrt(12)) END AS sr
+  FROM intl_hl_returns WHERE freq = 'month' AND ret IS NOT NULL GROUP BY country, weighting, model_kind),
+w AS (
+  SELECT country, weighting, max(CASE WHEN model_kind = 'retrained' THEN sr END) AS sr_retrained,
+         max(CASE WHEN model_kind = 'transferred' THEN sr END) AS sr_transferred
+  FROM sr GROUP BY country, weighting),
+counts AS (
+  SELECT country, CAST(trunc(avg(n)) AS DOUBLE) AS stock_count
+  FROM (UNPIVOT (SELECT country, {", ".join(f"y{y}" for y in range(1993, 2001))} FROM country_counts)
+        ON COLUMNS(* EXCLUDE (country)) INTO NAME year VALUE n)
+  GROUP BY country),
+rows AS (
+  SELECT w.country, w.weighting, counts.stock_count, w.sr_retrained, w.sr_transferred,
+         w.sr_transferred - w.sr_retrained AS gain
+  FROM w LEFT JOIN counts ON w.country = counts.country AND w.country <> 'global')
+SELECT * FROM rows
+UNION ALL
+SELECT 'average', weighting, avg(stock_count), avg(sr_retrained), avg(sr_transferred), avg(gain) FROM rows GROUP BY weighting
+UNION ALL
+SELECT 'average_ex_global', weighting, avg(stock_count), avg(sr_retrained), avg(sr_transferred), avg(gain)
+FROM rows WHERE country <> 'global' GROUP BY weighting
+"""
+
+GAIN_VS_MARKET_SIZE_SQL = f"""
+SELECT weighting, count(*) AS n, regr_slope(gain, stock_count) AS slope, regr_intercept(gain, stock_count) AS intercept
+FROM ({TRANSFER_GAIN_SQL})
+WHERE country NOT IN ('global', 'average', 'average_ex_global') AND gain IS NOT NULL AND stock_count IS NOT NULL
+GROUP BY weighting
+"""
