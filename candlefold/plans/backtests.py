@@ -171,7 +171,7 @@ def extreme_bucket_ic(spark: SparkSession, data_dir: str, model: str = DEFAULT_M
         "vw": F.col("cap") / F.sum("cap").over(wb) * F.col("period_ret"),
     })
     long = w.unpivot(["date", "stock_id", "up_prob"], ["ew", "vw"], "weighting", "contrib")
-    return mean_daily_ic(long, ["weighting"], "up_prob", "contrib")
+    return mean_daily_ic(long, ["weighting"], "up_prob", "contrib").select("weighting", "spearman", "pearson")
 
 
 def mean_daily_ic(rows: DataFrame, group_cols, x: str, y: str) -> DataFrame:
@@ -263,14 +263,25 @@ def rank_against_strategies(spark: SparkSession, data_dir: str, model: str = DEF
                                    F.col("n_strategies").cast("double")).alias("percentile"))
 
 
-# Reference SQL (DuckDB) stating what the weekly decile backtest of cnn20d5p returns.
+# Reference SQL (DuckDB) stating what the weekly decile backtests of cnn20d5p return.
 
-_BUCKETED_SQL = f"""
-WITH rows AS (
-  SELECT s.stock_id, s.date, s.up_prob, p.ret_week AS period_ret, abs(p.market_cap) AS cap
-  FROM ({SIGNAL_TABLE_LOAD_SQL}) s JOIN ({US_PANEL_SQL}) p ON s.stock_id = p.stock_id AND s.date = p.date
-  WHERE s.market = 'us' AND s.model = '{DEFAULT_MODEL}'
-    AND s.up_prob IS NOT NULL AND p.ret_week IS NOT NULL AND p.market_cap IS NOT NULL),
+def _avg_rank_sql_text(col: str) -> str:
+    return (f"(rank() OVER (PARTITION BY weighting, date ORDER BY {col}) + count({col}) OVER (PARTITION BY "
+            f"weighting, date ORDER BY {col} RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)) / 2.0")
+
+
+_US_ROWS_SQL = f"""
+SELECT s.stock_id, s.date, s.up_prob, p.ret_week AS period_ret, abs(p.market_cap) AS cap
+FROM ({SIGNAL_TABLE_LOAD_SQL}) s JOIN ({US_PANEL_SQL}) p ON s.stock_id = p.stock_id AND s.date = p.date
+WHERE s.market = 'us' AND s.model = '{DEFAULT_MODEL}'
+  AND s.up_prob IS NOT NULL AND p.ret_week IS NOT NULL AND p.market_cap IS NOT NULL
+"""
+
+
+def _bucketed_sql(rows: str) -> str:
+    """Bucket (0..9) and skipped flag of every row of ``rows`` (stock_id, date, up_prob, period_ret, cap, ...)."""
+    return f"""
+WITH rows AS ({rows}),
 d AS (
   SELECT date, count(*) AS n, quantile_cont(up_prob, 0.1) = quantile_cont(up_prob, 0.9) AS skipped
   FROM rows GROUP BY date)
@@ -280,11 +291,16 @@ SELECT r.*, d.skipped,
 FROM rows r JOIN d ON r.date = d.date
 """
 
-DECILE_RETURNS_SQL = f"""
-WITH b AS ({_BUCKETED_SQL}),
+
+def _decile_returns_sql(bucketed: str, charged: bool = False) -> str:
+    """ew and vw return per date and portfolio '0'..'9' and 'H-L'; with ``charged`` the fee column is charged."""
+    r = ("period_ret + CASE bucket WHEN 9 THEN -2 * fee WHEN 0 THEN 2 * fee ELSE 0 END" if charged
+         else "period_ret")
+    return f"""
+WITH b AS ({bucketed}),
 agg AS (
-  SELECT date, bucket, avg(period_ret) AS ew,
-         CASE WHEN sum(cap) <> 0 THEN sum(cap * period_ret) / sum(cap) END AS vw
+  SELECT date, bucket, avg({r}) AS ew,
+         CASE WHEN sum(cap) <> 0 THEN sum(cap * ({r})) / sum(cap) END AS vw
   FROM b WHERE NOT skipped GROUP BY date, bucket),
 grid AS (SELECT date, range AS bucket FROM (SELECT DISTINCT date FROM b) CROSS JOIN range(10)),
 long AS (
@@ -300,9 +316,12 @@ SELECT weighting, date, 'H-L',
 FROM long GROUP BY weighting, date
 """
 
-DECILE_PORTFOLIO_BACKTEST_SQL = f"""
-WITH b AS ({_BUCKETED_SQL}),
-rets AS ({DECILE_RETURNS_SQL}),
+
+def _backtest_summary_sql(bucketed: str) -> str:
+    """Annualised ret, std and sr per weighting and named portfolio, with the monthly turnover."""
+    return f"""
+WITH b AS ({bucketed}),
+rets AS ({_decile_returns_sql(bucketed)}),
 summary AS (
   SELECT weighting,
          CASE portfolio WHEN '0' THEN 'Low' WHEN '9' THEN 'High' WHEN 'H-L' THEN 'H-L'
@@ -333,6 +352,39 @@ SELECT s.weighting, s.portfolio, s.ret, s.std, CASE WHEN s.std <> 0 THEN s.ret /
 FROM summary s JOIN turn ON s.weighting = turn.weighting
 """
 
+
+_BUCKETED_SQL = _bucketed_sql(_US_ROWS_SQL)
+
+DECILE_RETURNS_SQL = _decile_returns_sql(_BUCKETED_SQL)
+
+DECILE_PORTFOLIO_BACKTEST_SQL = _backtest_summary_sql(_BUCKETED_SQL)
+
+LARGE_CAP_BACKTEST_SQL = _backtest_summary_sql(_bucketed_sql(f"""
+SELECT * EXCLUDE (k) FROM (
+  SELECT *, row_number() OVER (PARTITION BY date ORDER BY cap DESC, stock_id) AS k FROM ({_US_ROWS_SQL}))
+WHERE k <= 500
+"""))
+
+TRANSACTION_COST_RETURNS_SQL = _decile_returns_sql(_bucketed_sql(f"""
+SELECT r.*, coalesce(c.bid_ask / 2, 0.0) AS fee
+FROM ({_US_ROWS_SQL}) r ASOF LEFT JOIN (SELECT DISTINCT stockid, date, bid_ask FROM stock_chars) c
+  ON r.stock_id = c.stockid AND r.date >= c.date
+"""), charged=True)
+
+EXTREME_BUCKET_IC_SQL = f"""
+WITH b AS (SELECT * FROM ({_BUCKETED_SQL}) WHERE NOT skipped AND bucket IN (0, 9)),
+w AS (
+  SELECT date, up_prob, 'ew' AS weighting, period_ret / count(*) OVER (PARTITION BY date, bucket) AS c FROM b
+  UNION ALL
+  SELECT date, up_prob, 'vw', cap * period_ret / sum(cap) OVER (PARTITION BY date, bucket) FROM b),
+r AS (SELECT *, {_avg_rank_sql_text("up_prob")} AS rx, {_avg_rank_sql_text("c")} AS ry FROM w),
+d AS (SELECT weighting, date,
+             CASE WHEN stddev_samp(rx) > 0 AND stddev_samp(ry) > 0 THEN corr(rx, ry) END AS spearman,
+             CASE WHEN stddev_samp(up_prob) > 0 AND stddev_samp(c) > 0 THEN corr(up_prob, c) END AS pearson
+      FROM r GROUP BY weighting, date)
+SELECT weighting, avg(spearman) AS spearman, avg(pearson) AS pearson FROM d GROUP BY weighting
+"""
+
 INDEX_PERIOD_RETURNS_SQL = f"""
 WITH d AS (
   SELECT index_code, date,

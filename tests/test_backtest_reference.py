@@ -46,3 +46,13 @@ def test_market_stock_counts_match_sql(spark, data_dir):
 def test_all_model_backtests_match_sql(spark, data_dir, name, key):
     job = getattr(backtests, name)
     assert_matches(job(spark, data_dir), getattr(backtests, f"{name.upper()}_SQL"), data_dir, key)
+
+
+@pytest.mark.parametrize("name, key", [
+    ("large_cap_backtest", ["weighting", "portfolio"]),
+    ("transaction_cost_returns", ["weighting", "date", "portfolio"]),
+    ("extreme_bucket_ic", ["weighting"]),
+])
+def test_backtest_variants_match_sql(spark, data_dir, name, key):
+    job = getattr(backtests, name)
+    assert_matches(job(spark, data_dir), getattr(backtests, f"{name.upper()}_SQL"), data_dir, key)
