@@ -359,12 +359,17 @@ DECILE_RETURNS_SQL = _decile_returns_sql(_BUCKETED_SQL)
 
 DECILE_PORTFOLIO_BACKTEST_SQL = _backtest_summary_sql(_BUCKETED_SQL)
 
-LARGE_CAP_BACKTEST_SQL = _backtest_summary_sql(_bucketed_sql(f"""
+def large_cap_backtest_sql(k: int = 500) -> str:
+    """Reference SQL of large_cap_backtest keeping the k largest caps per date."""
+    return _backtest_summary_sql(_bucketed_sql(f"""
 SELECT * EXCLUDE (k) FROM (
   SELECT *, row_number() OVER (PARTITION BY date ORDER BY cap DESC, stock_id) AS k FROM ({_US_ROWS_SQL}))
-WHERE k <= 500
+WHERE k <= {int(k)}
 """))
 
+
+LARGE_CAP_BACKTEST_SQL = large_cap_backtest_sql(500)
+
 TRANSACTION_COST_RETURNS_SQL = _decile_returns_sql(_bucketed_sql(f"""
 SELECT r.*, coalesce(c.bid_ask / 2, 0.0) AS fee
 FROM ({_US_ROWS_SQL}) r ASOF LEFT JOIN (SELECT DISTINCT stockid, date, bid_ask FROM stock_chars) c

@@ -56,3 +56,8 @@ def test_all_model_backtests_match_sql(spark, data_dir, name, key):
 def test_backtest_variants_match_sql(spark, data_dir, name, key):
     job = getattr(backtests, name)
     assert_matches(job(spark, data_dir), getattr(backtests, f"{name.upper()}_SQL"), data_dir, key)
+
+
+def test_large_cap_filter_that_binds_matches_sql(spark, data_dir):
+    assert_matches(backtests.large_cap_backtest(spark, data_dir, k=3), backtests.large_cap_backtest_sql(3), data_dir,
+                   ["weighting", "portfolio"])
