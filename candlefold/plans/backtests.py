@@ -477,3 +477,14 @@ SELECT c.signal_sr, count(s.sr) AS n_strategies, count(*) FILTER (WHERE s.sr < c
          / count(s.sr) AS percentile
 FROM c, s GROUP BY c.signal_sr
 """
+
+BENCHMARK_CURVES_SQL = f"""
+WITH r AS ({DECILE_RETURNS_SQL}),
+b AS (SELECT date, ret AS bench FROM ({READ_BENCHMARK_SQL}) WHERE market = 'us' AND freq = 'week' AND ret IS NOT NULL),
+j AS (SELECT r.weighting, r.portfolio AS series, r.date, r.ret, b.bench FROM r JOIN b ON r.date = b.date),
+s AS (SELECT weighting, series, date, ret FROM j UNION ALL SELECT DISTINCT weighting, 'benchmark', date, bench FROM j)
+SELECT weighting, series, date, ret,
+       CASE WHEN sum(CASE WHEN ret <= -1 THEN 1 ELSE 0 END) OVER w = 0
+            THEN sum(CASE WHEN ret > -1 THEN ln(1 + ret) END) OVER w END AS cum_log_ret
+FROM s WINDOW w AS (PARTITION BY weighting, series ORDER BY date ROWS UNBOUNDED PRECEDING)
+"""

@@ -177,3 +177,11 @@ RETURN_COMPLETENESS_SQL = "\nUNION ALL\n".join(
     f"SELECT '{c}' AS column_name, count(*) AS n_rows, count(*) FILTER (WHERE {c} IS NULL) AS n_null, "
     f"count(*) FILTER (WHERE {c} = 0) AS n_zero FROM ({US_PANEL_SQL})"
     for c in RETURN_COLUMNS)
+
+RETURN_RECONCILIATION_SQL = f"""
+WITH p AS (SELECT ret, close, lag(close) OVER (PARTITION BY stock_id ORDER BY date) AS prev FROM ({CN_PANEL_SQL})),
+g AS (SELECT abs(ret - (close / prev - 1)) AS gap FROM p WHERE close IS NOT NULL AND prev IS NOT NULL)
+SELECT count(*) AS n, avg(gap) AS mean, stddev_samp(gap) AS std, min(gap) AS min, quantile_cont(gap, 0.25) AS q25,
+       quantile_cont(gap, 0.5) AS median, quantile_cont(gap, 0.75) AS q75, max(gap) AS max
+FROM g
+"""

@@ -52,6 +52,7 @@ def test_all_model_backtests_match_sql(spark, data_dir, name, key):
     ("large_cap_backtest", ["weighting", "portfolio"]),
     ("transaction_cost_returns", ["weighting", "date", "portfolio"]),
     ("extreme_bucket_ic", ["weighting"]),
+    ("benchmark_curves", ["weighting", "series", "date"]),
 ])
 def test_backtest_variants_match_sql(spark, data_dir, name, key):
     job = getattr(backtests, name)

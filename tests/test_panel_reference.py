@@ -42,6 +42,7 @@ def test_every_fifth_day_rejects_a_missing_anchor(spark, data_dir):
     ("stocks_per_year", ["market", "stage", "year"]),
     ("period_end_weekdays", ["market", "freq", "weekday"]),
     ("return_completeness", ["column_name"]),
+    ("return_reconciliation", []),
 ])
 def test_profiling_matches_sql(spark, data_dir, name, key):
     job = getattr(profiling, name)
