@@ -11,7 +11,12 @@ from candlefold.functions.parse import percent_text
 from candlefold.functions.stats import average_rank, guarded_corr
 from candlefold.operators import portfolio as pf
 from candlefold.plans import stages
-from candlefold.plans.panel_jobs import CN_CALENDAR_SQL, US_PANEL_SQL
+from candlefold.plans.panel_jobs import (
+    CN_CALENDAR_SQL,
+    DELAYED_PERIOD_RETURNS_SQL,
+    PERIOD_RETURN_TABLES_SQL,
+    US_PANEL_SQL,
+)
 from candlefold.session import fresh_dir, work_root
 from candlefold.sources.signals import SIGNAL_TABLE_LOAD_SQL
 from candlefold.sources.tables import read_table
@@ -488,3 +493,41 @@ SELECT weighting, series, date, ret,
             THEN sum(CASE WHEN ret > -1 THEN ln(1 + ret) END) OVER w END AS cum_log_ret
 FROM s WINDOW w AS (PARTITION BY weighting, series ORDER BY date ROWS UNBOUNDED PRECEDING)
 """
+
+VOL_ADJUSTED_CURVES_SQL = f"""
+WITH c AS ({BENCHMARK_CURVES_SQL}),
+sd AS (SELECT weighting, series, stddev_samp(ret) AS sd FROM c GROUP BY weighting, series),
+bsd AS (SELECT weighting, sd AS bsd FROM sd WHERE series = 'benchmark'),
+s AS (
+  SELECT c.weighting, c.series, c.date,
+         CASE WHEN c.series = 'benchmark' THEN c.ret WHEN sd.sd <> 0 THEN c.ret * bsd.bsd / sd.sd END AS scaled_ret
+  FROM c JOIN sd ON c.weighting = sd.weighting AND c.series = sd.series JOIN bsd ON c.weighting = bsd.weighting)
+SELECT weighting, series, date, scaled_ret,
+       CASE WHEN sum(CASE WHEN scaled_ret <= -1 THEN 1 ELSE 0 END) OVER w = 0
+            THEN sum(CASE WHEN scaled_ret > -1 THEN ln(1 + scaled_ret) END) OVER w END AS cum_log_ret
+FROM s WINDOW w AS (PARTITION BY weighting, series ORDER BY date ROWS UNBOUNDED PRECEDING)
+"""
+
+_HORIZON_BASE_SQL = f"""
+SELECT s.stock_id, s.date, s.up_prob, abs(p.market_cap) AS cap, p.ret_5d, p.ret_6_20d, p.ret_6_60d
+FROM ({SIGNAL_TABLE_LOAD_SQL}) s
+JOIN (SELECT * FROM ({PERIOD_RETURN_TABLES_SQL}) WHERE market = 'us' AND freq = 'week') p
+  ON s.stock_id = p.stock_id AND s.date = p.date
+WHERE s.market = 'us' AND s.model = '{DEFAULT_MODEL}' AND s.up_prob IS NOT NULL AND p.market_cap IS NOT NULL
+"""
+
+
+def _horizon_rows_sql(horizon: str) -> str:
+    if horizon.startswith("delay_"):
+        d = int(horizon.split("_")[1])
+        return (f"SELECT h.stock_id, h.date, h.up_prob, d.ret AS period_ret, h.cap FROM hb h "
+                f"JOIN dl d ON h.stock_id = d.stock_id AND h.date = d.date AND d.delay = {d} WHERE d.ret IS NOT NULL")
+    return f"SELECT stock_id, date, up_prob, {horizon} AS period_ret, cap FROM hb WHERE {horizon} IS NOT NULL"
+
+
+HORIZON_BACKTEST_SQL = (
+    f"WITH hb AS MATERIALIZED ({_HORIZON_BASE_SQL}), dl AS MATERIALIZED ({DELAYED_PERIOD_RETURNS_SQL})\n"
+    + "\nUNION ALL\n".join(
+        f"SELECT '{h}' AS horizon, * FROM ({_backtest_summary_sql(_bucketed_sql(_horizon_rows_sql(h)))})"
+        for h in [f"delay_{d}" for d in range(6)] + ["ret_5d", "ret_6_20d", "ret_6_60d"])
+)

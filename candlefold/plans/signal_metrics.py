@@ -149,11 +149,12 @@ JOIN ({US_PANEL_SQL}) p ON s.stock_id = p.stock_id AND s.date = p.date
 WHERE s.market = 'us' AND p.ret_week IS NOT NULL
 """
 
-CLASSIFICATION_METRICS_SQL = f"""
+def _classification_sql(rows: str) -> str:
+    return f"""
 WITH c AS (
   SELECT model, count(*) FILTER (WHERE pred = 1 AND label = 1) AS tp, count(*) FILTER (WHERE pred = 0 AND label = 0) AS tn,
          count(*) FILTER (WHERE pred = 1 AND label = 0) AS fp, count(*) FILTER (WHERE pred = 0 AND label = 1) AS fn
-  FROM ({LABELLED_ROWS_SQL}) GROUP BY model)
+  FROM ({rows}) GROUP BY model)
 SELECT model, tp + tn + fp + fn AS n, tp, tn, fp, fn,
        (tp + tn) / (tp + tn + fp + fn) AS accuracy,
        ((tp + fp) - (tn + fn)) / (tp + tn + fp + fn) AS diff,
@@ -163,9 +164,11 @@ SELECT model, tp + tn + fp + fn AS n, tp, tn, fp, fn,
 FROM c
 """
 
-PREDICTION_LOSS_SQL = f"""
+
+def _loss_sql(rows: str) -> str:
+    return f"""
 WITH r AS (
-  SELECT model, label, up_prob, least(greatest(up_prob, 1e-15), 1 - 1e-15) AS p FROM ({LABELLED_ROWS_SQL}))
+  SELECT model, label, up_prob, least(greatest(up_prob, 1e-15), 1 - 1e-15) AS p FROM ({rows}))
 SELECT model, count(*) AS n,
        avg(-(label * ln(p) + (1 - label) * ln(1 - p))) AS cross_entropy,
        avg(-(label * ln(p) + (1 - label) * ln(1 - p))) / 2 AS kl,
@@ -174,14 +177,16 @@ SELECT model, count(*) AS n,
 FROM r GROUP BY model
 """
 
-INFORMATION_COEFFICIENT_SQL = f"""
+
+def _ic_sql(rows: str) -> str:
+    return f"""
 WITH r AS (
   SELECT model, date, up_prob, period_ret,
          (rank() OVER (PARTITION BY model, date ORDER BY up_prob)
           + count(*) OVER (PARTITION BY model, date ORDER BY up_prob RANGE UNBOUNDED PRECEDING)) / 2.0 AS rx,
          (rank() OVER (PARTITION BY model, date ORDER BY period_ret)
           + count(*) OVER (PARTITION BY model, date ORDER BY period_ret RANGE UNBOUNDED PRECEDING)) / 2.0 AS ry
-  FROM ({LABELLED_ROWS_SQL})),
+  FROM ({rows})),
 d AS (
   SELECT model, date,
          CASE WHEN stddev_samp(rx) > 0 AND stddev_samp(ry) > 0 THEN corr(rx, ry) END AS spearman,
@@ -191,6 +196,21 @@ d AS (
 SELECT model, avg(spearman) AS spearman, avg(pearson) AS pearson, count(spearman) AS n_dates FROM d GROUP BY model
 """
 
+
+CLASSIFICATION_METRICS_SQL = _classification_sql(LABELLED_ROWS_SQL)
+
+PREDICTION_LOSS_SQL = _loss_sql(LABELLED_ROWS_SQL)
+
+INFORMATION_COEFFICIENT_SQL = _ic_sql(LABELLED_ROWS_SQL)
+
+_TEST_ROWS_SQL = f"SELECT * FROM ({LABELLED_ROWS_SQL}) WHERE year(date) >= {FIRST_TEST_YEAR}"
+
+OOS_PREDICTION_METRICS_SQL = f"""
+SELECT c.model, c.n, c.accuracy, c.diff, c.mcc, l.cross_entropy, i.spearman, i.pearson
+FROM ({_classification_sql(_TEST_ROWS_SQL)}) c JOIN ({_loss_sql(_TEST_ROWS_SQL)}) l ON c.model = l.model
+LEFT JOIN ({_ic_sql(_TEST_ROWS_SQL)}) i ON c.model = i.model
+"""
+
 YEARLY_ACCURACY_SQL = f"""
 WITH y AS (
   SELECT 'year' AS period, CAST(year(date) AS INT) AS year, CAST(count(*) AS DOUBLE) AS n,

@@ -53,6 +53,8 @@ def test_all_model_backtests_match_sql(spark, data_dir, name, key):
     ("transaction_cost_returns", ["weighting", "date", "portfolio"]),
     ("extreme_bucket_ic", ["weighting"]),
     ("benchmark_curves", ["weighting", "series", "date"]),
+    ("vol_adjusted_curves", ["weighting", "series", "date"]),
+    ("horizon_backtest", ["horizon", "weighting", "portfolio"]),
 ])
 def test_backtest_variants_match_sql(spark, data_dir, name, key):
     job = getattr(backtests, name)

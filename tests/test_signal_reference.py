@@ -17,7 +17,8 @@ def test_signal_table_matches_sql(spark, data_dir):
     assert n > 0
 
 
-@pytest.mark.parametrize("name", ["classification_metrics", "prediction_loss", "information_coefficient"])
+@pytest.mark.parametrize("name", ["classification_metrics", "prediction_loss", "information_coefficient",
+                                  "oos_prediction_metrics"])
 def test_signal_metrics_match_sql(spark, data_dir, name):
     assert_matches(getattr(signal_metrics, name)(spark, data_dir), getattr(signal_metrics, f"{name.upper()}_SQL"),
                    data_dir, ["model"])
