@@ -361,3 +361,48 @@ ranked AS (
   FROM t JOIN pick p ON t.year = p.year AND t.date = p.date_used)
 SELECT * FROM ranked WHERE cap_rank <= 100
 """
+
+# 20-day windows with a 20-day moving average at the 2024 week ends: the first rule that stops each chart.
+TRAILING_WINDOW_REJECTS_SQL = f"""
+WITH p AS (
+  SELECT stock_id, date, open, high, low, close, cum_log_ret AS cum,
+         row_number() OVER w AS rn,
+         sum(CASE WHEN ret <= -1 THEN 1 ELSE 0 END) OVER (w ROWS UNBOUNDED PRECEDING) AS nl
+  FROM ({US_PANEL_SQL}) WINDOW w AS (PARTITION BY stock_id ORDER BY date)),
+q AS (
+  SELECT *,
+         CASE WHEN rn >= 40 THEN lag(close, 39) OVER w ELSE lag(close, 19) OVER w END AS first_close,
+         CASE WHEN rn >= 40 THEN lag(nl, 39) OVER w ELSE lag(nl, 19) OVER w END AS first_nl,
+         lag(nl, 19) OVER w AS fc_nl, lag(cum, 19) OVER w AS fc_cum, lag(date, 19) OVER w AS fc_date
+  FROM p WINDOW w AS (PARTITION BY stock_id ORDER BY date)),
+anchors AS (
+  SELECT q.* FROM q JOIN (SELECT DISTINCT date FROM us_index_periods WHERE freq = 'week' AND year(date) = 2024) c
+    ON q.date = c.date),
+charted AS (
+  SELECT a.stock_id, a.date AS anchor, x.rn - a.rn + 19 AS pos,
+         CASE WHEN x.nl > a.fc_nl THEN 0.0 ELSE exp(x.cum - a.fc_cum) END AS rc,
+         x.open / NULLIF(x.close, 0) AS ro, x.high / NULLIF(x.close, 0) AS rh, x.low / NULLIF(x.close, 0) AS rl,
+         a.rn >= 40 AS has_ma, x.rn AS xrn
+  FROM anchors a JOIN p x ON x.stock_id = a.stock_id AND x.rn BETWEEN a.rn - 38 AND a.rn
+  WHERE a.rn >= 20),
+vals AS (
+  SELECT *, CASE WHEN has_ma THEN avg(rc) OVER (PARTITION BY stock_id, anchor ORDER BY xrn ROWS 19 PRECEDING) END
+              AS ma
+  FROM charted),
+ext AS (
+  SELECT stock_id, anchor,
+         max(greatest(ro * rc, rh * rc, rl * rc, rc, CASE WHEN pos >= 0 THEN ma END)) AS hi,
+         min(least(ro * rc, rh * rc, rl * rc, rc, CASE WHEN pos >= 0 THEN ma END)) AS lo
+  FROM vals WHERE pos >= 0 GROUP BY stock_id, anchor),
+coded AS (
+  SELECT CASE WHEN a.rn < 20 THEN 1
+              WHEN a.first_close IS NULL OR a.first_close = 0 THEN 2
+              WHEN a.fc_nl > a.first_nl THEN 3
+              WHEN e.lo IS NULL OR e.lo = e.hi THEN 5 END AS code
+  FROM anchors a LEFT JOIN ext e ON a.stock_id = e.stock_id AND a.date = e.anchor)
+SELECT CAST(code AS INT) AS code, count(*) AS n FROM coded GROUP BY code
+UNION ALL
+SELECT 0, (SELECT count(DISTINCT stock_id) FROM p WHERE year(date) = 2024)
+          * (SELECT count(DISTINCT date) FROM us_index_periods WHERE freq = 'week' AND year(date) = 2024)
+          - (SELECT count(*) FROM anchors)
+"""
