@@ -365,7 +365,7 @@ SELECT * FROM ranked WHERE cap_rank <= 100
 # 20-day windows with a 20-day moving average at the 2024 week ends: the first rule that stops each chart.
 TRAILING_WINDOW_REJECTS_SQL = f"""
 WITH p AS (
-  SELECT stock_id, date, open, high, low, close, cum_log_ret AS cum,
+  SELECT stock_id, date, open, high, low, close, vol, cum_log_ret AS cum,
          row_number() OVER w AS rn,
          sum(CASE WHEN ret <= -1 THEN 1 ELSE 0 END) OVER (w ROWS UNBOUNDED PRECEDING) AS nl
   FROM ({US_PANEL_SQL}) WINDOW w AS (PARTITION BY stock_id ORDER BY date)),
@@ -382,7 +382,7 @@ charted AS (
   SELECT a.stock_id, a.date AS anchor, x.rn - a.rn + 19 AS pos,
          CASE WHEN x.nl > a.fc_nl THEN 0.0 ELSE exp(x.cum - a.fc_cum) END AS rc,
          x.open / NULLIF(x.close, 0) AS ro, x.high / NULLIF(x.close, 0) AS rh, x.low / NULLIF(x.close, 0) AS rl,
-         a.rn >= 40 AS has_ma, x.rn AS xrn
+         a.rn >= 40 AS has_ma, x.rn AS xrn, x.date AS xdate, x.vol AS xvol
   FROM anchors a JOIN p x ON x.stock_id = a.stock_id AND x.rn BETWEEN a.rn - 38 AND a.rn
   WHERE a.rn >= 20),
 vals AS (
@@ -406,3 +406,17 @@ SELECT 0, (SELECT count(DISTINCT stock_id) FROM p WHERE year(date) = 2024)
           * (SELECT count(DISTINCT date) FROM us_index_periods WHERE freq = 'week' AND year(date) = 2024)
           - (SELECT count(*) FROM anchors)
 """
+
+_REJECTS_PREFIX_SQL = TRAILING_WINDOW_REJECTS_SQL[:TRAILING_WINDOW_REJECTS_SQL.index("SELECT CAST(code AS INT)")]
+
+REBASED_WINDOWS_SQL = _REJECTS_PREFIX_SQL.replace("coded AS (", "coded_rows AS (").replace(
+    "SELECT CASE WHEN a.rn < 20", "SELECT a.stock_id, a.date AS anchor, CASE WHEN a.rn < 20") + """
+, prev AS (
+  SELECT *, CASE WHEN pos = 0 AND NOT has_ma THEN NULL
+                 ELSE lag(rc) OVER (PARTITION BY stock_id, anchor ORDER BY xrn) END AS prev_close
+  FROM vals)
+SELECT v.stock_id, v.anchor, CAST(v.pos AS INT) AS pos, v.xdate AS date, v.ro * v.rc AS open, v.rh * v.rc AS high,
+       v.rl * v.rc AS low, v.rc AS close, v.ma AS ma20, v.prev_close, v.xvol AS vol
+FROM prev v JOIN coded_rows c ON v.stock_id = c.stock_id AND v.anchor = c.anchor
+WHERE c.code IS NULL AND v.pos >= 0
+"""
