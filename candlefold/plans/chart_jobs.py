@@ -420,3 +420,19 @@ SELECT v.stock_id, v.anchor, CAST(v.pos AS INT) AS pos, v.xdate AS date, v.ro *
 FROM prev v JOIN coded_rows c ON v.stock_id = c.stock_id AND v.anchor = c.anchor
 WHERE c.code IS NULL AND v.pos >= 0
 """
+
+
+def _pixel_sql(col: str) -> str:
+    return f"CAST(round_even(round((w.{col} - e.lo) * 50 / (e.hi - e.lo), 9), 0) AS INT)"
+
+
+CHART_PRICE_SCALE_SQL = f"""
+WITH w AS ({REBASED_WINDOWS_SQL}),
+e AS (SELECT stock_id, anchor, min(least(open, high, low, close, ma20)) AS lo,
+             max(greatest(open, high, low, close, ma20)) AS hi
+      FROM w GROUP BY stock_id, anchor)
+SELECT w.stock_id, w.anchor, w.pos, {_pixel_sql("open")} AS y_open, {_pixel_sql("high")} AS y_high,
+       {_pixel_sql("low")} AS y_low, {_pixel_sql("close")} AS y_close, {_pixel_sql("ma20")} AS y_ma20
+FROM w JOIN e ON w.stock_id = e.stock_id AND w.anchor = e.anchor
+WHERE e.hi > e.lo
+"""

@@ -21,6 +21,7 @@ def data_dir(request, data_root):
     ("top_cap_universe", ["year", "stock_id"]),
     ("trailing_window_rejects", ["code"]),
     ("rebased_windows", ["stock_id", "anchor", "pos"]),
+    ("chart_price_scale", ["stock_id", "anchor", "pos"]),
 ])
 def test_sample_jobs_match_sql(spark, data_dir, name, key):
     job = getattr(chart_jobs, name)
