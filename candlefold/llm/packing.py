@@ -25,7 +25,31 @@ from candlefold.llm.tables import read_documents, stored
 
 @lru_cache(maxsize=4)
 def _load(path: str) -> tuple[Tokenizer, BoundedCache]:
-    return Tokenizer.from_file(path), BoundedCache()
+    return Tokenizer.from_file(path), BoundedCache(1_200_000)
+
+
+def encode_pieces(tokenizer: Tokenizer, pieces: list[bytes], together: int = 1000) -> list[bytes]:
+    """Ids of each piece as unsigned little-endian 32-bit integers.
+
+    A call of the tokenizer costs more than a short piece, so many pieces go into one call, parted
+    by the digit 0.  The tokenizer takes every digit by itself, so that its id marks the borders.
+    Pieces that hold this digit are encoded one by one.
+    """
+    found = [b""] * len(pieces)
+    plain = [i for i, piece in enumerate(pieces) if b"0" not in piece]
+    border = tokenizer.encode("0", add_special_tokens=False).ids
+    groups = [plain[i : i + together] for i in range(0, len(plain), together)]
+    texts = [" 0 ".join([pieces[i].decode() for i in group]) for group in groups]
+    for group, encoded in zip(groups, tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
+        ids = np.array(encoded.ids, dtype="<u4")
+        borders = np.flatnonzero(ids == border[0])
+        starts, ends = [0, *(borders + 1).tolist()], [*borders.tolist(), len(ids)]
+        for i, start, end in zip(group, starts, ends, strict=True):
+            found[i] = ids[start:end].tobytes()
+    alone = [i for i, piece in enumerate(pieces) if b"0" in piece]
+    for i, encoded in zip(alone, tokenizer.encode_batch_fast([pieces[i].decode() for i in alone], add_special_tokens=False)):
+        found[i] = np.array(encoded.ids, dtype="<u4").tobytes()
+    return found
 
 
 def tokenize_batch(texts: pa.Array, path: str, end_id: int) -> tuple[np.ndarray, np.ndarray]:
@@ -34,8 +58,7 @@ def tokenize_batch(texts: pa.Array, path: str, end_id: int) -> tuple[np.ndarray,
     pieces = split_pieces(texts)
     known.make_room(len(pieces.distinct))
     new = [p for p in pieces.distinct if p not in known]
-    encoded = tokenizer.encode_batch_fast([p.decode() for p in new], add_special_tokens=False)
-    known.update((p, np.array(e.ids, dtype="<u4").tobytes()) for p, e in zip(new, encoded))
+    known.update(zip(new, encode_pieces(tokenizer, new)))
 
     ids_of = [known[p] for p in pieces.distinct] + [np.array([end_id], dtype="<u4").tobytes()]
     flat = np.frombuffer(b"".join(ids_of), dtype="<u4")
