@@ -151,7 +151,9 @@ def sample_split(samples: DataFrame, members: int = 5, seed: int = 42, train_sha
     ranked = global_rank(ins, ["member"], ["_h", "stock_id", "date"])
     n = ranked.groupBy("member").agg(F.count(F.lit(1)).alias("_n"))
     ranked = ranked.join(F.broadcast(n), "member")
-    split = F.when(F.col("_rank") < F.floor(F.col("_n") * train_share), "train").otherwise("validate")
+    # Whole numbers up to the division: 0.7 * 90 is below 63 in floating point.
+    n_train = F.floor(F.col("_n") * round(train_share * 1000) / 1000)
+    split = F.when(F.col("_rank") < n_train, "train").otherwise("validate")
     ins_out = ranked.select("stock_id", "date", "member", split.alias("split"))
     return ins_out.unionByName(test.select("stock_id", "date", "member", "split"))
 

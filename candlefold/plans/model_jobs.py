@@ -21,10 +21,15 @@ def _panel(spark, data_dir, market="us"):
     return stages.wide_panel(spark, data_dir, market)
 
 
+def _targets(panel: DataFrame, pw: int) -> DataFrame:
+    return samples.training_target(panel.where(F.col(f"is_{HORIZON_FREQ[pw]}")), pw)
+
+
 def sample_features(spark: SparkSession, data_dir: str, n: int = 20, pw: int = 5, market: str = "us",
-                    moments: DataFrame | None = None):
-    """(rows, moments): standardised N-day series of valid samples on the pw calendar with their targets.
+                    moments: DataFrame | None = None, valid_only: bool = True):
+    """(rows, moments): standardised N-day series of samples on the pw calendar with their targets.
 
+    Without ``valid_only``, samples with zero variance stay: they can be scored, though not learned from.
     Rows: stock_id, date, x (flattened 6 x N z-scores), y (target class), targets, ret_val, market_cap.
     """
     freq = HORIZON_FREQ[pw]
@@ -34,7 +39,9 @@ def sample_features(spark: SparkSession, data_dir: str, n: int = 20, pw: int = 5
     if moments is None:
         moments = series.channel_moments(raw, IN_SAMPLE_YEARS)
     z = series.standardize_series(raw, moments)
-    targets = samples.valid_samples(samples.training_target(panel.where(F.col(f"is_{freq}")), pw))
+    targets = _targets(panel, pw)
+    if valid_only:
+        targets = samples.valid_samples(targets)
     rows = z.join(targets, ["stock_id", "date"]).select(
         "stock_id", "date", F.flatten("predictor").alias("x"), F.col("target_class").cast("double").alias("y"),
         "target_raw", "target_voladj", F.coalesce(F.col("target_raw"), F.lit(0.0)).alias("ret_val"),
@@ -42,9 +49,14 @@ def sample_features(spark: SparkSession, data_dir: str, n: int = 20, pw: int = 5
     return rows, moments
 
 
-def with_splits(rows: DataFrame, members: int = MEMBERS, seed: int = SEED) -> DataFrame:
-    """Add split_0 .. split_{members-1} columns from the reproducible per-member split."""
-    split = samples.sample_split(rows.select("stock_id", "date"), members, seed)
+def with_splits(rows: DataFrame, panel: DataFrame, pw: int = 5, members: int = MEMBERS,
+                seed: int = SEED) -> DataFrame:
+    """Add split_0 .. split_{members-1} columns from the reproducible per-member split.
+
+    The split is drawn over all valid samples of the panel, also those without features, so that a
+    sample is on the same side for every model.
+    """
+    split = samples.sample_split(samples.valid_samples(_targets(panel, pw)), members, seed)
     wide = split.groupBy("stock_id", "date").pivot("member", list(range(members))).agg(F.first("split"))
     wide = wide.select("stock_id", "date", *[F.col(str(m)).alias(f"split_{m}") for m in range(members)])
     return rows.join(wide, ["stock_id", "date"])
@@ -81,7 +93,7 @@ def ensemble_train_score(spark: SparkSession, data_dir: str, n: int = 20, pw: in
     """Fit five members on their own splits, score the test years, store mean up-probabilities by model and year."""
     name = f"series{n}_pw{pw}"
     rows, _ = sample_features(spark, data_dir, n, pw)
-    rows = with_splits(rows)
+    rows = with_splits(rows, _panel(spark, data_dir), pw)
     fitted = fit_or_load(spark, data_dir, name, rows)
     pred = _test(rows).select(
         F.lit(name).alias("model"), "stock_id", F.col("date").alias("ending_date"),
@@ -98,7 +110,7 @@ def best_epoch_selection(spark: SparkSession, data_dir: str, n: int = 20, pw: in
     """Per member: the pass with the lowest validation loss, passes run and that loss."""
     name = f"series{n}_pw{pw}"
     rows, _ = sample_features(spark, data_dir, n, pw)
-    fitted = fit_or_load(spark, data_dir, name, with_splits(rows))
+    fitted = fit_or_load(spark, data_dir, name, with_splits(rows, _panel(spark, data_dir), pw))
     out = [(int(m), int(bp), int(pr), vl) for m, (w, b, bp, vl, tl, pr) in fitted[name].items()]
     return spark.createDataFrame(out, "member int, best_epoch int, epochs_run int, val_loss double")
 
@@ -108,7 +120,7 @@ def fit_return_model(spark: SparkSession, data_dir: str, n: int = 20, pw: int =
     from pyspark.ml.functions import array_to_vector
 
     rows, _ = sample_features(spark, data_dir, n, pw)
-    rows = with_splits(rows, MEMBERS, SEED).withColumn("features", array_to_vector("x"))
+    rows = with_splits(rows, _panel(spark, data_dir), pw).withColumn("features", array_to_vector("x"))
     outs = []
     for kind, col in (("raw_ret", "target_raw"), ("vol_adjust_ret", "target_voladj")):
         data = rows.where(F.col(col).isNotNull())
@@ -124,8 +136,8 @@ def transfer_direct(spark: SparkSession, data_dir: str, n: int = 20, pw: int = 5
     """Score China test samples with the US-fitted ensemble, standardised with the US training moments."""
     name = f"series{n}_pw{pw}"
     us_rows, us_moments = sample_features(spark, data_dir, n, pw, "us")
-    fitted = fit_or_load(spark, data_dir, name, with_splits(us_rows))
-    cn_rows, _ = sample_features(spark, data_dir, n, pw, "cn", moments=us_moments)
+    fitted = fit_or_load(spark, data_dir, name, with_splits(us_rows, _panel(spark, data_dir), pw))
+    cn_rows, _ = sample_features(spark, data_dir, n, pw, "cn", moments=us_moments, valid_only=False)
     cn_test = _test(cn_rows)
     return cn_test.select(
         "stock_id", F.col("date").alias("ending_date"),
@@ -133,12 +145,11 @@ def transfer_direct(spark: SparkSession, data_dir: str, n: int = 20, pw: int = 5
         (F.col("target_raw") > 0).cast("tinyint").alias("label"), F.col("target_raw").alias("ret_val"))
 
 
-def score_conv_model(spark: SparkSession, data_dir: str, n: int = 20, year: int = FIRST_TEST_YEAR,
-                     seed: int = SEED) -> DataFrame:
-    """Logits of a seeded 1-D convolutional network on every standardised N-day series sample of a year."""
+def score_conv_model(spark: SparkSession, data_dir: str, n: int = 20, seed: int = SEED) -> DataFrame:
+    """Logits of a seeded 1-D convolutional network on every standardised N-day series sample."""
     rows, moments = sample_features(spark, data_dir, n, 5)
     panel = _panel(spark, data_dir)
-    raw = series.series_tensor(panel, n, F.col("is_week") & (F.year("date") == year))
+    raw = series.series_tensor(panel, n, F.col("is_week"))
     z = series.standardize_series(raw, moments)
     model = convnet.conv1d_weights(seed, n_blocks=2, length=n)
     return convnet.score_series(z, model)
@@ -159,13 +170,13 @@ def transfer_refit_head(spark: SparkSession, data_dir: str, n: int = 20, pw: int
         raw = series.series_tensor(panel, n, F.col(f"is_{freq}") & F.col(f"ret_{freq}").isNotNull())
         z = series.standardize_series(raw, moments)
         feats = convnet.score_series(z, model, with_features=True).select("stock_id", "date", "features")
-        targets = samples.valid_samples(samples.training_target(panel.where(F.col(f"is_{freq}")), pw))
+        targets = samples.valid_samples(_targets(panel, pw))
         return feats.join(targets, ["stock_id", "date"]).select(
             "stock_id", "date", F.col("features").alias("x"), F.col("target_class").cast("double").alias("y"),
             "target_raw")
 
-    us = with_splits(conv_rows("us", us_moments), 1, SEED)
-    cn = with_splits(conv_rows("cn", us_moments), 1, SEED)
+    us = with_splits(conv_rows("us", us_moments), _panel(spark, data_dir), pw, 1)
+    cn = with_splits(conv_rows("cn", us_moments), _panel(spark, data_dir, "cn"), pw, 1)
     us_head, _ = models.train_members(us.withColumn("grp", F.lit("head")), 1)
     cn_head, _ = models.train_members(cn.withColumn("grp", F.lit("head")), 1)
     test = _test(cn)
@@ -180,7 +191,7 @@ def transfer_timescale(spark: SparkSession, data_dir: str, k: int = 4, pw: int =
     """Score 20-day windows merged into five bars with the 5-day model, unchanged."""
     name = f"series5_pw{pw}"
     rows5, moments5 = sample_features(spark, data_dir, 5, pw)
-    fitted = fit_or_load(spark, data_dir, name, with_splits(rows5))
+    fitted = fit_or_load(spark, data_dir, name, with_splits(rows5, _panel(spark, data_dir), pw))
     panel = _panel(spark, data_dir).withColumn("C", F.lit(1.0))
     ok = F.col("is_week") & (F.col("rn") >= 20) & (F.year("date") >= FIRST_TEST_YEAR)
     pos = expand_to_positions(panel, 20, ok, {"a_ret_month": "ret_month"})
@@ -224,11 +235,16 @@ def model_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     for ws in (5, 20, 60):
         for pw in (5, 20, 60):
             rows, _ = sample_features(spark, data_dir, ws, pw)
-            parts.append(with_splits(rows).withColumn("grp", F.lit(f"series{ws}_pw{pw}"))
+            parts.append(with_splits(rows, _panel(spark, data_dir), pw).withColumn("grp", F.lit(f"series{ws}_pw{pw}"))
                          .withColumn("ws", F.lit(ws)).withColumn("pw", F.lit(pw)))
     allrows = parts[0]
     for p in parts[1:]:
         allrows = allrows.unionByName(p)
+    if work_root(spark) is not None:
+        # Every pass reads the stored rows, not the plans of nine configurations.
+        path = fresh_dir(spark, "grid_samples")
+        allrows.write.partitionBy("grp").parquet(path)
+        allrows = spark.read.parquet(path)
     fitted, _ = models.train_members(allrows, MEMBERS)
     scored = []
     for ws in (5, 20, 60):
