@@ -182,7 +182,9 @@ def centered_pixels(panel: DataFrame, anchors: Column, ws: int = 20) -> DataFram
     """
     height, width, price_h, vol_h = CHART_GEOMETRY[ws]
     w = Window.partitionBy("stock_id").orderBy("date")
-    base = panel.withColumn("_prev", F.lag("close").over(w))
+    # The previous close in today's terms, so that a split or dividend makes no jump.
+    base = panel.withColumn("_prev", F.try_divide(F.col("close"), F.when(F.col("ret") > -1, 1 + F.col("ret"))))
+    base = base.withColumn("_prev", F.when(F.lag("close").over(w).isNotNull(), F.col("_prev")))
     rel = {
         "c_high": F.col("high") / F.col("close") - 1,
         "c_low": F.col("low") / F.col("close") - 1,

@@ -76,18 +76,18 @@ def pixel_chart_pixels(spark: SparkSession, data_dir: str, ws: int = 20, year: i
     return charts.bar_pixels(pos, ws, "pixel")
 
 
-def centered_chart_pixels(spark: SparkSession, data_dir: str, ws: int = 20, year: int = DEFAULT_YEAR) -> DataFrame:
+def centered_chart_pixels(spark: SparkSession, data_dir: str, ws: int = 20, year: int | None = None) -> DataFrame:
     """Lit pixels of the centered chart type (prices relative to each day's close)."""
     return charts.centered_pixels(_panel(spark, data_dir), _week_anchor(year), ws)
 
 
-def ma_overlay_pixels(spark: SparkSession, data_dir: str, ws: int = 20, year: int = DEFAULT_YEAR) -> DataFrame:
+def ma_overlay_pixels(spark: SparkSession, data_dir: str, ws: int = 20, year: int | None = None) -> DataFrame:
     """Lit pixels of the ws-day moving-average line over 20-day bar charts."""
     pos = charts.chart_positions(_panel(spark, data_dir), ws, _week_anchor(year), ma_lag=ws)
     return charts.ma_line_pixels(pos, ws)
 
 
-def pattern_markers(spark: SparkSession, data_dir: str, ws: int = 20, year: int = DEFAULT_YEAR) -> DataFrame:
+def pattern_markers(spark: SparkSession, data_dir: str, ws: int = 20, year: int | None = None) -> DataFrame:
     """Vertical marker lines at the start and end of run segments in each chart.
 
     Segments are maximal runs of consecutive up (close >= previous close) or
@@ -100,7 +100,7 @@ def pattern_markers(spark: SparkSession, data_dir: str, ws: int = 20, year: int
     from pyspark.sql.window import Window
 
     w = Window.partitionBy("stock_id", "anchor").orderBy("pos")
-    up = (F.col("r_close") >= F.coalesce(F.lag("r_close").over(w), F.col("r_close"))).cast("int")
+    up = (F.coalesce("ret", F.lit(0.0)) >= 0).cast("int")
     seg = pos.withColumn("_up", up)
     seg = seg.withColumn("_chg", F.when(F.lag("_up").over(w).isNull() | (F.lag("_up").over(w) != F.col("_up")), 1)
                          .otherwise(0))
@@ -148,9 +148,20 @@ def resampled_window_bars(spark: SparkSession, data_dir: str, k: int = 4, ws: in
     return out.select("stock_id", "anchor", "bar", "date", "open", "high", "low", "close", "vol", "ret")
 
 
+def _both_markets(build, spark, data_dir, *args) -> DataFrame:
+    us, cn = (build(spark, data_dir, *args, market).withColumn("market", F.lit(market)) for market in ("us", "cn"))
+    return us.unionByName(cn)
+
+
 def chart_sample_build(spark: SparkSession, data_dir: str, ws: int = 20, ma_lag: int | None = 20,
-                       years=None, market: str = "us") -> DataFrame:
-    """Labelled bar-chart images (volume bars, MA line) at week ends, stored per year with reject counts."""
+                       years=None) -> DataFrame:
+    """Labelled bar-chart images of both markets at week ends, stored per year with reject counts."""
+    return _both_markets(market_chart_samples, spark, data_dir, ws, ma_lag, years)
+
+
+def market_chart_samples(spark: SparkSession, data_dir: str, ws: int = 20, ma_lag: int | None = 20,
+                         years=None, market: str = "us") -> DataFrame:
+    """Labelled bar-chart images (volume bars, MA line) of one market, stored per year with reject counts."""
     panel = _panel(spark, data_dir, market)
     anchors = F.col("is_week") if years is None else (F.col("is_week") & F.year("date").isin(list(years)))
     pos = charts.chart_positions(panel, ws, anchors, ma_lag=ma_lag)
@@ -209,8 +220,13 @@ def lag_features(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     return series.lag_features(series.minmax_series(s), n)
 
 
-def series_sample_build(spark: SparkSession, data_dir: str, n: int = 20, market: str = "us") -> DataFrame:
-    """Labelled 6 x N series samples at week ends, stored per year."""
+def series_sample_build(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
+    """Labelled 6 x N series samples of both markets at week ends, stored per year."""
+    return _both_markets(market_series_samples, spark, data_dir, n)
+
+
+def market_series_samples(spark: SparkSession, data_dir: str, n: int = 20, market: str = "us") -> DataFrame:
+    """Labelled 6 x N series samples of one market at week ends, stored per year."""
     panel = _panel(spark, data_dir, market)
     s = _series(spark, data_dir, n, F.col("is_week"), market)
     labels = samples.sample_labels(panel.where(F.col("is_week")))
