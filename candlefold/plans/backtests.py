@@ -43,7 +43,7 @@ def decile_returns(spark: SparkSession, data_dir: str, model: str = DEFAULT_MODE
 def store_backtest_table(df: DataFrame, path: str, cut: int, delay: int) -> DataFrame:
     """Write bucket returns or a summary partitioned by weighting, cut and delay; read that run's part back."""
     (df.withColumn("cut", F.lit(cut)).withColumn("delay", F.lit(delay))
-     .write.mode("overwrite").partitionBy("weighting", "cut", "delay").parquet(path))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("weighting", "cut", "delay").parquet(path))
     stored = df.sparkSession.read.parquet(path)
     return stored.where((F.col("cut") == cut) & (F.col("delay") == delay)).select(*df.columns)
 
@@ -235,6 +235,62 @@ def large_cap_backtest(spark: SparkSession, data_dir: str, model: str = DEFAULT_
     return summary.select("weighting", "portfolio", "ret", "std", "sr", "turnover")
 
 
+def delayed_decile_backtest(spark: SparkSession, data_dir: str, model: str = DEFAULT_MODEL) -> DataFrame:
+    """Backtest summary for trading that starts 0 to 5 days late, on the same stocks for every delay.
+
+    Only rows with all six returns count, so that delays differ by their returns alone.  Bucket returns
+    and the summary are stored by delay; storing a delay again replaces that delay only.
+    """
+    freq, delays = "week", range(stages.MAX_DELAY + 1)
+    late = {d: F.col(f"ret_{freq}_d{d}" if d else "period_ret") for d in delays}
+    rows = stages.us_signal_returns(spark, data_dir, models=(model,), freq=freq, with_delays=True)
+    rows = rows.select("stock_id", "date", "up_prob", F.abs("market_cap").alias("cap"),
+                       *[c.alias(f"d{d}") for d, c in late.items()]).dropna()
+    each = F.explode(F.array(*[F.struct(F.lit(d).alias("delay"), F.col(f"d{d}").alias("ret")) for d in delays]))
+    long = rows.withColumn("late", each).select("stock_id", "date", "up_prob", "cap", "late.delay",
+                                                F.col("late.ret").alias("period_ret"))
+    returns, summary = pf.backtest(long, ["delay"], "period_ret", 10, freq)
+    summary = summary.select("delay", "weighting", "portfolio", "ret", "std", "sr", "turnover")
+    if work_root(spark) is None:
+        return summary
+    out = fresh_dir(spark, "delayed_backtest")
+    store_by_delay(returns, f"{out}/returns")
+    return store_by_delay(summary, f"{out}/summary").select(*summary.columns)
+
+
+def store_by_delay(df: DataFrame, path: str) -> DataFrame:
+    """Write the delays that ``df`` holds, keep all others under ``path``, and read the whole table."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("delay").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def cn_decile_backtest(spark: SparkSession, data_dir: str, model: str = DEFAULT_MODEL) -> DataFrame:
+    """Weekly decile backtest of the China signal, with the China index as portfolio ``benchmark``."""
+    signal = stages.signals(spark, data_dir).where((F.col("market") == "cn") & (F.col("model") == model))
+    panel = stages.cn_wide_panel(spark, data_dir).where(F.col("is_week") & F.col("ret_week").isNotNull())
+    realised = panel.select("stock_id", "date", F.abs("market_cap").alias("cap"), F.col("ret_week").alias("period_ret"))
+    rows = signal.select("stock_id", "date", "up_prob").join(realised, ["stock_id", "date"]).dropna()
+    returns, summary = pf.backtest(rows, (), "period_ret", 10, "week")
+    returns = returns.select("weighting", "date", "portfolio", "ret")
+    if work_root(spark) is not None:
+        path = fresh_dir(spark, "cn_backtest")
+        returns.write.partitionBy("weighting").parquet(f"{path}/returns")
+        returns = spark.read.parquet(f"{path}/returns")
+    dates = returns.groupBy("weighting").agg(F.countDistinct("date").alias("n_dates"))
+    index = read_benchmark(spark, data_dir).where("market = 'cn' and freq = 'week' and ret is not null")
+    held = returns.select("weighting", "date").distinct().join(index.select("date", "ret"), "date")
+    held = held.withColumn("portfolio", F.lit("H-L"))  # a name that the summary leaves as it is
+    bench = pf.performance_summary(held, (), "week", 10).join(
+        held.groupBy("weighting").agg(F.count("*").alias("n_dates")), "weighting")
+    columns = ["weighting", "portfolio", "ret", "std", "sr", "turnover", "n_dates"]
+    bench = bench.withColumn("portfolio", F.lit("benchmark")).withColumn("turnover", F.lit(None).cast("double"))
+    result = summary.join(dates, "weighting").select(*columns).unionByName(bench.select(*columns))
+    if work_root(spark) is None:
+        return result
+    result.write.parquet(f"{path}/summary")
+    return spark.read.parquet(f"{path}/summary")
+
+
 def sharpe_grid(spark: SparkSession, data_dir: str, cut: int = 10) -> DataFrame:
     """Long-short Sharpe ratio of all nine stored models and both weightings, in one job."""
     rows = backtest_rows(spark, data_dir, None)

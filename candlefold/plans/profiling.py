@@ -22,6 +22,25 @@ RETURN_COLUMNS = ["ret", "ret_week", "ret_month", "ret_quarter", "ret_5d", "ret_
                   "ret_65d", "ret_180d", "ret_250d", "ret_260d"]
 
 
+def cn_download_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What keeping the first copy of each China stock-day discards, per pair of download files.
+
+    The kept copy comes first by file and line.  A copy differs when any value from opnprc to adjprcwd does.
+    """
+    values = ["opnprc", "hiprc", "loprc", "clsprc", "dnshrtrd", "dnvaltrd", "dretwd", "dsmvosd", "markettype", "adjprcwd"]
+    rows = read_table(spark, data_dir, "cn_daily").where(F.col("trddt").isNotNull())
+    copy = F.struct("src_file", "src_line", *values)
+    kept = rows.groupBy("stkcd", "trddt").agg(F.min_by(copy, F.struct("src_file", "src_line")).alias("kept"))
+    others = rows.join(kept, ["stkcd", "trddt"]).where(
+        (F.col("src_file") != F.col("kept.src_file")) | (F.col("src_line") != F.col("kept.src_line")))
+    same = F.lit(True)
+    for name in values:
+        same = same & F.col(name).eqNullSafe(F.col(f"kept.{name}"))
+    return others.groupBy(F.col("kept.src_file").alias("kept_file"), F.col("src_file").alias("other_file")).agg(
+        F.count("*").alias("n_copies"), F.count_if(~same).alias("n_differing"),
+        F.count_if(~F.col("adjprcwd").eqNullSafe(F.col("kept.adjprcwd"))).alias("n_revised"))
+
+
 def listing_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """First and last trading date and distinct trading days of every China stock."""
     first = first_copy_cn(read_table(spark, data_dir, "cn_daily"))

@@ -100,8 +100,8 @@ def _oos_r2(kind, is_rows, oos, y, xs, min_rows):
     return agg.first()["r2"]
 
 
-def signal_on_characteristics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each 5-day-horizon signal explained by the 13 rank-normalised characteristics (OLS and logit)."""
+def _signal_fits(spark: SparkSession, data_dir: str) -> list[tuple]:
+    """(ws, kind, term, coef, t, p, n, r2) of each 5-day-horizon signal on the ranked characteristics."""
     out = []
     for ws in (5, 20, 60):
         sig = stages.signals(spark, data_dir).where(
@@ -111,9 +111,33 @@ def signal_on_characteristics(spark: SparkSession, data_dir: str) -> DataFrame:
         f = add_rank_normalized(f, ["y_rank", *CHARS], ["date"])
         for kind, y in (("ols", "y_rank"), ("logit", "y_cls")):
             _, rows = _fit(kind, f, y, CHARS)
-            out += [(ws, kind, r[0], r[1], r[3], r[5], r[6]) for r in rows]
-    schema = "ws int, kind string, term string, coef double, t double, n long, r2 double"
-    return spark.createDataFrame(out, schema)
+            out += [(ws, kind, r[0], r[1], r[3], r[4], r[5], r[6]) for r in rows]
+    return out
+
+
+def signal_on_characteristics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each 5-day-horizon signal explained by the 13 rank-normalised characteristics (OLS and logit)."""
+    schema = "ws int, kind string, term string, coef double, t double, p double, n long, r2 double"
+    return spark.createDataFrame(_signal_fits(spark, data_dir), schema).drop("p")
+
+
+def starred(coef: float | None, p: float | None) -> str | None:
+    """A coefficient with two decimals and its stars: three below p = 0.01, two below 0.05, one below 0.1."""
+    if coef is None:
+        return None
+    return f"{coef:.2f}" + "*" * (0 if p is None else sum(p < level for level in (0.01, 0.05, 0.1)))
+
+
+def regression_star_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The signal-on-characteristics fits as text with significance stars, one column per window size."""
+    cells: dict[tuple[str, str], dict[int, str | None]] = {}
+    for ws, kind, term, coef, _, p, _, r2 in _signal_fits(spark, data_dir):
+        if term == "const":
+            cells.setdefault((kind, "r2"), {})[ws] = None if r2 is None else f"{100 * r2:.2f}"
+        else:
+            cells.setdefault((kind, term), {})[ws] = starred(coef, p)
+    rows = [(kind, term, c.get(5), c.get(20), c.get(60)) for (kind, term), c in cells.items()]
+    return spark.createDataFrame(rows, "kind string, term string, i5 string, i20 string, i60 string")
 
 
 def return_on_signal(spark: SparkSession, data_dir: str, kind: str = "logit", min_rows: int = 36) -> DataFrame:

@@ -44,9 +44,9 @@ def load_signals(raw: DataFrame, models=SIGNAL_MODELS) -> DataFrame:
 
 
 def write_predictions(pred: DataFrame, path: str) -> None:
-    """Store predictions partitioned by model and year."""
+    """Store predictions partitioned by model and year; other models and years under ``path`` stay."""
     (pred.withColumn("year", F.year("date")).write.mode("overwrite")
-     .partitionBy("model", "year").parquet(path))
+     .option("partitionOverwriteMode", "dynamic").partitionBy("model", "year").parquet(path))
 
 
 def read_predictions(spark: SparkSession, path: str, years=None) -> DataFrame:
