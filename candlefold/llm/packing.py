@@ -25,7 +25,7 @@ from candlefold.llm.tables import read_documents, stored
 
 @lru_cache(maxsize=4)
 def _load(path: str) -> tuple[Tokenizer, BoundedCache]:
-    return Tokenizer.from_file(path), BoundedCache(1_200_000)
+    return Tokenizer.from_file(path), BoundedCache(400_000)
 
 
 def encode_pieces(tokenizer: Tokenizer, pieces: list[bytes], together: int = 1000) -> list[bytes]:
@@ -38,10 +38,10 @@ def encode_pieces(tokenizer: Tokenizer, pieces: list[bytes], together: int = 100
     found = [b""] * len(pieces)
     plain = [i for i, piece in enumerate(pieces) if b"0" not in piece]
     border = tokenizer.encode("0", add_special_tokens=False).ids
-    groups = [plain[i : i + together] for i in range(0, len(plain), together)]
-    texts = [" 0 ".join([pieces[i].decode() for i in group]) for group in groups]
-    for group, encoded in zip(groups, tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-        ids = np.array(encoded.ids, dtype="<u4")
+    for at in range(0, len(plain), together):
+        group = plain[at : at + together]
+        text = " 0 ".join([pieces[i].decode() for i in group])
+        ids = np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype="<u4")
         borders = np.flatnonzero(ids == border[0])
         starts, ends = [0, *(borders + 1).tolist()], [*borders.tolist(), len(ids)]
         for i, start, end in zip(group, starts, ends, strict=True):
@@ -67,7 +67,9 @@ def tokenize_batch(texts: pa.Array, path: str, end_id: int) -> tuple[np.ndarray,
     codes = np.insert(pieces.codes, pieces.first[1:], len(pieces.distinct))
     sizes = size[codes]
     ends = np.cumsum(sizes)
-    ids = flat[np.arange(ends[-1] if len(ends) else 0) + np.repeat(start[codes] - ends + sizes, sizes)]
+    places = np.repeat(start[codes] - ends + sizes, sizes)
+    places += np.arange(len(places))
+    ids = flat[places]
     last_piece = pieces.first[1:] + np.arange(len(texts))
     return ids, np.diff(np.append(0, ends[last_piece]))
 
@@ -84,7 +86,7 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int, key: str = "doc_
         part, before = TaskContext.get().partitionId(), 0
         for batch in batches:
             done = 0
-            for texts in in_slices(batch.column(1)):
+            for texts in in_slices(batch.column(1), 4 << 20):
                 ids, counts = tokenize_batch(texts, tokenizer_file, end_id)
                 ends = np.cumsum(counts)
                 bounds = pa.py_buffer(np.append(0, ends * 4).astype(np.int32))
