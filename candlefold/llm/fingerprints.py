@@ -28,21 +28,25 @@ def paragraph_nodes(text: Column) -> Column:
     return F.transform(F.split(text, "\n", -1), node)
 
 
-def section_nodes(paragraphs: Column) -> Column:
+def section_ends(paragraphs: Column) -> Column:
+    """Number (from 1) of the last paragraph of each section."""
+
+    def end(paragraph: Column, place: Column) -> Column:
+        chosen = F.pmod(paragraph["hash"], F.lit(_PARAGRAPHS_PER_SECTION)) == 0
+        return F.when(chosen | (place == F.size(paragraphs) - 1), place + 1)
+
+    return F.filter(F.transform(paragraphs, end), lambda i: i.isNotNull())
+
+
+def section_nodes(paragraphs: Column, ends: Column) -> Column:
     """Array with a struct for each section: its hash, first paragraph (from 1) and number of paragraphs."""
-    hashes = F.transform(paragraphs, lambda p: p["hash"])
-    count = F.size(paragraphs)
-    ends = F.filter(
-        F.sequence(F.lit(1), count),
-        lambda i: (i == count) | (F.pmod(F.element_at(hashes, i), F.lit(_PARAGRAPHS_PER_SECTION)) == 0),
-    )
+    before = F.concat(F.array(F.lit(0)), F.slice(ends, F.lit(1), F.size(ends) - 1))
 
-    def node(end: Column, place: Column) -> Column:
-        before = F.when(place == 0, 0).otherwise(F.element_at(ends, F.greatest(place, F.lit(1))))
-        own = F.slice(hashes, before + 1, end - before)
-        return F.struct(F.xxhash64(own).alias("hash"), (before + 1).alias("first"), (end - before).alias("paragraphs"))
+    def node(start: Column, end: Column) -> Column:
+        own = F.transform(F.slice(paragraphs, start + 1, end - start), lambda p: p["hash"])
+        return F.struct(F.xxhash64(own).alias("hash"), (start + 1).alias("first"), (end - start).alias("paragraphs"))
 
-    return F.transform(ends, node)
+    return F.zip_with(before, ends, node)
 
 
 def _hex(value: Column) -> Column:
@@ -51,12 +55,14 @@ def _hex(value: Column) -> Column:
 
 def with_tree(docs: DataFrame, text: str, name: str) -> DataFrame:
     """``docs`` with a struct column ``name``: root, sections and paragraphs of the text; null counts as empty."""
-    paragraphs, sections = f"{name}_paragraphs", f"{name}_sections"
+    # Each step is a column of its own: inside a lambda, an expression would be worked out per element.
+    paragraphs, ends, sections = f"{name}_paragraphs", f"{name}_ends", f"{name}_sections"
     docs = docs.withColumn(paragraphs, paragraph_nodes(F.coalesce(F.col(text), F.lit(""))))
-    docs = docs.withColumn(sections, section_nodes(F.col(paragraphs)))
+    docs = docs.withColumn(ends, section_ends(F.col(paragraphs)))
+    docs = docs.withColumn(sections, section_nodes(F.col(paragraphs), F.col(ends)))
     root = F.xxhash64(F.transform(F.col(sections), lambda s: s["hash"]))
     tree = F.struct(root.alias("root"), F.col(sections).alias("sections"), F.col(paragraphs).alias("paragraphs"))
-    return docs.withColumn(name, tree).drop(paragraphs, sections)
+    return docs.withColumn(name, tree).drop(paragraphs, ends, sections)
 
 
 def differing_paragraphs(tree: Column, other: Column) -> Column:
