@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from candlefold.config import CHART_GEOMETRY
-from candlefold.operators.windows import expand_to_positions, window_frame
+from candlefold.operators.windows import expand_to_positions, none_after_loss, window_frame
 
 
 def _empty() -> Column:
@@ -48,9 +48,15 @@ def chart_positions(panel: DataFrame, ws: int, anchors: Column, ma_lag: int | No
     """
     height, width, price_h, vol_h = CHART_GEOMETRY[ws]
     frame = window_frame(panel, ws, ma_lag)
+    frame = frame.withColumn("prev_loss", F.lag("n_loss").over(Window.partitionBy("stock_id").orderBy("date")))
     ok = anchors & F.col("code").isNull()
-    carry = {"a_lo": "win_lo_all", "a_hi": "win_hi_all", "a_vmax": "win_vmax", "a_has_ma": "has_ma"}
+    carry = {"a_lo": "win_lo_all", "a_hi": "win_hi_all", "a_vmax": "win_vmax", "a_has_ma": "has_ma",
+             "a_loss": "fc_loss"}
     pos = expand_to_positions(frame, ws, ok, carry)
+    counted_by = {"C": "n_loss", "a_open": "n_loss", "a_high": "n_loss", "a_low": "n_loss",
+                  "prev_C": "prev_loss", "ma_row": "ma_row_loss"}
+    pos = pos.withColumns({price: none_after_loss(F.col(price), F.col(n_loss), F.col("a_loss"))
+                           for price, n_loss in counted_by.items()})
     lo, hi = F.col("a_lo"), F.col("a_hi")
     ma = F.when(F.col("a_has_ma"), F.col("ma_row"))
     h_vol = F.rint(F.try_divide(F.col("vol") * F.lit(vol_h), F.col("a_vmax"))).cast("int")

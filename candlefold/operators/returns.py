@@ -48,32 +48,34 @@ def ewma_variance(df: DataFrame, decay: float = EWMA_DECAY) -> DataFrame:
     """ewma_vol[t] = sum_k decay^k ret[t-1-k]^2 / sum_k decay^k over all earlier rows.
 
     Computed as a running sum of ret^2 * decay^(-j) whose exponent restarts
-    every 1,024 rows (so it never overflows), plus the previous block's
-    end value carried in with weight decay^(offset + 1).  Blocks older than one
-    block weigh below decay^1024 (about 1e-23) and are dropped.  Needs ``rn``.
+    every 1,024 rows (so it never overflows), plus the end values of all earlier
+    blocks, carried in with their decay.  Needs ``rn``.
     """
     j = F.col("rn") - 1
     blk = F.floor(j / _EWMA_BLOCK)
     off = j - blk * _EWMA_BLOCK
     wb = Window.partitionBy("stock_id", "_blk").orderBy("date").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    prev_end = F.last(F.when(F.col("_off") == _EWMA_BLOCK - 1, F.col("_a")), ignorenulls=True).over(
+    # one value per earlier block, oldest first
+    block_ends = F.collect_list(F.when(F.col("_off") == _EWMA_BLOCK - 1, F.coalesce("_a", F.lit(0.0)))).over(
         by_stock().rowsBetween(Window.unboundedPreceding, -1))
     d = F.lit(decay)
+    end_weight, block_weight = decay ** (_EWMA_BLOCK - 1), decay ** _EWMA_BLOCK
     out = (
         df.withColumn("_blk", blk).withColumn("_off", off)
         .withColumn("_a", F.sum(F.col("ret") * F.col("ret") * F.pow(d, -F.col("_off"))).over(wb))
-        .withColumn("_e_prev", F.pow(d, F.lit(_EWMA_BLOCK - 1)) * prev_end)
+        .withColumn("_ends", block_ends)
+        .withColumn("_e_prev", F.aggregate("_ends", F.lit(0.0), lambda e, a: e * block_weight + a * end_weight))
         .withColumn(
             "_v",
             F.pow(d, F.col("_off")) * F.col("_a")
-            + F.coalesce(F.pow(d, F.col("_off") + 1) * F.col("_e_prev"), F.lit(0.0)),
+            + F.pow(d, F.col("_off") + 1) * F.col("_e_prev"),
         )
     )
     weight_sum = (F.lit(1.0) - F.pow(d, F.col("rn") - 1)) / (F.lit(1.0) - d)
     out = out.withColumn(
         "ewma_vol", F.when(F.col("rn") > 1, F.lag("_v", 1).over(by_stock()) / weight_sum))
-    return out.drop("_blk", "_off", "_a", "_e_prev", "_v")
+    return out.drop("_blk", "_off", "_a", "_ends", "_e_prev", "_v")
 
 
 def span_return(cum_from: Column, cum_to: Column, loss_from: Column, loss_to: Column) -> Column:

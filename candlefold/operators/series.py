@@ -13,21 +13,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from candlefold.config import IN_SAMPLE_YEARS, SERIES_CHANNELS
-from candlefold.operators.windows import add_adjusted_prices, add_moving_average
+from candlefold.operators.windows import add_adjusted_prices, add_moving_average, none_after_loss
 
 
 def series_tensor(panel: DataFrame, n: int, anchors: Column) -> DataFrame:
     """(stock_id, date, predictor, window_size) at anchor rows with 2N - 1 loaded rows.
 
     Skips anchors whose first loaded close is NULL or 0, or whose rebuilt close
-    at the first of the last N rows is 0 (a total loss in between).
+    at the first of the last N rows is 0 (a total loss in between).  After a
+    loss within the last N rows, prices are 0.
     """
     w = Window.partitionBy("stock_id").orderBy("date")
     df = add_adjusted_prices(panel)
     df = add_moving_average(df, n, "ma_n")
     fr = w.rowsBetween(-(n - 1), Window.currentRow)
     item = F.struct(F.col("a_open").alias("o"), F.col("a_high").alias("h"), F.col("a_low").alias("l"),
-                    F.col("C").alias("c"), F.col("ma_n").alias("m"), F.col("vol").alias("v"))
+                    F.col("C").alias("c"), F.col("ma_n").alias("m"), F.col("vol").alias("v"),
+                    F.col("n_loss").alias("loss"), F.col("ma_n_loss").alias("m_loss"))
     loaded = 2 * n - 1
     df = df.withColumns({
         "_arr": F.collect_list(item).over(fr),
@@ -37,17 +39,14 @@ def series_tensor(panel: DataFrame, n: int, anchors: Column) -> DataFrame:
         "_c_fc": F.lag("C", n - 1).over(w),
     })
     ok = (anchors & (F.col("rn") >= loaded) & F.col("_first_close").isNotNull() & (F.col("_first_close") != 0)
-          & (F.col("_fc_loss") == F.col("_first_loss")) & (F.col("_c_fc") != 0))
+          & (F.col("_fc_loss") == F.col("_first_loss")))
     s = df.where(ok)
-    base = F.col("_c_fc")
-    chans = [
-        F.transform("_arr", lambda e: e["o"] / base),
-        F.transform("_arr", lambda e: e["h"] / base),
-        F.transform("_arr", lambda e: e["l"] / base),
-        F.transform("_arr", lambda e: e["c"] / base),
-        F.transform("_arr", lambda e: e["m"] / base),
-        F.transform("_arr", lambda e: e["v"]),
-    ]
+
+    def channel(price: str, n_loss: str) -> Column:
+        return F.transform("_arr", lambda e: none_after_loss(e[price], e[n_loss], F.col("_fc_loss")) / F.col("_c_fc"))
+
+    chans = [*[channel(price, "loss") for price in "ohlc"], channel("m", "m_loss"),
+             F.transform("_arr", lambda e: e["v"])]
     return s.select("stock_id", "date", F.array(*chans).alias("predictor"), F.lit(n).alias("window_size"))
 
 

@@ -381,7 +381,8 @@ SELECT * FROM ranked WHERE cap_rank <= 100
 # 20-day windows with a 20-day moving average at the 2024 week ends: the first rule that stops each chart.
 TRAILING_WINDOW_REJECTS_SQL = f"""
 WITH p AS (
-  SELECT stock_id, date, open, high, low, close, vol, cum_log_ret AS cum,
+  SELECT stock_id, date, open, high, low, close, vol,
+         sum(CASE WHEN ret > -1 THEN ln(1 + ret) ELSE 0 END) OVER (w ROWS UNBOUNDED PRECEDING) AS cum,
          row_number() OVER w AS rn,
          sum(CASE WHEN ret <= -1 THEN 1 ELSE 0 END) OVER (w ROWS UNBOUNDED PRECEDING) AS nl
   FROM ({US_PANEL_SQL}) WINDOW w AS (PARTITION BY stock_id ORDER BY date)),

@@ -15,7 +15,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-_STAGE_MEMO: dict[tuple[str, str], str] = {}
+# Raise this when the content of a stored stage changes, so that older ones are no longer read.
+STAGE_VERSION = 2
+_STAGE_MEMO: dict[str, str] = {}
 
 
 def work_root(spark: SparkSession) -> str | None:
@@ -74,24 +76,25 @@ def materialize(
 ) -> DataFrame:
     """Write ``build()`` once under the work folder and read it back.
 
-    Without a work folder the lazy plan is returned unchanged.  The stage is
-    written to a fresh folder and only used once its ``_SUCCESS`` marker
-    exists, so a stopped write is never read.
+    Without a work folder the lazy plan is returned unchanged.  Each attempt writes to a
+    folder of its own and is only used once its ``_SUCCESS`` marker exists, so a stopped
+    write is never read and nothing is overwritten.
     """
     root = work_root(spark)
     if root is None:
         return build()
-    key = (name, fingerprint)
-    final = f"{root.rstrip('/')}/candlefold_stages/{name}-{fingerprint}"
-    if key not in _STAGE_MEMO:
-        if not path_exists(spark, final + "/_SUCCESS"):
-            df = build()
-            writer = df.write.mode("overwrite")
+    stage = f"{root.rstrip('/')}/candlefold_stages/v{STAGE_VERSION}/{name}-{fingerprint}"
+    if stage not in _STAGE_MEMO:
+        attempts = [f"{stage}/{attempt}" for attempt in sorted(list_dirs(spark, stage))]
+        done = [path for path in attempts if path_exists(spark, path + "/_SUCCESS")]
+        if not done:
+            done = [f"{stage}/{uuid.uuid4().hex[:12]}"]
+            writer = build().write
             if partition_by:
                 writer = writer.partitionBy(*partition_by)
-            writer.parquet(final)
-        _STAGE_MEMO[key] = final
-    return spark.read.parquet(_STAGE_MEMO[key])
+            writer.parquet(done[0])
+        _STAGE_MEMO[stage] = done[0]
+    return spark.read.parquet(_STAGE_MEMO[stage])
 
 
 def fresh_dir(spark: SparkSession, label: str) -> str:

@@ -76,3 +76,59 @@ def test_chart_is_scale_invariant(spark):
     b = charts.chart_positions(_panel(spark, scaled), 20, F.col("is_week"), ma_lag=None)
     cols = ["pos", "y_open", "y_high", "y_low", "y_close", "h_vol"]
     assert a.select(*cols).orderBy("pos").collect() == b.select(*cols).orderBy("pos").collect()
+
+
+def _with_losses(spark, losses, n=100):
+    """Quotes of one stock whose return is -1 at the given rows; trading goes on afterwards."""
+    rows = [("S", dt.date(2020, 1, 6) + dt.timedelta(days=i), 9.0 + i % 4, 12.0 + i % 5, 8.0, 10.0 + i % 3, 5.0 + i,
+             -1.0 if i in losses else (i % 7 - 3) / 100) for i in range(n)]
+    base = spark.createDataFrame(rows, "stock_id string, date date, open double, high double, low double, "
+                                       "close double, vol double, ret double")
+    return rows, derive_panel(base, spark.createDataFrame([("week", rows[-1][1])], "freq string, date date"))
+
+
+def _rebuilt(rows):
+    """Closes of the loaded rows, built one by one from a first close of 1."""
+    closes = [1.0]
+    for row in rows[1:]:
+        closes.append(closes[-1] * (1 + row[7]))
+    return closes
+
+
+@pytest.mark.parametrize("losses", [{45}, {45, 50}, {99}, {0}])
+def test_windows_around_a_total_loss(spark, losses):
+    rows, panel = _with_losses(spark, losses)
+    found = {(r["anchor"], r["pos"]): r for r in charts.chart_positions(panel, 20, F.lit(True), ma_lag=20).collect()}
+    expected = 0
+    for end in range(19, len(rows)):
+        loaded = rows[end - 39 : end + 1] if end >= 39 else rows[end - 19 : end + 1]
+        closes, first = _rebuilt(loaded), len(loaded) - 20
+        if closes[first] == 0:
+            assert (rows[end][1], 0) not in found
+            continue
+        for pos in range(20):
+            at, got = first + pos, found[rows[end][1], pos]
+            expected += 1
+            base = closes[first]
+            assert got["r_close"] == pytest.approx(closes[at] / base)
+            assert got["r_high"] == pytest.approx(loaded[at][3] * closes[at] / loaded[at][5] / base)
+            assert got["r_prev_close"] == (pytest.approx(closes[at - 1] / base) if at else None)
+            mean = sum(closes[at - 19 : at + 1]) / 20 / base if at >= 19 and len(loaded) == 40 else None
+            assert got["r_ma"] == (None if mean is None else pytest.approx(mean, abs=1e-12))
+            assert 0 <= got["y_low"] <= got["y_high"] <= 50
+    assert len(found) == expected
+
+
+def test_series_samples_around_a_total_loss(spark):
+    rows, panel = _with_losses(spark, {45})
+    found = {r["date"]: r["predictor"] for r in series.series_tensor(panel, 20, F.lit(True)).collect()}
+    for end in range(38, len(rows)):
+        closes = _rebuilt(rows[end - 38 : end + 1])
+        if closes[19] == 0:
+            assert rows[end][1] not in found
+            continue
+        sample = found.pop(rows[end][1])
+        assert sample[3] == pytest.approx([c / closes[19] for c in closes[19:]])
+        means = [sum(closes[i - 19 : i + 1]) / 20 / closes[19] for i in range(19, 39)]
+        assert sample[4] == pytest.approx(means, abs=1e-12)
+    assert not found

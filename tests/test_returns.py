@@ -36,6 +36,13 @@ def test_ewma_matches_brute_force_across_blocks(spark):
         assert got[t] == pytest.approx(expect, rel=1e-9)
 
 
+def test_ewma_keeps_the_whole_history(spark):
+    rets = [0.5] + [0.0] * 3199
+    got = _collect(returns.ewma_variance(returns.add_log_returns(_panel(spark, rets))), "ewma_vol")
+    for t in (1024, 2049, 3100):
+        assert got[t] == pytest.approx(0.25 * 0.95 ** (t - 1) * 0.05 / (1 - 0.95 ** t), rel=1e-9, abs=0)
+
+
 def test_forward_returns_and_total_loss(spark):
     df = returns.add_forward_returns(returns.add_log_returns(_panel(spark, [0.1, -0.1, 0.05, 0, 0.02])), (2,))
     assert _collect(df, "ret_2d")[:3] == pytest.approx([-0.055, 0.05, 0.02])
