@@ -110,7 +110,9 @@ def remove_repeated_passages(
     )
     place = F.struct("key", text_key, "at")
     repeated = runs.groupBy("span").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
-    later = runs.join(repeated.select("span", "first"), "span").where(~place.eqNullSafe(F.col("first")))
+    # Stored, so that the join deals out both sides anew and can split a span that very many documents share.
+    repeated = stored(repeated.select("span", "first"), "repeated-runs")
+    later = runs.join(repeated, "span").where(~place.eqNullSafe(F.col("first")))
     marks = later.groupBy(text_key).agg(F.collect_set(F.struct("at", "sentences")).alias("marks"))
     marked = whole.join(marks, text_key, "left")
     cut = F.when(F.col("marks").isNull(), F.col(f"row.`{text}`")).otherwise(_without_marked(F.col(f"row.`{text}`"), F.col("marks")))
