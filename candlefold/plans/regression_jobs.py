@@ -31,9 +31,9 @@ def characteristic_frame(spark: SparkSession, data_dir: str, model: str = "cnn20
 
 
 def ranked_frame(spark: SparkSession, data_dir: str, model: str = "cnn20d5p") -> DataFrame:
-    """The characteristic frame with y and all regressors rank-normalised per date."""
-    f = characteristic_frame(spark, data_dir, model).withColumn("y_raw", F.col("period_ret"))
-    return add_rank_normalized(f, ["y_raw", "up_prob", *CHARS], ["date"]).withColumnRenamed("y_raw", "y")
+    """The characteristic frame with y and all regressors rank-normalised per date, stored for repeated passes."""
+    f = characteristic_frame(spark, data_dir, model).withColumn("y", F.col("period_ret"))
+    return add_rank_normalized(f, ["y", "up_prob", *CHARS], ["date"]).checkpoint()
 
 
 def pooled_ols(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +45,7 @@ def pooled_ols(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _logit_frame(spark, data_dir):
     f = characteristic_frame(spark, data_dir).withColumn("y", (F.col("period_ret") > 0).cast("double"))
-    return add_rank_normalized(f, ["up_prob", *CHARS], ["date"])
+    return add_rank_normalized(f, ["up_prob", *CHARS], ["date"]).checkpoint()
 
 
 def pooled_logit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,7 +108,7 @@ def _signal_fits(spark: SparkSession, data_dir: str) -> list[tuple]:
             (F.col("market") == "us") & (F.col("model") == f"cnn{ws}d5p")).select("stock_id", "date", "up_prob")
         f = sig.join(stock_characteristics(spark, data_dir), ["stock_id", "date"]).dropna(subset=["up_prob", *CHARS])
         f = f.withColumn("y_cls", (F.col("up_prob") > 0.5).cast("double")).withColumn("y_rank", F.col("up_prob"))
-        f = add_rank_normalized(f, ["y_rank", *CHARS], ["date"])
+        f = add_rank_normalized(f, ["y_rank", *CHARS], ["date"]).checkpoint()
         for kind, y in (("ols", "y_rank"), ("logit", "y_cls")):
             _, rows = _fit(kind, f, y, CHARS)
             out += [(ws, kind, r[0], r[1], r[3], r[4], r[5], r[6]) for r in rows]
@@ -183,7 +183,7 @@ def return_on_lags(spark: SparkSession, data_dir: str, min_rows: int = 144) -> D
         if kind == "logit":
             f = base.withColumn("y", (F.col("y52") > 0).cast("double"))
         else:
-            f = add_rank_normalized(base.withColumn("y", F.col("y52")), ["y"], ["date"])
+            f = add_rank_normalized(base.withColumn("y", F.col("y52")), ["y"], ["date"]).checkpoint()
         is_rows, oos = _split(f)
         for spec, xs in specs.items():
             _, rows = _fit(kind, oos, "y", xs)
