@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlefold.llm.components import connected_components
-from candlefold.llm.tables import read_documents
+from candlefold.llm.tables import read_documents, unused_name
 
 _LEAF_PAIRS = 16  # node pairs of at most so many fingerprint pairs are compared at once
 _STEP = 1 << 18  # node pairs that are held at a time
@@ -232,12 +232,14 @@ def near_duplicate_classes(
 def keep_one_of_each_class(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The row with the smallest key of each class of near-duplicates, with all its columns.
 
-    Rows that repeat that key stay.  Rows with a null key stay only where their class has no other key.
+    Where different texts share a key, each is a document of its own.  Rows that repeat both key
+    and text are one document and stay together.  A null key stays only where its class has no other key.
     """
-    found = near_duplicate_classes(docs, key, text)
-    keepers = found.groupBy("component_id").agg(F.min(key).alias("keeper")).select("keeper")
-    known = "keeper"
-    return docs.join(keepers, docs[key].eqNullSafe(F.col(known)), "left_semi")
+    identity = unused_name(docs, "identity")
+    keeper = unused_name(docs, "keeper")
+    named = docs.withColumn(identity, F.struct(F.col(key).isNull(), F.col(key), F.xxhash64(text)))
+    keepers = near_duplicate_classes(named, identity, text).select(F.col("component_id").alias(keeper)).distinct()
+    return named.join(keepers, F.col(identity) == F.col(keeper), "left_semi").drop(identity)
 
 
 def document_fingerprint_classes(spark: SparkSession, data_dir: str) -> DataFrame:

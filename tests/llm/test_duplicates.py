@@ -43,6 +43,17 @@ def test_classes_of_equal_null_and_empty_texts(spark):
     assert simhash.near_duplicate_classes(docs.limit(0)).count() == 0
 
 
+def test_one_document_of_each_class_stays(spark):
+    rows = [
+        (3, "one two three four", "a"), (5, "ONE two three four", "b"), (5, "other words stand here", "c"),
+        (None, "one two three four", "d"), (None, "only this row has these words", "e"), (7, None, "f"), (8, "", "g"),
+    ]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, keeper string")  # a name that the operator uses itself
+    kept = simhash.keep_one_of_each_class(docs)
+    assert kept.columns == docs.columns and sorted(r.keeper for r in kept.collect()) == ["a", "c", "e", "f"]
+    assert simhash.keep_one_of_each_class(docs.limit(0)).count() == 0
+
+
 def test_later_copies_of_a_passage_go(spark):
     passage = "Here is a passage of some words. It goes on for two more sentences. They hold enough words to count."
     rows = [
