@@ -4,6 +4,9 @@ Closely related languages share most of their letter sequences, so one classifie
 would spend its weights on telling families apart.  Here a linear support vector machine
 for each pair of families votes on the family, and one for each pair of languages of
 that family votes on the language.
+
+Votes only compare the learned languages, so a text in any other one has a winner as well.
+The score therefore also tells how far the text's letter sequences are those of the winner.
 """
 
 from __future__ import annotations
@@ -14,6 +17,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LinearSVC
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -74,6 +78,7 @@ class Duels(NamedTuple):
 class LanguageModel(NamedTuple):
     families: Duels | None
     languages: dict[str, Duels]
+    usage: dict[str, np.ndarray]
 
     def predict(self, text: str | None) -> tuple[str, float]:
         if not text or self.families is None or not any(map(str.isalpha, text)):
@@ -81,7 +86,21 @@ class LanguageModel(NamedTuple):
         profile = trigram_profile(text)
         family, sure = self.families.winner(profile)
         language, surer = self.languages[family].winner(profile)
-        return language, sure * surer
+        return language, sure * surer * self.likeness(profile, language)
+
+    def likeness(self, profile: np.ndarray, language: str) -> float:
+        """About 1 for texts like those the language was learned from, 0 if its sequences are no more usual there than by chance."""
+        return float(np.clip(profile @ self.usage[language] / profile.sum(), 0, 1))
+
+
+def _fit_usage(sample: DataFrame) -> dict[str, np.ndarray]:
+    """For each language the log odds of all sequences against chance, scaled to a mean of 1 over its own texts."""
+    usage = {}
+    for lang, mean in sample.groupBy("lang").agg(Summarizer.mean(F.col("features"))).collect():
+        shares = mean.toArray() / (mean.toArray().sum() or 1)
+        odds = np.log(0.98 * shares * FEATURES + 0.02)  # a sequence that the sample lacks isn't impossible
+        usage[lang] = odds / (shares @ odds or 1)
+    return usage
 
 
 def _fit_duels(sample: DataFrame, column: str, names: list[str]) -> Duels:
@@ -111,11 +130,12 @@ def fit_language_model(
     members: dict[str, list[str]] = {}
     for name, code in sorted(map(tuple, sample.select("family", "lang").distinct().collect())):
         members.setdefault(name, []).append(code)
-    model = LanguageModel(None, {})
+    model = LanguageModel(None, {}, {})
     if members:
         model = LanguageModel(
             _fit_duels(sample, "family", sorted(members)),
             {name: _fit_duels(sample, "lang", codes) for name, codes in members.items()},
+            _fit_usage(sample),
         )
     sample.unpersist()
     return model
@@ -154,7 +174,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def keep_known_languages(docs: DataFrame, least_score: float = 0.25) -> DataFrame:
     """Rows of ``docs`` whose language can be told, with ``lang`` set to it; other columns stay.
 
-    Texts without letters, and those for which every language has weak support, go.
+    Texts without letters go, and so do those that are unlike the texts of every learned language.
     """
     model = fit_language_model(_training_rows(docs))
     found = unused_name(docs, "found")

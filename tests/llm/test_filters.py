@@ -43,6 +43,24 @@ def test_languages_of_unseen_texts(spark):
     assert none.predict("words") == ("und", 0.0)
 
 
+def test_texts_in_unlearned_languages_go(spark):
+    words = {  # common words, put in random order to make up texts
+        "en": "the and of to in that with for was this which from have not are", "de": "der die und das nicht mit ist ein auch auf für sich dem von",
+        "fr": "le la les des est dans que pour une pas sur avec plus cette", "es": "el los las que por una con para del como más pero sus este",
+    }
+    draw = random.Random(5)
+    rows = [(i * 4 + j, " ".join(draw.choices(words[lang].split(), k=30)), lang) for i in range(40) for j, lang in enumerate(words)]
+    others = [
+        "Kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan ja oikeuksiltaan.",
+        "Wszyscy ludzie rodzą się wolni i równi pod względem swej godności i swych praw.",
+        "Все люди рождаются свободными и равными в своем достоинстве и правах.",
+        "xqzv kjwq pvvx zzkq wxjh qqpk vbxz", "12 + 30!", None,  # made-up text in no language
+    ]
+    docs = spark.createDataFrame(rows + [(1000 + i, text, None) for i, text in enumerate(others)], "doc_id long, text string, lang string")
+    kept = language_id.keep_known_languages(docs)
+    assert kept.columns == docs.columns and sorted(map(tuple, kept.collect())) == rows
+
+
 def test_disguised_words_are_restored():
     counts = np.zeros(toxicity.LetterModel.SIZE**3)
     for word in ["idiot", "clown", "the", "worthless"] * 50:
