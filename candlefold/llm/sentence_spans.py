@@ -18,24 +18,42 @@ from candlefold.llm.tables import read_documents, stored, unused_name
 
 # A sentence ends after closing marks or a line end and the white space behind them.
 _SENTENCE = re.compile(r"[^.!?。！？\n]*[.!?。！？\n]+\s*|[^.!?。！？\n]+")
-_LONG_SENTENCE = re.compile(r"\s*(?:\S+\s*){1,25}")
+_WORD = re.compile(r"\s*\S+\s*")
+_LONG_SENTENCE = 25  # words; longer sentences are cut
+_REACH = 12  # words that decide on a cut together, and the most between two cuts
 _SPANS = "array<struct<span: long, at: int, sentences: int>>"
 
 
 def split_sentences(text: str) -> list[str]:
     """The sentences of a text; put in a row they are the text.
 
-    Lists and other text without closing marks are cut after every 25 words.
+    Lists and other text without closing marks are cut where their words say so, so that a
+    passage gets the same cuts wherever it begins.
     """
     parts = []
     for sentence in _SENTENCE.findall(text):
-        if sentence.count(" ") < 25:
+        if len(sentence.split()) <= _LONG_SENTENCE:
             parts.append(sentence)
         else:
-            parts += _LONG_SENTENCE.findall(sentence)
+            parts += _cut_by_words(_WORD.findall(sentence))
     return parts
 
 
+def _cut_by_words(words: list[str]) -> list[str]:
+    """Join words up to each one that has the lowest hash, and the last of equal ones, among some ``_REACH`` in a row."""
+    hashes = [xxhash.xxh3_64_intdigest(word.strip().lower().encode()) for word in words]
+    parts, start, lowest = [], 0, -1
+    for end in range(_REACH, len(words) + 1):
+        if lowest < end - _REACH:
+            lowest = min(range(end - _REACH, end), key=lambda i: (hashes[i], -i))
+        elif hashes[end - 1] <= hashes[lowest]:
+            lowest = end - 1
+        if lowest >= start:
+            parts.append("".join(words[start : lowest + 1]))
+            start = lowest + 1
+    return parts + ["".join(words[start:])] * (start < len(words))
+
+
 def sentence_runs(text: str, sentences: int = 2, words: int = 12) -> list[tuple[int, int, int]]:
     """Hash, first sentence and number of sentences of the run that starts at each sentence.
 

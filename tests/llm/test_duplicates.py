@@ -68,6 +68,18 @@ def test_later_copies_of_a_passage_go(spark):
     assert "".join(split_sentences(text)) == text
 
 
+def test_passages_of_long_sentences_go_wherever_they_begin(spark):
+    draw = random.Random(4)
+    word = lambda: "".join(draw.choices("abcdefghij", k=6))
+    passage = " ".join(word() for _ in range(76))
+    rows = [(i, " ".join([*(word() for _ in range(before)), passage])) for i, before in enumerate([0, 16, 7, 31])]
+    kept = dict(map(tuple, remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()))
+    assert kept[0] == passage
+    for i, before in enumerate([16, 7, 31], 1):
+        assert kept[i].split()[:before] == rows[i][1].split()[:before]
+        assert len(kept[i].split()) - before < 2 * 12
+
+
 def test_fingerprints_tell_and_locate_edits(spark):
     lines = [f"line {i} " + " ".join(str(i * k) for k in range(12)) for i in range(40)]
     rows = [(1, "\n".join(lines)), (2, "\n".join(lines)), (3, None), (7, ""), (8, "  leading space"), (9, "leading space")]
