@@ -232,14 +232,14 @@ def near_duplicate_classes(
 def keep_one_of_each_class(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The row with the smallest key of each class of near-duplicates, with all its columns.
 
-    Where different texts share a key, each is a document of its own.  Rows that repeat both key
-    and text are one document and stay together.  A null key stays only where its class has no other key.
+    Where different texts share a key, each is a document of its own.  Of rows that repeat both
+    key and text, as in input delivered twice, any one stays.  A null key stays only where its class has no other key.
     """
     identity = unused_name(docs, "identity")
     keeper = unused_name(docs, "keeper")
     named = docs.withColumn(identity, F.struct(F.col(key).isNull(), F.col(key), F.xxhash64(text)))
     keepers = near_duplicate_classes(named, identity, text).select(F.col("component_id").alias(keeper)).distinct()
-    return named.join(keepers, F.col(identity) == F.col(keeper), "left_semi").drop(identity)
+    return named.join(keepers, F.col(identity) == F.col(keeper), "left_semi").dropDuplicates([identity]).drop(identity)
 
 
 def document_fingerprint_classes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,6 +54,13 @@ def test_one_document_of_each_class_stays(spark):
     assert simhash.keep_one_of_each_class(docs.limit(0)).count() == 0
 
 
+def test_one_row_stays_of_a_document_delivered_twice(spark):
+    rows = [(1, "one two three four"), (2, "other words stand here"), (2, None), (None, "these words have no key")]
+    docs = spark.createDataFrame(rows * 3 + [(4, "ONE two three four")], "doc_id long, text string")
+    kept = simhash.keep_one_of_each_class(docs).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted(rows, key=str)
+
+
 def test_later_copies_of_a_passage_go(spark):
     passage = "Here is a passage of some words. It goes on for two more sentences. They hold enough words to count."
     rows = [
