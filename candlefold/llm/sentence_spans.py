@@ -21,6 +21,11 @@ _SENTENCE = re.compile(r"[^.!?。！？\n]*[.!?。！？\n]+\s*|[^.!?。！？\n
 _WORD = re.compile(r"\s*\S+\s*")
 _LONG_SENTENCE = 25  # words; longer sentences are cut
 _REACH = 12  # words that decide on a cut together, and the most between two cuts
+# A character that isn't the first of its word, in Thai to Burmese, Khmer, Japanese and Chinese: scripts without spaces.
+_NEXT_CHARACTER = re.compile(
+    r"(?<=\S)[\u0e00-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u31f0-\u31ff\u3400-\u4dbf\u4e00-\u9fff"
+    r"\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff]"
+)
 _SPANS = "array<struct<span: long, at: int, sentences: int>>"
 
 
@@ -54,15 +59,21 @@ def _cut_by_words(words: list[str]) -> list[str]:
     return parts + ["".join(words[start:])] * (start < len(words))
 
 
+def _size(sentence: str) -> int:
+    """Words of a sentence with single spaces; each character counts as one in scripts that are written without spaces."""
+    return sentence.count(" ") + 1 + (0 if sentence.isascii() else len(_NEXT_CHARACTER.findall(sentence)))
+
+
 def sentence_runs(text: str, sentences: int = 2, words: int = 12) -> list[tuple[int, int, int]]:
     """Hash, first sentence and number of sentences of the run that starts at each sentence.
 
     A run ends as soon as it has ``sentences`` sentences and ``words`` words.  Letter case and the kind
-    of white space don't matter.  Sentences without a word start no run and don't count.
+    of white space don't matter.  Sentences without a word start no run and don't count.  Characters
+    count as words in scripts that are written without spaces.
     """
-    parts = [" ".join(s.lower().split()).encode() for s in split_sentences(text)]
+    parts = [" ".join(s.lower().split()) for s in split_sentences(text)]
     places = [i for i, part in enumerate(parts) if part]
-    sizes = [parts[i].count(b" ") + 1 for i in places]
+    sizes = [_size(parts[i]) for i in places]
     runs, end, held = [], 0, 0
     for start, place in enumerate(places):
         while end < len(places) and (end - start < sentences or held < words):
@@ -70,7 +81,7 @@ def sentence_runs(text: str, sentences: int = 2, words: int = 12) -> list[tuple[
             end += 1
         if end - start < sentences or held < words:
             break
-        digest = xxhash.xxh3_64_intdigest(b"\n".join(parts[i] for i in places[start:end]))
+        digest = xxhash.xxh3_64_intdigest("\n".join([parts[i] for i in places[start:end]]).encode())
         runs.append((digest - (1 << 63), place, places[end - 1] + 1 - place))
         held -= sizes[start]
     return runs

@@ -87,6 +87,13 @@ def test_passages_of_long_sentences_go_wherever_they_begin(spark):
         assert len(kept[i].split()) - before < 2 * 12
 
 
+def test_passages_without_spaces_go(spark):
+    passage = "今天的天气非常好。我们一起去公园散步。"
+    rows = [(1, f"他早上打来电话。{passage}"), (2, f"这是另一篇文章。{passage}大家都很高兴。"), (3, "好的。谢谢。"), (4, "好的。谢谢。")]
+    kept = dict(map(tuple, remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()))
+    assert kept == {**dict(rows), 2: "这是另一篇文章。大家都很高兴。"}
+
+
 def test_fingerprints_tell_and_locate_edits(spark):
     lines = [f"line {i} " + " ".join(str(i * k) for k in range(12)) for i in range(40)]
     rows = [(1, "\n".join(lines)), (2, "\n".join(lines)), (3, None), (7, ""), (8, "  leading space"), (9, "leading space")]
