@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from candlefold.session import fresh_dir, table_path
 
@@ -29,3 +30,15 @@ def unused_name(df: DataFrame, base: str) -> str:
     while base.lower() in taken:
         base += "_"
     return base
+
+
+def join_groups(rows: DataFrame, groups: DataFrame, on: str, size: str, most: int = 10_000) -> DataFrame:
+    """Inner join of ``rows`` with ``groups``, which has one row and the number of rows of each value of ``on``.
+
+    Groups that hold more than one in ``most`` of all rows are broadcast, so that none of them has
+    to fit into one task; there can't be more than ``most`` of these.  The others are shuffled.
+    """
+    total = groups.agg(F.sum(size)).first()[0] or 0
+    crowded = F.broadcast(groups.where(F.col(size) * most > total).drop(size))
+    others = rows.join(crowded.select(on), on, "left_anti").join(groups.where(F.col(size) * most <= total).drop(size), on)
+    return rows.join(crowded, on).unionByName(others)
