@@ -1,6 +1,7 @@
 """Document fingerprints: a Merkle tree over the sections, paragraphs and phrases of a text.
 
-A paragraph is a line, a phrase at most eight words of it.  A section is a run of
+A paragraph is a line, a phrase a few words of it.  Phrases end after words with certain endings, so that
+a word more or less in a line changes only the phrase around it.  A section is a run of
 paragraphs; it ends after any paragraph whose hash says so, which keeps later sections the
 same when an earlier one grows.  A node's hash covers those of its children.  Equal
 roots mean equal texts; where roots differ, the branches that differ locate the edits.
@@ -14,7 +15,8 @@ from pyspark.sql import functions as F
 from candlefold.llm.tables import read_documents
 
 # White space before the first word counts as a phrase, so that the phrases hold the whole line.
-_PHRASE = r"\s++|(?:\S++\s*+){1,8}+"
+# A phrase ends after punctuation, a digit or one of some letters, and after sixteen words at the latest.
+_PHRASE = r"\s++|(?:\S++(?<![dmrvлмр\d\p{Punct}])\s*+){0,15}\S++\s*+"
 _PARAGRAPHS_PER_SECTION = 8
 
 

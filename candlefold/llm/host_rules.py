@@ -1,8 +1,9 @@
-"""Quality rules that weigh a document's failures by the record of its host.
+"""Quality rules that judge hosts by the failures of their documents.
 
 Rules on counts of each text give failures.  A host's share of failing documents is shrunk
 towards the share of all hosts by a beta prior fitted to the hosts, so that a host with
-few documents isn't judged by chance.  A single failure is overlooked on a host with a good record.
+few documents isn't judged by chance.  The verdict on the host then counts for all its documents: on an
+accepted host one failure is overlooked, and from any other even a clean document goes.
 """
 
 from __future__ import annotations
@@ -97,46 +98,49 @@ def host_records(judged: DataFrame) -> DataFrame:
     return hosts.select("host", ((F.col("bad") + mean * strength) / (F.col("n") + strength)).alias("rate"))
 
 
-def keeps(counts: Column, rate: Column, good_record: float) -> Column:
-    """No failure, or a single one on a host of which at most ``good_record`` fails."""
-    allowed = F.when(rate <= good_record, 1).otherwise(0)
-    return ~base_failed(counts) & (rule_failures(counts) <= allowed)
+def with_verdicts(counted: DataFrame, most_failing: float) -> DataFrame:
+    """Add host_rate, host_accepted and kept to rows with host and counts.
 
-
-def _judged(counted: DataFrame) -> DataFrame:
+    A host is accepted if its shrunk share of failing documents is at most ``most_failing``.  Its
+    documents may then fail one rule.  Of other hosts no document is kept, whatever its own counts say.
+    Documents that fail the base rules never are.
+    """
     c = F.col("counts")
-    return counted.select("host", (base_failed(c) | (rule_failures(c) > 0)).alias("failed"))
+    judged = counted.select("host", (base_failed(c) | (rule_failures(c) > 0)).alias("failed"))
+    records = stored(host_records(judged), "host-records").toDF("known", "host_rate")
+    joined = counted.join(records, F.col("host").eqNullSafe(F.col("known"))).drop("known")
+    accepted = F.col("host_rate") <= most_failing
+    kept = ~base_failed(c) & accepted & (rule_failures(c) <= 1)
+    return joined.withColumns({"host_accepted": accepted, "kept": kept})
 
 
 def keep_good_documents(
-    docs: DataFrame, text: str = "text", host: str = "source", good_record: float = 0.1
+    docs: DataFrame, text: str = "text", host: str = "source", most_failing: float = 0.5
 ) -> DataFrame:
-    """The rows of ``docs`` that the rules keep, with all their columns.
+    """The rows of ``docs`` that the rules keep, with all their columns; see ``with_verdicts``.
 
     Documents without a host (null) are judged together as one host.  Repeated rows count each.
     """
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
-    counted = docs.select(row, F.col(f"`{host}`").alias("host"), count_column(F.col(f"`{text}`")).alias("counts"))
-    records = stored(host_records(_judged(counted)), "host-records").withColumnRenamed("host", "known")
-    kept = counted.join(records, F.col("host").eqNullSafe(F.col("known"))).where(
-        keeps(F.col("counts"), F.col("rate"), good_record)
+    counted = stored(
+        docs.select(row, F.col(f"`{host}`").alias("host"), count_column(F.col(f"`{text}`")).alias("counts")), "counted-documents"
     )
+    kept = with_verdicts(counted, most_failing).where("kept")
     return kept.select(*[F.col(f"row.`{c}`").alias(c) for c in docs.columns])
 
 
-def document_quality(spark: SparkSession, data_dir: str, good_record: float = 0.1) -> DataFrame:
+def document_quality(spark: SparkSession, data_dir: str, most_failing: float = 0.5) -> DataFrame:
     """Counts and verdict of every document.
 
     Columns: doc_id, the counts, base_failed, host_rate (shrunk share of failing documents
-    of its source) and kept.
+    of its source), host_accepted and kept.
     """
     docs = read_documents(spark, data_dir)
     counted = stored(
         docs.select("doc_id", F.col("source").alias("host"), count_column(F.col("text")).alias("counts")), "text-counts"
     )
-    records = stored(host_records(_judged(counted)), "host-records").withColumnRenamed("host", "known")
     c = F.col("counts")
-    return counted.join(records, F.col("host").eqNullSafe(F.col("known"))).select(
+    return with_verdicts(counted, most_failing).select(
         "doc_id", *[c[name].alias(name) for name in _COUNTS[:5]], base_failed(c).alias("base_failed"),
-        F.col("rate").alias("host_rate"), keeps(c, F.col("rate"), good_record).alias("kept"),
+        "host_rate", "host_accepted", "kept",
     )

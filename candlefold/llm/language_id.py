@@ -126,7 +126,8 @@ def fit_language_model(
     family = F.col("lang")
     for code, name in family_of.items():
         family = F.when(F.col("lang") == code, name).otherwise(family)
-    sample = sample.withColumn("family", family).persist()
+    # Few rows, which every step of the solver visits: few partitions save it from waiting for tasks.
+    sample = sample.withColumn("family", family).repartition(4).persist()
     members: dict[str, list[str]] = {}
     for name, code in sorted(map(tuple, sample.select("family", "lang").distinct().collect())):
         members.setdefault(name, []).append(code)

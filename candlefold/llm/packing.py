@@ -23,9 +23,12 @@ from candlefold.llm.pieces import BoundedCache, in_slices, split_pieces
 from candlefold.llm.tables import read_documents, stored
 
 
-@lru_cache(maxsize=4)
-def _load(path: str) -> tuple[Tokenizer, BoundedCache]:
-    return Tokenizer.from_file(path), BoundedCache(400_000)
+_KEPT_BYTES = 64  # longer pieces hardly ever come again
+
+
+@lru_cache(maxsize=1)
+def _load(path: str) -> Tokenizer:
+    return Tokenizer.from_file(path)
 
 
 def encode_pieces(tokenizer: Tokenizer, pieces: list[bytes], together: int = 1000) -> list[bytes]:
@@ -52,15 +55,15 @@ def encode_pieces(tokenizer: Tokenizer, pieces: list[bytes], together: int = 100
     return found
 
 
-def tokenize_batch(texts: pa.Array, path: str, end_id: int) -> tuple[np.ndarray, np.ndarray]:
-    """Ids of all texts in a row, each text ended by ``end_id``, and the number of ids of each text."""
-    tokenizer, known = _load(path)
-    pieces = split_pieces(texts)
-    known.make_room(len(pieces.distinct))
-    new = [p for p in pieces.distinct if p not in known]
-    known.update(zip(new, encode_pieces(tokenizer, new)))
+def tokenize_batch(texts: pa.Array, tokenizer: Tokenizer, known: BoundedCache, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of all texts in a row, each text ended by ``end_id``, and the number of ids of each text.
 
-    ids_of = [known[p] for p in pieces.distinct] + [np.array([end_id], dtype="<u4").tobytes()]
+    ``known`` keeps the ids of short pieces for later batches.
+    """
+    pieces = split_pieces(texts)
+    missing = [p for p in pieces.distinct if p not in known]
+    new = dict(zip(missing, encode_pieces(tokenizer, missing)))
+    ids_of = [new[p] if p in new else known[p] for p in pieces.distinct] + [np.array([end_id], dtype="<u4").tobytes()]
     flat = np.frombuffer(b"".join(ids_of), dtype="<u4")
     size = np.fromiter(map(len, ids_of), dtype=np.int64, count=len(ids_of)) // 4
     start = np.cumsum(size) - size
@@ -71,6 +74,9 @@ def tokenize_batch(texts: pa.Array, path: str, end_id: int) -> tuple[np.ndarray,
     places += np.arange(len(places))
     ids = flat[places]
     last_piece = pieces.first[1:] + np.arange(len(texts))
+    short = {p: i for p, i in new.items() if len(p) <= _KEPT_BYTES}
+    known.make_room(len(short))
+    known.update(short)
     return ids, np.diff(np.append(0, ends[last_piece]))
 
 
@@ -84,10 +90,11 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int, key: str = "doc_
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, before = TaskContext.get().partitionId(), 0
+        tokenizer, known = _load(tokenizer_file), BoundedCache(200_000)  # ends with the task, as its process lives on
         for batch in batches:
             done = 0
             for texts in in_slices(batch.column(1), 4 << 20):
-                ids, counts = tokenize_batch(texts, tokenizer_file, end_id)
+                ids, counts = tokenize_batch(texts, tokenizer, known, end_id)
                 ends = np.cumsum(counts)
                 bounds = pa.py_buffer(np.append(0, ends * 4).astype(np.int32))
                 yield pa.RecordBatch.from_arrays([

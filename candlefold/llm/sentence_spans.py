@@ -64,7 +64,7 @@ def _size(sentence: str) -> int:
     return sentence.count(" ") + 1 + (0 if sentence.isascii() else len(_NEXT_CHARACTER.findall(sentence)))
 
 
-def sentence_runs(text: str, sentences: int = 2, words: int = 12) -> list[tuple[int, int, int]]:
+def sentence_runs(text: str, sentences: int = 2, words: int = 30) -> list[tuple[int, int, int]]:
     """Hash, first sentence and number of sentences of the run that starts at each sentence.
 
     A run ends as soon as it has ``sentences`` sentences and ``words`` words.  Letter case and the kind
@@ -122,13 +122,14 @@ def _without_marked(text: Column, marks: Column) -> Column:
 
 
 def remove_repeated_passages(
-    docs: DataFrame, key: str = "doc_id", text: str = "text", sentences: int = 2, words: int = 12
+    docs: DataFrame, key: str = "doc_id", text: str = "text", sentences: int = 2, words: int = 30
 ) -> DataFrame:
     """``docs`` with the same columns and rows, less the sentences of repeated passages.
 
     The first occurrence, by key and then by place, stays.  Repeats within a document count.
     Texts without repeats, null and empty ones stay as they are; a text that only repeats
-    others becomes empty.  Rows with equal key and text count as one document.  Null keys come first.
+    others becomes empty.  Repeats of fewer than ``words`` words stay, as short phrases recur by chance.
+    Rows with equal key and text count as one document.  Null keys come first.
     """
     row, text_key = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), "text_key"
     whole = docs.select(row).withColumn(text_key, F.xxhash64(f"row.`{key}`", f"row.`{text}`"))

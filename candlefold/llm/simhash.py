@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlefold.llm.components import connected_components
-from candlefold.llm.tables import read_documents, unused_name
+from candlefold.llm.tables import join_groups, read_documents, unused_name
 
 _LEAF_PAIRS = 16  # node pairs of at most so many fingerprint pairs are compared at once
 _STEP = 1 << 18  # node pairs that are held at a time
@@ -215,7 +215,7 @@ def near_duplicate_classes(
     component has no other.
     """
     marked = docs.select(F.col(key).alias("key"), simhash_column(F.col(text), words).alias("fingerprint")).checkpoint()
-    distinct = marked.groupBy("fingerprint").agg(F.min("key").alias("smallest")).checkpoint()
+    distinct = marked.groupBy("fingerprint").agg(F.min("key").alias("smallest"), F.count("*").alias("copies")).checkpoint()
     links = link_fingerprints(distinct.select("fingerprint"), distance)
     roots = connected_components(links)
     member = distinct.join(roots, distinct.fingerprint == roots.node).select("fingerprint", "root", "smallest")
@@ -225,8 +225,8 @@ def near_duplicate_classes(
     lowest = member.groupBy("root").agg(F.min("smallest").alias("lowest"))
     linked = member.join(lowest, "root").select("fingerprint", "lowest")
     classes = distinct.join(linked, "fingerprint", "left")
-    classes = classes.select("fingerprint", F.coalesce("lowest", "smallest").alias("component_id"))
-    return marked.join(classes, "fingerprint").select(F.col("key").alias(key), "fingerprint", "component_id")
+    classes = classes.select("fingerprint", "copies", F.coalesce("lowest", "smallest").alias("component_id")).checkpoint()
+    return join_groups(marked, classes, "fingerprint", "copies").select(F.col("key").alias(key), "fingerprint", "component_id")
 
 
 def keep_one_of_each_class(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

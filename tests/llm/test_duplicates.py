@@ -68,7 +68,7 @@ def test_later_copies_of_a_passage_go(spark):
         (3, "Short. Text.", None), (4, None, None), (5, "", None), (3, "Short. Text.", None),
     ]
     docs = spark.createDataFrame(rows, "doc_id long, text string, marks string")  # a name that the operator uses itself
-    kept = sorted(map(tuple, remove_repeated_passages(docs).collect()), key=lambda r: (r[0], r[1] or ""))
+    kept = sorted(map(tuple, remove_repeated_passages(docs, words=12).collect()), key=lambda r: (r[0], r[1] or ""))
     assert [r[1] for r in kept] == [rows[0][1], "Another one starts here. ", "Short. Text.", "Short. Text.", None, ""]
     assert [r[2] for r in kept][:2] == ["x", "y"]
     text = "word " * 90 + "end. And more!\n\n  tail"
@@ -80,17 +80,32 @@ def test_passages_of_long_sentences_go_wherever_they_begin(spark):
     word = lambda: "".join(draw.choices("abcdefghij", k=6))
     passage = " ".join(word() for _ in range(76))
     rows = [(i, " ".join([*(word() for _ in range(before)), passage])) for i, before in enumerate([0, 16, 7, 31])]
-    kept = dict(map(tuple, remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()))
+    kept = dict(map(tuple, remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"), words=12).collect()))
     assert kept[0] == passage
     for i, before in enumerate([16, 7, 31], 1):
         assert kept[i].split()[:before] == rows[i][1].split()[:before]
         assert len(kept[i].split()) - before < 2 * 12
 
 
+def test_short_chance_repeats_stay(spark):
+    short = "Thank you for reading this page to its end. Please come back soon. "  # 13 words
+    long = short + "We wrote it for people who like long walks in the hills. They need good shoes and a map of the paths. "
+    rows = [(1, short + "One text."), (2, short + "Another text."), (3, f"Third. {long}"), (4, f"Fourth text begins. {long}")]
+    kept = dict(map(tuple, remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()))
+    assert kept == {**dict(rows), 4: "Fourth text begins. "}
+
+
+def test_one_more_word_changes_one_phrase(spark):
+    draw = random.Random(6)
+    line = " ".join("".join(draw.choices("abdegimnorst", k=6)) for _ in range(800))
+    docs = spark.createDataFrame([(1, line), (2, "word " + line)], "doc_id long, text string")
+    assert {r.doc_id: r.near_next for r in compare_with_edits(docs).collect()}[1] > 0.98
+
+
 def test_passages_without_spaces_go(spark):
     passage = "今天的天气非常好。我们一起去公园散步。"
     rows = [(1, f"他早上打来电话。{passage}"), (2, f"这是另一篇文章。{passage}大家都很高兴。"), (3, "好的。谢谢。"), (4, "好的。谢谢。")]
-    kept = dict(map(tuple, remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()))
+    kept = dict(map(tuple, remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"), words=12).collect()))
     assert kept == {**dict(rows), 2: "这是另一篇文章。大家都很高兴。"}
 
 

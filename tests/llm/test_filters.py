@@ -16,14 +16,15 @@ def test_text_counts_by_hand():
     assert set(host_rules.text_counts(b"")) == {0}
 
 
-def test_hosts_with_a_good_record_may_fail_once(spark):
+def test_verdicts_of_hosts_count_for_their_documents(spark):
     clean = " ".join(f"word{i}" for i in range(60))
     junk = " ".join(f"w{i}%%" for i in range(60))
-    rows = [(i, clean, "good") for i in range(60)] + [(100, junk, "good")]
-    rows += [(200 + i, junk, "bad") for i in range(30)] + [(300, clean, "bad"), (301, clean, None), (302, None, "good")]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
-    kept = {r.doc_id for r in host_rules.keep_good_documents(docs).collect()}
-    assert kept == {*range(60), 100, 300, 301}
+    rows = [(i, clean, "good") for i in range(60)] + [(100, junk, "good"), (101, junk.upper(), "good")]
+    rows += [(200 + i, junk, "bad") for i in range(30)] + [(300, clean, "bad"), (301, clean, None), (302, None, "good"), (5, clean, "good")]
+    docs = spark.createDataFrame([(*r, 1) for r in rows], "doc_id long, text string, source string, host int")  # a name used inside
+    kept = host_rules.keep_good_documents(docs)
+    assert kept.columns == docs.columns
+    assert sorted(r.doc_id for r in kept.collect()) == sorted([*range(60), 5, 100, 301])
     assert host_rules.keep_good_documents(docs.limit(0)).count() == 0
 
 
