@@ -1,10 +1,10 @@
 """Near-duplicates by shared shingles: SuperMinHash signatures, bands, exact check, connected groups.
 
 Documents with equal shingle sets form one class, and only classes are compared.  Classes that
-agree in a band of their signatures share a bucket.  In each bucket all of them are compared with
-one leader first, which joins large groups of near copies without looking at their pairs.  What then
-is still apart within a bucket is compared by signature, and pairs that look close enough by their
-full sets.
+agree in a band of their signatures share a bucket.  A class with many shingles that no other has can't
+be close to any, and drops out.  In each bucket all others are compared with one leader first, which joins
+large groups of near copies without looking at their pairs.  What then
+is still apart is compared by signature, and pairs that look close enough by their full sets.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from candlefold.llm.tables import join_groups, read_documents, stored
 
 _SLOTS, _BAND = 80, 4  # 20 bands; a pair at 85 % misses all of them once in 2.5 million times
 _STEP = 1 << 18  # shingles whose signatures are worked out together
-_BUCKET_ROWS = 1 << 12  # classes of one bucket that a task compares at once
+_TASK_SHINGLES = 1 << 22  # shingles of the classes in one share of a task
 _LEADER_ROUNDS = 2
 
 
@@ -73,70 +73,104 @@ def _sketches(text: Column, words: int) -> Column:
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) of set ids whose full sets share at least ``percent`` per cent of their union."""
+    """The pairs (a, b) of classes whose full sets share at least ``percent`` per cent of their union."""
 
     def close(left: pa.Array, right: pa.Array) -> pa.Array:
         found = []
         for a, b in zip(left, right):
-            a, b = np.frombuffer(a.as_py(), dtype="<u8"), np.frombuffer(b.as_py(), dtype="<u8")
+            a, b = a.values.to_numpy(), b.values.to_numpy()
             both = len(np.intersect1d(a, b, assume_unique=True))
             found.append(100 * both >= percent * (len(a) + len(b) - both))
         return pa.array(found, pa.bool_())
 
-    sides = [sets.select(F.col("set_id").alias(side), F.col("hashes").alias(f"{side}_hashes"), F.col("n_shingles").alias(f"{side}_n")) for side in "ab"]
-    least, most = F.least("a_n", "b_n"), F.greatest("a_n", "b_n")
-    both = pairs.join(sides[0], "a").join(sides[1], "b").where(least * 100 >= most * percent)
+    both = pairs
+    for side in "ab":
+        both = both.join(sets.select(F.col("class").alias(side), F.col("hashes").alias(f"{side}_hashes")), side)
+    sizes = F.size("a_hashes"), F.size("b_hashes")
+    both = both.where(F.least(*sizes) * 100 >= F.greatest(*sizes) * percent)
     return both.where(F.arrow_udf(close, "boolean")("a_hashes", "b_hashes")).select("a", "b")
 
 
 def _still_apart(members: DataFrame, links: DataFrame) -> DataFrame:
     """Rows of the buckets whose classes aren't all connected yet, with root, the group that each class belongs to."""
     roots = connected_components(links)
-    placed = members.join(roots, members.set_id == roots.node, "left").drop("node")
-    placed = placed.withColumn("root", F.coalesce("root", "set_id"))
+    placed = members.join(roots, members["class"] == roots.node, "left").drop("node")
+    placed = placed.withColumn("root", F.coalesce("root", "class"))
     apart = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
-    return placed.join(apart.select("bucket"), "bucket").checkpoint()
+    return placed.join(apart.select("bucket"), "bucket")
 
 
-def _with_leaders(members: DataFrame, turn: int) -> DataFrame:
-    """Pairs of each bucket's leader of this turn with the classes of other groups there."""
-    leader = F.min(F.struct(F.xxhash64("set_id", F.lit(turn)).alias("draw"), "set_id", "root")).alias("leader")
-    led = members.join(members.groupBy("bucket").agg(leader), "bucket").where("root != leader.root")
-    return led.select(F.least("set_id", "leader.set_id").alias("a"), F.greatest("set_id", "leader.set_id").alias("b")).distinct()
+def _that_can_link(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``members`` with own, the shingles that no other of their classes has, less those with too many to be close to any."""
+    open_sets = sets.join(members.select("class").distinct(), "class", "left_semi")
+    shingles = open_sets.select("class", F.explode("hashes").alias("shingle"))
+    single = shingles.groupBy("shingle").agg(F.count("*").alias("n"), F.min("class").alias("class")).where("n = 1")
+    own = single.groupBy("class").agg(F.count("*").alias("own"))
+    able = open_sets.select("class", F.size("hashes").alias("size")).join(own, "class", "left").fillna(0, ["own"])
+    return members.join(able.where((F.col("size") - F.col("own")) * 100 >= F.col("size") * percent), "class")
 
 
-def _looking_close(members: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
-    """Pairs of different groups in one bucket whose signatures and sizes allow for ``percent`` per cent.
+def _with_leaders(members: DataFrame, percent: int) -> DataFrame:
+    """Pairs of each bucket's leader with the classes of other groups there.
 
-    A bucket with very many classes is dealt out to several tasks, each for two shares of them.
+    The leader has the fewest shingles of its own, like the text that others are edited copies of.
     """
-    crowd = members.groupBy("bucket").agg(F.ceil(F.count("*") / _BUCKET_ROWS).cast("int").alias("shares"))
-    share = F.pmod(F.xxhash64("set_id"), F.col("shares")).cast("int")
+    leaders = members.groupBy("bucket").agg(F.min(F.struct("own", F.xxhash64("class", "bucket"), "class", "root", "size")).alias("leader"))
+    led = members.join(leaders, "bucket").where("root != leader.root")
+    both = F.least(F.col("size") - F.col("own"), F.col("leader.size") - F.col("leader.own"))  # no more can lie in both
+    led = led.where(both * 100 >= (F.col("size") + F.col("leader.size") - both) * percent)
+    return led.select(F.least("class", "leader.class").alias("a"), F.greatest("class", "leader.class").alias("b")).distinct()
+
+
+def _links_between_groups(members: DataFrame, classes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that connect all close classes of different groups whose buckets hang together.
+
+    Each task compares the classes of such buckets by signature and size, and those that look close by their full
+    sets.  It passes over pairs that it has connected already, so that it returns fewer links than it has classes.
+    Very many classes are dealt out to several tasks, each for two shares of them.
+    """
+    firsts = members.groupBy("bucket").agg(F.min("class").alias("first"))
+    around = connected_components(members.join(firsts, "bucket").select("first", "class"))
+    placed = members.select("class", "root", "size", "own").distinct().withColumnRenamed("root", "group")
+    placed = placed.join(around, F.col("class") == F.col("node"), "left").withColumn("around", F.coalesce("root", "class"))
+    crowd = placed.groupBy("around").agg(F.ceil(F.sum("size") / _TASK_SHINGLES).cast("int").alias("shares"))
+    share = F.pmod(F.xxhash64("class"), F.col("shares")).cast("int")
     tasks = F.transform(F.sequence(F.lit(0), F.col("shares") - 1), lambda j: F.struct(F.least(share, j).alias("low"), F.greatest(share, j).alias("high")))
-    dealt = members.join(crowd, "bucket").select("bucket", "set_id", "root", F.explode(tasks).alias("task"))
-    rows = dealt.join(classes.select("set_id", "n_shingles", "tags"), "set_id").select(
-        F.xxhash64("bucket", "task").alias("task"), "set_id", "root", "n_shingles", "tags"
+    rows = placed.join(crowd, "around").join(classes.select("class", "tags"), "class").join(sets, "class").select(
+        F.explode(tasks).alias("t"), "around", "class", "group", F.col("size").cast("long").alias("size"),
+        (F.col("size") - F.col("own")).alias("shared"), "tags", "hashes",
     )
+    rows = rows.select(F.xxhash64("around", "t").alias("task"), "class", "group", "size", "shared", "tags", "hashes")
     # Equal slots follow a binomial distribution at most as wide as with independent hashes: six deviations below the mean.
-    share_equal = percent / 100
-    least = int(_SLOTS * share_equal - 6 * (_SLOTS * share_equal * (1 - share_equal)) ** 0.5)
+    equal = percent / 100
+    least = int(_SLOTS * equal - 6 * (_SLOTS * equal * (1 - equal)) ** 0.5)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in _groups(batches):
-            names, root = group.column("set_id"), group.column("root").combine_chunks().dictionary_encode().indices.to_numpy()
-            size = group.column("n_shingles").to_numpy()
-            tags = np.frombuffer(b"".join(group.column("tags").to_pylist()), dtype=np.uint8).reshape(-1, _SLOTS)
-            for i in range(len(root) - 1):
-                rest = slice(i + 1, None)
-                fits = (root[rest] != root[i]) & (np.minimum(size[rest], size[i]) * 100 >= np.maximum(size[rest], size[i]) * percent)
-                others = i + 1 + np.flatnonzero(fits)
+        for table in _groups(batches):
+            names, group, size, shared = (table.column(c).to_numpy().copy() for c in ("class", "group", "size", "shared"))
+            tags = np.frombuffer(b"".join(table.column("tags").to_pylist()), dtype=np.uint8).reshape(-1, _SLOTS)
+            hashes = np.concatenate([chunk.flatten().to_numpy() for chunk in table.column("hashes").chunks])
+            ends = np.cumsum(size)
+            links = []
+            for i in range(len(names) - 1):
+                both = np.minimum(shared[i + 1 :], shared[i])  # no more can lie in both
+                fits = both * 100 >= (size[i + 1 :] + size[i] - both) * percent
+                others = i + 1 + np.flatnonzero(fits & (group[i + 1 :] != group[i]))
                 others = others[(tags[others] == tags[i]).sum(axis=1) >= least]
-                if len(others):
-                    ends = [pa.array([names[i].as_py()] * len(others), pa.binary()), names.take(pa.array(others)).combine_chunks()]
-                    yield pa.RecordBatch.from_arrays(ends, names=["a", "b"])
-
-    found = rows.repartition("task").sortWithinPartitions("task").mapInArrow(compare, "a binary, b binary")
-    return found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+                mine = hashes[ends[i] - size[i] : ends[i]]
+                for start in range(0, len(others), 256):
+                    some = others[start : start + 256]
+                    theirs = np.concatenate([hashes[ends[j] - size[j] : ends[j]] for j in some])
+                    found = mine[np.minimum(np.searchsorted(mine, theirs), len(mine) - 1)] == theirs
+                    both = np.add.reduceat(found, np.cumsum(size[some]) - size[some], dtype=np.int64)
+                    for j in some[both * 100 >= (size[some] + size[i] - both) * percent]:
+                        if group[j] != group[i]:
+                            links.append((names[i], names[j]))
+                            group[group == group[j]] = group[i]
+            if links:
+                yield pa.RecordBatch.from_arrays([pa.array(side) for side in zip(*links)], names=["a", "b"])
+
+    return rows.repartition("task").sortWithinPartitions("task").mapInArrow(compare, "a long, b long")
 
 
 def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -154,6 +188,20 @@ def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
+def _full_sets(texts: DataFrame, classes: DataFrame, members: DataFrame, words: int) -> DataFrame:
+    """class and hashes of the classes in ``members``, worked out anew from one text (key, text) of each."""
+    compared = classes.join(members.select("class").distinct(), "class", "left_semi")
+    compared = compared.select("class", F.col("shown.key").alias("of"), F.col("shown.text_hash").alias("text_hash"))
+
+    def hashes(texts: pa.Array) -> pa.Array:
+        found = [np.sort(shingle_hashes(t.as_py() or b"", words).view(np.int64)) for t in texts.cast(pa.binary())]
+        offsets = pa.array(np.append(0, np.cumsum([len(f) for f in found])).astype(np.int32))
+        return pa.ListArray.from_arrays(offsets, pa.array(np.concatenate([*found, np.zeros(0, dtype=np.int64)])))
+
+    shown = texts.join(compared, F.col("key").eqNullSafe(F.col("of")) & (F.xxhash64("text") == F.col("text_hash")))
+    return shown.dropDuplicates(["class"]).select("class", F.arrow_udf(hashes, "array<long>")("text").alias("hashes"))
+
+
 def shingle_duplicate_groups(
     docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 3, percent: int = 85
 ) -> DataFrame:
@@ -172,36 +220,25 @@ def shingle_duplicate_groups(
     classes = stored(
         worded.groupBy("set_id").agg(
             F.min("key").alias("smallest"), F.count("*").alias("copies"), F.min(F.struct("key", "text_hash")).alias("shown"),
-            *[F.first(c).alias(c) for c in ("n_shingles", "bands", "tags")],
-        ), "shingle-classes",
+            F.first("bands").alias("bands"), F.first("tags").alias("tags"),
+        ).withColumn("class", F.monotonically_increasing_id()), "shingle-classes",  # fixed from here on, as it is stored
     )
-    bucketed = classes.select("set_id", F.explode("bands").alias("bucket")).distinct()
+    bucketed = classes.select("class", F.explode(F.array_distinct("bands")).alias("bucket"))
     shared = bucketed.groupBy("bucket").count().where("count > 1").select("bucket")
     members = stored(bucketed.join(shared, "bucket"), "shared-buckets")
-
-    # The full sets of these classes only, each worked out anew from one of its texts.
-    compared = classes.join(members.select("set_id").distinct(), "set_id", "left_semi").select("shown.*").toDF("shown_key", "shown_hash")
-    text_of = docs.select(F.col(f"`{key}`").alias("key"), F.col(f"`{text}`").alias("text"))
-    text_of = text_of.join(compared, F.col("key").eqNullSafe(F.col("shown_key")) & (F.xxhash64("text") == F.col("shown_hash")), "left_semi")
-
-    def full_sets(texts: pa.Array) -> pa.Array:
-        found = [shingle_hashes(t.as_py() or b"", words).tobytes() for t in texts.cast(pa.binary())]
-        ids = [xxhash.xxh3_128_digest(hashes) for hashes in found]
-        return pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(found, pa.binary())], ["set_id", "hashes"])
-
-    sets = text_of.select(F.arrow_udf(full_sets, "set_id binary, hashes binary")("text").alias("s")).select("s.*")
-    sets = stored(sets.withColumn("n_shingles", F.length("hashes") / 8).dropDuplicates(["set_id"]), "shingle-sets")
-
-    links = sets.select(F.col("set_id").alias("a"), F.col("set_id").alias("b")).limit(0)
-    apart = members.withColumn("root", F.col("set_id"))
-    for turn in range(_LEADER_ROUNDS):
-        links = links.union(_confirmed(_with_leaders(apart, turn), sets, percent)).checkpoint()
-        apart = _still_apart(members, links)
-    links = links.union(_confirmed(_looking_close(apart, classes, percent), sets, percent))
-    roots = connected_components(links)
-
-    placed = classes.join(roots, classes.set_id == roots.node, "left").select(
-        "set_id", "smallest", "copies", F.coalesce("root", "set_id").alias("root")
+    sets = stored(_full_sets(docs.select(F.col(f"`{key}`").alias("key"), F.col(f"`{text}`").alias("text")), classes, members, words), "shingle-sets")
+
+    able = _that_can_link(members.withColumn("root", F.col("class")), sets, percent).drop("root").checkpoint()
+    apart, links = able.withColumn("root", F.col("class")), sets.selectExpr("class AS a", "class AS b").limit(0)
+    for _ in range(_LEADER_ROUNDS):
+        found = _confirmed(_with_leaders(apart, percent), sets, percent)
+        links = links.union(found).checkpoint()
+        apart = _still_apart(able, links).checkpoint()
+    found = _links_between_groups(apart, classes, sets, percent)
+    roots = connected_components(links.union(found))
+
+    placed = classes.join(roots, classes["class"] == roots.node, "left").select(
+        "set_id", "smallest", "copies", F.coalesce("root", "class").alias("root")
     )
     lowest = placed.groupBy("root").agg(F.min("smallest").alias("component_id"))
     groups = stored(placed.join(lowest, "root").select("set_id", "copies", "component_id"), "shingle-groups")

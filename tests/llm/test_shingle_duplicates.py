@@ -52,9 +52,9 @@ def test_equal_slots_estimate_similarity():
     assert np.std(errors) < (40 / 60 * 20 / 60 / 80) ** 0.5  # less than with independent hashes
 
 
-@pytest.mark.parametrize("bucket_rows, leader_rounds", [(1 << 12, 2), (3, 0)])
-def test_groups_against_brute_force(spark, monkeypatch, bucket_rows, leader_rounds):
-    monkeypatch.setattr(shingle_duplicates, "_BUCKET_ROWS", bucket_rows)
+@pytest.mark.parametrize("task_shingles, leader_rounds", [(1 << 22, 2), (300, 1)])
+def test_groups_against_brute_force(spark, monkeypatch, task_shingles, leader_rounds):
+    monkeypatch.setattr(shingle_duplicates, "_TASK_SHINGLES", task_shingles)
     monkeypatch.setattr(shingle_duplicates, "_LEADER_ROUNDS", leader_rounds)
     draw = random.Random(5)
     word = lambda: "".join(draw.choices("abcdefghij", k=5))
