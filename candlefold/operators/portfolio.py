@@ -78,16 +78,14 @@ def bucket_returns(bucketed: DataFrame, group_cols=(), ret: str = "period_ret",
     return per_bucket.unionByName(hl)
 
 
-def turnover(bucketed: DataFrame, group_cols=(), ret: str = "period_ret", cut: int = 10,
-             cap: str = "cap", freq: str = "week") -> DataFrame:
-    """Monthly turnover of the long-top / short-bottom portfolio per (group..., weighting).
-
-    For each unskipped date with an earlier unskipped date p:
-        T = 0.5 * sum_stocks |w - w_p * (1 + r_p) / (1 + sum_p w_p * r_p)|
-    over stocks held on either date (missing weights 0).  Holdings drift from
-    p with their returns.  Every date pair is handled in parallel: the previous
-    holdings are re-keyed to the next unskipped date and full-outer-joined on
-    (group, weighting, date, stock).  turnover = k * sum(T) / (dates - 1).
+def trades(bucketed: DataFrame, group_cols=(), ret: str = "period_ret", cut: int = 10, cap: str = "cap") -> DataFrame:
+    """Trades of the long-top / short-bottom portfolio on every unskipped date.
+
+    One row per (group..., weighting, date) and stock held on that date or on the unskipped one before it:
+    prev_weight, the old weight after both the stock and the portfolio moved with their returns,
+        w_p * (1 + r_p) / (1 + sum_p w_p * r_p),
+    weight, and trade, their difference.  Missing weights count as 0.  ``opening`` marks the first date.
+    Every pair of dates is handled in parallel: holdings are re-keyed to the next unskipped date.
     """
     g = list(group_cols)
     live = bucketed.where(~F.col("skipped") & F.col("bucket").isin(0, cut - 1))
@@ -96,22 +94,34 @@ def turnover(bucketed: DataFrame, group_cols=(), ret: str = "period_ret", cut: i
     held = held.select(*g, "date", "stock_id", F.col(ret).alias("r"),
                        (sign * F.col("w_ew")).alias("ew"), (sign * F.col("w_vw")).alias("vw"))
     h = held.unpivot([*g, "date", "stock_id", "r"], ["ew", "vw"], "weighting", "w")
-    # next unskipped date of each unskipped date (small: one row per date)
-    d = bucketed.where(~F.col("skipped")).select(*g, "date").distinct()
-    nxt = d.withColumn("next_date", F.lead("date").over(Window.partitionBy(*g).orderBy("date")))
-    # drift of the previous holdings
+    # unskipped dates and their neighbours (small: one row per date)
+    w_date = Window.partitionBy(*g).orderBy("date")
+    d = bucketed.where(~F.col("skipped")).select(*g, "date").distinct().withColumns({
+        "next_date": F.lead("date").over(w_date), "opening": F.lag("date").over(w_date).isNull()})
     sums = h.groupBy(*g, "weighting", "date").agg(F.sum(F.col("w") * F.col("r")).alias("wr"))
-    prev = (h.join(sums, [*g, "weighting", "date"]).join(nxt, [*g, "date"])
+    zero = F.lit(0.0)
+    prev = (h.join(sums, [*g, "weighting", "date"]).join(d, [*g, "date"])
             .where(F.col("next_date").isNotNull())
-            .select(*g, "weighting", F.col("next_date").alias("date"), "stock_id",
-                    (F.col("w") * (1 + F.col("r")) / (1 + F.col("wr"))).alias("w_prev")))
-    has_prev = nxt.where(F.col("next_date").isNotNull()).select(*g, F.col("next_date").alias("date"))
-    cur = h.join(has_prev, [*g, "date"], "left_semi").select(*g, "weighting", "date", "stock_id", "w")
-    pair = cur.join(prev, [*g, "weighting", "date", "stock_id"], "full_outer")
-    t = pair.groupBy(*g, "weighting", "date").agg(
-        (0.5 * F.sum(F.abs(F.coalesce("w", F.lit(0.0)) - F.coalesce("w_prev", F.lit(0.0))))).alias("t"))
+            .select(*g, "weighting", F.col("next_date").alias("date"), "stock_id", zero.alias("weight"),
+                    (F.col("w") * (1 + F.col("r")) / (1 + F.col("wr"))).alias("prev_weight")))
+    now = h.select(*g, "weighting", "date", "stock_id", F.coalesce("w", zero).alias("weight"), zero.alias("prev_weight"))
+    both = now.unionByName(prev).groupBy(*g, "weighting", "date", "stock_id").agg(
+        F.sum(F.coalesce("prev_weight", zero)).alias("prev_weight"), F.sum("weight").alias("weight"))
+    return (both.withColumn("trade", F.col("weight") - F.col("prev_weight"))
+            .join(d.select(*g, "date", "opening"), [*g, "date"]))
+
+
+def turnover(bucketed: DataFrame, group_cols=(), ret: str = "period_ret", cut: int = 10,
+             cap: str = "cap", freq: str = "week") -> DataFrame:
+    """Monthly turnover of the long-top / short-bottom portfolio per (group..., weighting).
+
+    T is half the sum of absolute ``trades`` of a date; the opening date has none.
+    turnover = k * sum(T) / (dates - 1), with skipped dates counted.
+    """
+    g = list(group_cols)
+    tot = (trades(bucketed, g, ret, cut, cap).where(~F.col("opening"))
+           .groupBy(*g, "weighting").agg((0.5 * F.sum(F.abs("trade"))).alias("t_sum")))
     n_dates = bucketed.select(*g, "date").distinct().groupBy(*g).agg(F.count(F.lit(1)).alias("n_dates"))
-    tot = t.groupBy(*g, "weighting").agg(F.sum("t").alias("t_sum"))
     weightings = n_dates.withColumn("weighting", F.explode(F.array(F.lit("ew"), F.lit("vw"))))
     k = TURNOVER_TO_MONTHLY[freq]
     return (weightings.join(tot, [*g, "weighting"], "left")

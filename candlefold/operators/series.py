@@ -2,18 +2,16 @@
 
 A sample holds, for the last N rows up to an anchor, the rebased open, high,
 low, close, the N-day moving average of the rebuilt close, and raw volume.
-The arrays are gathered with a sliding ``collect_list`` over the stock's own
-rows (no shuffle) and rebased at the anchor with higher-order array functions.
+They are cut out of each stock's history at the anchors only.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from candlefold.config import IN_SAMPLE_YEARS, SERIES_CHANNELS
-from candlefold.operators.windows import add_adjusted_prices, add_moving_average, none_after_loss
+from candlefold.operators.stock_arrays import PRICES, at_anchors, series_samples
 
 
 def series_tensor(panel: DataFrame, n: int, anchors: Column) -> DataFrame:
@@ -23,31 +21,9 @@ def series_tensor(panel: DataFrame, n: int, anchors: Column) -> DataFrame:
     at the first of the last N rows is 0 (a total loss in between).  After a
     loss within the last N rows, prices are 0.
     """
-    w = Window.partitionBy("stock_id").orderBy("date")
-    df = add_adjusted_prices(panel)
-    df = add_moving_average(df, n, "ma_n")
-    fr = w.rowsBetween(-(n - 1), Window.currentRow)
-    item = F.struct(F.col("a_open").alias("o"), F.col("a_high").alias("h"), F.col("a_low").alias("l"),
-                    F.col("C").alias("c"), F.col("ma_n").alias("m"), F.col("vol").alias("v"),
-                    F.col("n_loss").alias("loss"), F.col("ma_n_loss").alias("m_loss"))
-    loaded = 2 * n - 1
-    df = df.withColumns({
-        "_arr": F.collect_list(item).over(fr),
-        "_first_close": F.lag("close", loaded - 1).over(w),
-        "_first_loss": F.lag("n_loss", loaded - 1).over(w),
-        "_fc_loss": F.lag("n_loss", n - 1).over(w),
-        "_c_fc": F.lag("C", n - 1).over(w),
-    })
-    ok = (anchors & (F.col("rn") >= loaded) & F.col("_first_close").isNotNull() & (F.col("_first_close") != 0)
-          & (F.col("_fc_loss") == F.col("_first_loss")))
-    s = df.where(ok)
-
-    def channel(price: str, n_loss: str) -> Column:
-        return F.transform("_arr", lambda e: none_after_loss(e[price], e[n_loss], F.col("_fc_loss")) / F.col("_c_fc"))
-
-    chans = [*[channel(price, "loss") for price in "ohlc"], channel("m", "m_loss"),
-             F.transform("_arr", lambda e: e["v"])]
-    return s.select("stock_id", "date", F.array(*chans).alias("predictor"), F.lit(n).alias("window_size"))
+    rows = panel.select("stock_id", "date", *PRICES, F.coalesce(anchors, F.lit(False)).alias("chosen"))
+    found = at_anchors(rows, F.col("chosen"), *series_samples(n))
+    return found.select("stock_id", "date", "predictor", F.lit(n).alias("window_size"))
 
 
 def minmax_series(series: DataFrame) -> DataFrame:

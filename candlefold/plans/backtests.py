@@ -24,9 +24,14 @@ from candlefold.sources.tables import read_table
 DEFAULT_MODEL = "cnn20d5p"
 
 
-def backtest_rows(spark: SparkSession, data_dir: str, models=(DEFAULT_MODEL,), extra=()) -> DataFrame:
-    """Signal rows with their period return and absolute cap; rows with a NULL input dropped."""
-    rows = stages.us_signal_returns(spark, data_dir, models=models)
+def backtest_rows(spark: SparkSession, data_dir: str, models=(DEFAULT_MODEL,), extra=(), delay: int = 0) -> DataFrame:
+    """Signal rows with their period return and absolute cap; rows with a NULL input dropped.
+
+    With ``delay``, the period return is that of a trade so many days after the signal (5 at most).
+    """
+    rows = stages.us_signal_returns(spark, data_dir, models=models, with_delays=delay > 0)
+    if delay:
+        rows = rows.withColumn("period_ret", F.col(f"ret_week_d{delay}"))
     rows = rows.where(F.col("up_prob").isNotNull() & F.col("period_ret").isNotNull()
                       & F.col("market_cap").isNotNull())
     return rows.select("model", "ws", "pw", "stock_id", "date", "up_prob", "period_ret",
@@ -70,6 +75,13 @@ def decile_portfolio_backtest(spark: SparkSession, data_dir: str, model: str = D
     return store_backtest_table(summary, f"{out}/summary", cut, delay)
 
 
+def rebalancing_trades(spark: SparkSession, data_dir: str, model: str = DEFAULT_MODEL, cut: int = 10) -> DataFrame:
+    """Old weight after drift, new weight and trade of every stock held long or short, per date and weighting."""
+    bucketed = pf.assign_buckets(backtest_rows(spark, data_dir, (model,)), (), "up_prob", cut)
+    return pf.trades(bucketed, (), "period_ret", cut).select(
+        "weighting", "date", "stock_id", "prev_weight", "weight", "trade")
+
+
 def transaction_cost_returns(spark: SparkSession, data_dir: str, model: str = DEFAULT_MODEL,
                              cut: int = 10) -> DataFrame:
     """Bucket returns after charging fee = bid_ask / 2 (latest month end on or before the date)."""

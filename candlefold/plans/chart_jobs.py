@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from candlefold.config import CHART_GEOMETRY, IN_SAMPLE_YEARS
 from candlefold.operators import charts, samples, series
+from candlefold.operators.stock_arrays import PRICES, at_anchors, chart_images, lit_pixels
 from candlefold.operators.windows import expand_to_positions, window_frame
 from candlefold.plans import stages
 from candlefold.plans.panel_jobs import US_PANEL_SQL
@@ -64,10 +65,17 @@ def chart_price_scale(spark: SparkSession, data_dir: str, year: int = DEFAULT_YE
                       "y_close", F.col("y_ma").alias("y_ma20"))
 
 
+def _week_charts(spark: SparkSession, data_dir: str, ws: int, year: int | None) -> DataFrame:
+    """Bar charts without a moving average at week ends: stock_id, date, image, n_lit."""
+    panel = _panel(spark, data_dir).select("stock_id", "date", *PRICES, _week_anchor(year).alias("chosen"))
+    return at_anchors(panel, F.col("chosen"), *chart_images(ws)).where("code IS NULL").select("stock_id", "date", "image", "n_lit")
+
+
 def bar_chart_pixels(spark: SparkSession, data_dir: str, ws: int = 20, year: int = DEFAULT_YEAR) -> DataFrame:
     """Lit pixels of bar charts with volume bars and no moving average."""
-    pos = charts.chart_positions(_panel(spark, data_dir), ws, _week_anchor(year), ma_lag=None)
-    return charts.bar_pixels(pos, ws, "bar")
+    width = CHART_GEOMETRY[ws][1]
+    lit = _week_charts(spark, data_dir, ws, year).select("stock_id", F.col("date").alias("anchor"), F.explode(lit_pixels(F.col("image"))).alias("p"))
+    return lit.select("stock_id", "anchor", F.expr(f"int(p div {width})").alias("row"), (F.col("p") % width).alias("col"))
 
 
 def pixel_chart_pixels(spark: SparkSession, data_dir: str, ws: int = 20, year: int = DEFAULT_YEAR) -> DataFrame:
@@ -120,12 +128,8 @@ def lit_pixel_moments(spark: SparkSession, data_dir: str, ws: int = 20,
                       train_years=IN_SAMPLE_YEARS) -> DataFrame:
     """Mean and population std of pixel values (0 or 1) per anchor year, and over the training years."""
     height, width, _, _ = CHART_GEOMETRY[ws]
-    pos = charts.chart_positions(_panel(spark, data_dir), ws, _week_anchor(None), ma_lag=None)
-    lit = charts.bar_pixels(pos, ws, "bar").groupBy(F.year("anchor").alias("year")).agg(
-        F.count(F.lit(1)).alias("lit"))
-    imgs = pos.where(F.col("pos") == ws - 1).groupBy(F.year("anchor").alias("year")).agg(
-        F.count(F.lit(1)).alias("n_images"))
-    per = imgs.join(lit, "year", "left").fillna(0, subset=["lit"])
+    per = _week_charts(spark, data_dir, ws, None).groupBy(F.year("date").alias("year")).agg(
+        F.count(F.lit(1)).alias("n_images"), F.sum("n_lit").alias("lit"))
     lo, hi = train_years
     train = per.where(F.col("year").between(lo, hi)).agg(
         F.lit(None).cast("int").alias("year"), F.sum("n_images").alias("n_images"), F.sum("lit").alias("lit"))
@@ -162,21 +166,19 @@ def chart_sample_build(spark: SparkSession, data_dir: str, ws: int = 20, ma_lag:
 def market_chart_samples(spark: SparkSession, data_dir: str, ws: int = 20, ma_lag: int | None = 20,
                          years=None, market: str = "us") -> DataFrame:
     """Labelled bar-chart images (volume bars, MA line) of one market, stored per year with reject counts."""
-    panel = _panel(spark, data_dir, market)
     anchors = F.col("is_week") if years is None else (F.col("is_week") & F.year("date").isin(list(years)))
-    pos = charts.chart_positions(panel, ws, anchors, ma_lag=ma_lag)
-    carried = [*samples.label_columns(), F.col("ret_week"), F.col("ret_month"), F.col("ret_quarter")]
-    index = charts.image_index(pos, ws, "bar", with_ma=bool(ma_lag), anchor_cols=carried)
-    out = (charts.pack_index(index, ws).withColumnRenamed("anchor", "date")
-           .withColumn("window_size", F.lit(ws)).withColumn("year", F.year("date")))
+    height, width, _, _ = CHART_GEOMETRY[ws]
+    panel = _panel(spark, data_dir, market).select(
+        "stock_id", "date", *PRICES, anchors.alias("chosen"), *samples.label_columns(), "ret_week", "ret_month", "ret_quarter")
+    windows = at_anchors(panel, F.col("chosen"), *chart_images(ws, ma_lag)).drop("chosen", *PRICES)
+    windows = windows.withColumns({"height": F.lit(height), "width": F.lit(width), "window_size": F.lit(ws), "year": F.year("date")})
     if work_root(spark) is None:
-        return out
+        return windows.where("code IS NULL").drop("code")
     path = fresh_dir(spark, f"charts_{market}_{ws}")
-    out.write.mode("overwrite").partitionBy("year").parquet(f"{path}/samples")
-    frame = window_frame(panel, ws, ma_lag).where(anchors)
-    (frame.groupBy(F.year("date").alias("year"), "code").agg(F.count(F.lit(1)).alias("n"))
-     .write.mode("overwrite").parquet(f"{path}/rejects"))
-    return spark.read.parquet(f"{path}/samples")
+    windows.write.partitionBy("year").parquet(f"{path}/windows")
+    stored = spark.read.schema(windows.schema).parquet(f"{path}/windows")
+    stored.groupBy("year", "code").agg(F.count(F.lit(1)).alias("n")).write.parquet(f"{path}/rejects")
+    return stored.where("code IS NULL").drop("code")
 
 
 def _series(spark, data_dir, n, anchors, market="us"):

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlefold.config import FREQS
-from candlefold.operators import calendars, returns
+from candlefold.operators import calendars, clean, returns
 from candlefold.plans import stages
 from candlefold.session import fresh_dir, list_dirs, work_root
-from candlefold.sources.tables import read_table
+from candlefold.sources.csv_downloads import read_csv_downloads
+from candlefold.sources.tables import SCHEMAS, read_table
 
 PERIOD_TABLE_COLUMNS = [
     "market", "freq", "stock_id", "date", "market_cap", "log_ret", "ret_5d", "ret_20d", "ret_60d",
@@ -30,6 +31,19 @@ def cn_panel_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return stages.cn_wide_panel(spark, data_dir).select(*stages.PANEL_COLUMNS)
 
 
+def merge_cn_downloads(spark: SparkSession, folder: str, target: str) -> DataFrame:
+    """Merge all CSV downloads under ``folder`` into one table of China quotes, one row per stock and day.
+
+    Of several copies the first by file name and line stays whole; rows without a readable date go.  Writes the
+    table to ``target``/merged and the files that could not be read to ``target``/unreadable.
+    """
+    schema = SCHEMAS["cn_daily"]
+    rows, unreadable = read_csv_downloads(spark, folder, schema, ["trddt", "stkcd"])
+    unreadable.write.parquet(f"{target}/unreadable")
+    clean.first_copy_cn(rows).select(*schema.names).write.parquet(f"{target}/merged")
+    return spark.read.schema(schema).parquet(f"{target}/merged")
+
+
 def period_end_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Week, month and quarter period ends of both markets."""
     us = stages.us_calendar(spark, data_dir).withColumn("market", F.lit("us"))

@@ -50,6 +50,9 @@ SCHEMAS: dict[str, T.StructType] = {
     "intl_hl_returns": _schema(
         ("country", S), ("model_kind", S), ("weighting", S), ("freq", S), ("date", DT), ("ret", D),
     ),
+    "chart_network": _schema(
+        ("member", T.LongType()), ("layer", S), ("unit", T.LongType()), ("bias", D), ("weights", T.ArrayType(D)),
+    ),
 }
 
 
