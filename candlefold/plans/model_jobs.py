@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlefold.config import FIRST_TEST_YEAR, HORIZON_FREQ, IN_SAMPLE_YEARS
-from candlefold.operators import convnet, models, samples, series
+from candlefold.operators import convnet, margin_models, models, samples, series
 from candlefold.operators import portfolio as pf
 from candlefold.operators.windows import expand_to_positions
 from candlefold.plans import stages
-from candlefold.session import fresh_dir, input_fingerprint, path_exists, table_path, work_root
+from candlefold.session import fresh_dir, input_fingerprint, materialize, path_exists, table_path, work_root
 
 MEMBERS = 5
 SEED = 42
@@ -90,20 +90,69 @@ def _test(df):
 
 
 def ensemble_train_score(spark: SparkSession, data_dir: str, n: int = 20, pw: int = 5) -> DataFrame:
-    """Fit five members on their own splits, score the test years, store mean up-probabilities by model and year."""
+    """Fit five members on their own splits, score the test years, store mean up-probabilities by model and year.
+
+    The predictions are stored by the state of the input, so that later jobs find them and fit nothing.
+    """
     name = f"series{n}_pw{pw}"
-    rows, _ = sample_features(spark, data_dir, n, pw)
-    rows = with_splits(rows, _panel(spark, data_dir), pw)
-    fitted = fit_or_load(spark, data_dir, name, rows)
-    pred = _test(rows).select(
-        F.lit(name).alias("model"), "stock_id", F.col("date").alias("ending_date"),
-        models.ensemble_probability(rows, {name: fitted[name]}, name, MEMBERS).alias("up_prob"),
-        "ret_val", "market_cap")
-    if work_root(spark) is None:
-        return pred
-    out = fresh_dir(spark, "ensemble_predictions")
-    pred.withColumn("year", F.year("ending_date")).write.mode("overwrite").partitionBy("model", "year").parquet(out)
-    return spark.read.parquet(out).select("model", "stock_id", "ending_date", "up_prob", "ret_val", "market_cap")
+
+    def build() -> DataFrame:
+        rows, _ = sample_features(spark, data_dir, n, pw)
+        rows = with_splits(rows, _panel(spark, data_dir), pw)
+        fitted = fit_or_load(spark, data_dir, name, rows)
+        return _test(rows).select(
+            F.lit(name).alias("model"), "stock_id", F.col("date").alias("ending_date"),
+            models.ensemble_probability(rows, {name: fitted[name]}, name, MEMBERS).alias("up_prob"),
+            "ret_val", "market_cap", F.year("date").alias("year"))
+
+    state = input_fingerprint(spark, [table_path(data_dir, t) for t in ("us_daily", "us_index_periods")])
+    stored = materialize(spark, f"predictions_{name}", state, build, partition_by=["model", "year"])
+    return stored.select("model", "stock_id", "ending_date", "up_prob", "ret_val", "market_cap")
+
+
+def ensemble_oos_backtest(spark: SparkSession, data_dir: str, cut: int = 10) -> DataFrame:
+    """Weekly decile backtest of the stored test-year probabilities of ``ensemble_train_score``.
+
+    n_rows and n_dates count what was backtested.  The bucket returns are stored by weighting and date.
+    """
+    signal = ensemble_train_score(spark, data_dir).select("stock_id", F.col("ending_date").alias("date"), "up_prob")
+    returns = stages.period_returns(spark, data_dir, "us", "week").select("stock_id", "date", "period_ret", F.abs("market_cap").alias("cap"))
+    rows = signal.join(returns, ["stock_id", "date"]).dropna(subset=["up_prob", "period_ret", "cap"])
+    bucketed = pf.assign_buckets(rows, (), "up_prob", cut)
+    if work_root(spark) is not None:
+        bucketed = bucketed.checkpoint()
+    returns = pf.bucket_returns(bucketed, (), "period_ret", cut)
+    if work_root(spark) is not None:
+        path = fresh_dir(spark, "ensemble_backtest")
+        returns.write.partitionBy("weighting").parquet(path)
+        returns = spark.read.schema(returns.schema).parquet(path)
+    summary = pf.performance_summary(returns, (), "week", cut, pf.turnover(bucketed, (), "period_ret", cut))
+    size = bucketed.agg(F.count(F.lit(1)).alias("n_rows"), F.countDistinct("date").alias("n_dates")).first()
+    return summary.select("weighting", "portfolio", "ret", "std", "sr", "turnover", F.lit(size.n_rows).cast("long").alias("n_rows"),
+                          F.lit(size.n_dates).cast("long").alias("n_dates"))
+
+
+def direction_loss_comparison(spark: SparkSession, data_dir: str, n: int = 20, penalties=(0.0, 0.01)) -> DataFrame:
+    """Linear up/down models by cross-entropy and margin loss, with and without L2 penalty: objective and test accuracy."""
+    rows, _ = sample_features(spark, data_dir, n)
+    sign = F.when(F.col("y") == 1, 1.0).otherwise(-1.0).alias("sign")
+    path = fresh_dir(spark, "direction_samples")
+    rows.select("x", sign, (F.year("date") >= FIRST_TEST_YEAR).alias("test"), F.year("date").between(*IN_SAMPLE_YEARS).alias("training")).write.parquet(path)
+    stored = spark.read.parquet(path)
+    settings = [(loss, l2) for loss in margin_models.SHAPES for l2 in penalties]
+    training = stored.where("training").select("x", "sign").persist()
+    fitted = margin_models.fit_exactly(training, settings, 6 * n)
+    n_train = training.count()
+    training.unpersist()
+
+    def score(weights) -> Column:
+        terms = F.zip_with("x", F.array(*[F.lit(float(w)) for w in weights[:-1]]), lambda v, w: F.coalesce(v * w, F.lit(0.0)))
+        return F.aggregate(terms, F.lit(float(weights[-1])), lambda total, term: total + term)
+
+    right = [F.avg(((score(m.weights) > 0) == (F.col("sign") > 0)).cast("double")).alias(f"a{i}") for i, m in enumerate(fitted)]
+    tested = stored.where("test").agg(F.count(F.lit(1)).alias("n"), *right).first()
+    found = [(m.loss, float(m.l2), n_train, tested["n"], m.objective, tested[f"a{i}"]) for i, m in enumerate(fitted)]
+    return spark.createDataFrame(found, "loss string, l2 double, n_train long, n_test long, objective double, accuracy double")
 
 
 def best_epoch_selection(spark: SparkSession, data_dir: str, n: int = 20, pw: int = 5) -> DataFrame:
