@@ -9,6 +9,7 @@ records: which part of which document lies where in which sequence.
 from __future__ import annotations
 
 import os
+import threading
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -24,11 +25,34 @@ from candlefold.llm.tables import read_documents, stored
 
 
 _KEPT_BYTES = 64  # longer pieces hardly ever come again
+_IDLE_SECONDS = 3.0
+
+
+class _TaskCache:
+    """Ids of short pieces, shared by the tasks that a process runs one after another.
+
+    The process outlives the tasks, so the cache is emptied when no task has used it for a few seconds.
+    """
+
+    def __init__(self):
+        self.known = BoundedCache(400_000)
+        self.timer = threading.Timer(0, self.known.clear)
+
+    def __enter__(self) -> BoundedCache:
+        self.timer.cancel()
+        if self.timer.is_alive():
+            self.timer.join()
+        return self.known
+
+    def __exit__(self, *error) -> None:
+        self.timer = threading.Timer(_IDLE_SECONDS, self.known.clear)
+        self.timer.daemon = True
+        self.timer.start()
 
 
 @lru_cache(maxsize=1)
-def _load(path: str) -> Tokenizer:
-    return Tokenizer.from_file(path)
+def _load(path: str) -> tuple[Tokenizer, _TaskCache]:
+    return Tokenizer.from_file(path), _TaskCache()
 
 
 def encode_pieces(tokenizer: Tokenizer, pieces: list[bytes], together: int = 1000) -> list[bytes]:
@@ -90,22 +114,23 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int, key: str = "doc_
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, before = TaskContext.get().partitionId(), 0
-        tokenizer, known = _load(tokenizer_file), BoundedCache(200_000)  # ends with the task, as its process lives on
-        for batch in batches:
-            done = 0
-            for texts in in_slices(batch.column(1), 4 << 20):
-                ids, counts = tokenize_batch(texts, tokenizer, known, end_id)
-                ends = np.cumsum(counts)
-                bounds = pa.py_buffer(np.append(0, ends * 4).astype(np.int32))
-                yield pa.RecordBatch.from_arrays([
-                    batch.column(0).slice(done, len(texts)),
-                    pa.array(np.full(len(texts), part), pa.int32()),
-                    pa.array(before + ends - counts, pa.int64()),
-                    pa.array(counts, pa.int64()),
-                    pa.Array.from_buffers(pa.binary(), len(texts), [None, bounds, pa.py_buffer(ids)]),
-                ], names=[key, "part", "part_start", "n_ids", "ids"])
-                done += len(texts)
-                before += int(ends[-1])
+        tokenizer, cache = _load(tokenizer_file)
+        with cache as known:
+            for batch in batches:
+                done = 0
+                for texts in in_slices(batch.column(1), 4 << 20):
+                    ids, counts = tokenize_batch(texts, tokenizer, known, end_id)
+                    ends = np.cumsum(counts)
+                    bounds = pa.py_buffer(np.append(0, ends * 4).astype(np.int32))
+                    yield pa.RecordBatch.from_arrays([
+                        batch.column(0).slice(done, len(texts)),
+                        pa.array(np.full(len(texts), part), pa.int32()),
+                        pa.array(before + ends - counts, pa.int64()),
+                        pa.array(counts, pa.int64()),
+                        pa.Array.from_buffers(pa.binary(), len(texts), [None, bounds, pa.py_buffer(ids)]),
+                    ], names=[key, "part", "part_start", "n_ids", "ids"])
+                    done += len(texts)
+                    before += int(ends[-1])
 
     kind = narrow.schema[0].dataType.simpleString()
     schema = f"`{key}` {kind}, part int, part_start long, n_ids long, ids binary"
