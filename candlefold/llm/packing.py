@@ -85,9 +85,11 @@ def tokenize_batch(texts: pa.Array, tokenizer: Tokenizer, known: BoundedCache, e
     ``known`` keeps the ids of short pieces for later batches.
     """
     pieces = split_pieces(texts)
-    missing = [p for p in pieces.distinct if p not in known]
-    new = dict(zip(missing, encode_pieces(tokenizer, missing)))
-    ids_of = [new[p] if p in new else known[p] for p in pieces.distinct] + [np.array([end_id], dtype="<u4").tobytes()]
+    known.make_room(len(pieces.distinct))
+    new = [p for p in pieces.distinct if p not in known]
+    known.update(zip(new, encode_pieces(tokenizer, new)))
+
+    ids_of = [known[p] for p in pieces.distinct] + [np.array([end_id], dtype="<u4").tobytes()]
     flat = np.frombuffer(b"".join(ids_of), dtype="<u4")
     size = np.fromiter(map(len, ids_of), dtype=np.int64, count=len(ids_of)) // 4
     start = np.cumsum(size) - size
@@ -98,9 +100,8 @@ def tokenize_batch(texts: pa.Array, tokenizer: Tokenizer, known: BoundedCache, e
     places += np.arange(len(places))
     ids = flat[places]
     last_piece = pieces.first[1:] + np.arange(len(texts))
-    short = {p: i for p, i in new.items() if len(p) <= _KEPT_BYTES}
-    known.make_room(len(short))
-    known.update(short)
+    for piece in [p for p in new if len(p) > _KEPT_BYTES]:
+        del known[piece]
     return ids, np.diff(np.append(0, ends[last_piece]))
 
 
