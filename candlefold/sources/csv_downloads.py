@@ -51,5 +51,7 @@ def read_csv_downloads(spark: SparkSession, folder: str, schema: T.StructType, k
         return _typed(F.when(place > 0, F.get("v", place - 1)), field.dataType).alias(field.name)
 
     rows = raw.where(~is_header).join(headers, "file").select(*map(value, schema.fields))
-    listed = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder).select(F.col("path").alias("file"), "length")
-    return rows, listed.join(headers, "file", "left_anti")
+    listed = spark.createDataFrame([(name,) for name in raw.inputFiles()], "file string")  # names only, which Spark lists anyway
+    place = lambda file: F.regexp_replace(file, "^file:/+", "/")  # local paths are written in two ways
+    known = headers.select(place(F.col("file")).alias("known"))
+    return rows, listed.join(known, place(F.col("file")) == F.col("known"), "left_anti")
