@@ -9,14 +9,19 @@ and the driver gets one row per model.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Task-side functions of this module travel with the task, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 SHAPES = {"cross_entropy": (1.0, 0.0), "margin": (0.5, 1.0)}  # height and edge
 _NARROWEST = 1e-4
 
