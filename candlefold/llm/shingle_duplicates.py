@@ -24,7 +24,6 @@ from candlefold.llm.tables import join_groups, read_documents, stored
 _SLOTS, _BAND = 80, 4  # 20 bands; a pair at 85 % misses all of them once in 2.5 million times
 _STEP = 1 << 18  # shingles whose signatures are worked out together
 _TASK_SHINGLES = 1 << 22  # shingles of the classes in one share of a task
-_LEADER_ROUNDS = 2
 
 
 def shingle_hashes(text: bytes, words: int = 3) -> np.ndarray:
@@ -229,11 +228,8 @@ def shingle_duplicate_groups(
     sets = stored(_full_sets(docs.select(F.col(f"`{key}`").alias("key"), F.col(f"`{text}`").alias("text")), classes, members, words), "shingle-sets")
 
     able = _that_can_link(members.withColumn("root", F.col("class")), sets, percent).drop("root").checkpoint()
-    apart, links = able.withColumn("root", F.col("class")), sets.selectExpr("class AS a", "class AS b").limit(0)
-    for _ in range(_LEADER_ROUNDS):
-        found = _confirmed(_with_leaders(apart, percent), sets, percent)
-        links = links.union(found).checkpoint()
-        apart = _still_apart(able, links).checkpoint()
+    links = _confirmed(_with_leaders(able.withColumn("root", F.col("class")), percent), sets, percent).checkpoint()
+    apart = _still_apart(able, links).checkpoint()
     found = _links_between_groups(apart, classes, sets, percent)
     roots = connected_components(links.union(found))
 

@@ -52,10 +52,9 @@ def test_equal_slots_estimate_similarity():
     assert np.std(errors) < (40 / 60 * 20 / 60 / 80) ** 0.5  # less than with independent hashes
 
 
-@pytest.mark.parametrize("task_shingles, leader_rounds", [(1 << 22, 2), (300, 1)])
-def test_groups_against_brute_force(spark, monkeypatch, task_shingles, leader_rounds):
+@pytest.mark.parametrize("task_shingles", [1 << 22, 300])
+def test_groups_against_brute_force(spark, monkeypatch, task_shingles):
     monkeypatch.setattr(shingle_duplicates, "_TASK_SHINGLES", task_shingles)
-    monkeypatch.setattr(shingle_duplicates, "_LEADER_ROUNDS", leader_rounds)
     draw = random.Random(5)
     word = lambda: "".join(draw.choices("abcdefghij", k=5))
     rows = [(900, None), (901, ""), (902, " \n"), (903, "two words"), (904, "TWO  words"), (905, "two"), (906, "x " * 40_000)]
