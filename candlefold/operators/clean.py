@@ -6,9 +6,8 @@ Both markets end in the same row layout:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from candlefold.functions.parse import decimal_text, strip_text
 
@@ -16,6 +15,9 @@ PANEL_BASE_COLUMNS = [
     "stock_id", "date", "open", "high", "low", "close", "vol", "shares", "ret", "exchcd", "market_cap",
 ]
 
+# Letters that stand in for a return in US quotes.
+US_RETURN_CODES = ("A", "B", "C", ".")
+
 
 def _zero_null(c):
     return F.when(c != 0, c)
@@ -96,11 +98,36 @@ def clean_cn_quotes(raw: DataFrame) -> DataFrame:
     return out.where(F.col("ret").isNotNull())
 
 
-def keep_first_in_order(df: DataFrame, key: list[str], order: list[str]) -> DataFrame:
-    """Keep one row per key: the first by an explicit order (not an arbitrary copy)."""
-    w = Window.partitionBy(*key).orderBy(*order)
-    return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
+def dropped_quotes(raw: DataFrame, stock: str, date: str, ret: str, order: list[Column], codes=()) -> DataFrame:
+    """Rows of ``raw`` that cleaning drops, each distinct one once, with ``reason`` and ``copies``, how often it was dropped.
+
+    The first reason that applies counts: no_date, repeated (another row is the kept copy of its stock and day),
+    return_code (one of ``codes`` in place of a return) or no_return.  ``order`` puts the copy that cleaning keeps
+    first.  Equal rows are counted before they are shuffled, so that one sent very often never fills a task.
+    """
+    rows = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("copies"))
+    place = F.struct(*order, *raw.columns)  # all columns, so that no two distinct rows tie
+    kept = rows.groupBy(F.col(stock).alias("_stock"), F.col(date).alias("_date")).agg(F.min(place).alias("_kept"))
+    rows = rows.join(kept, F.col(stock).eqNullSafe(F.col("_stock")) & (F.col(date) == F.col("_date")), "left")
+
+    def dropped(reason, copies) -> Column:
+        return F.struct(reason.alias("reason"), copies.cast("long").alias("copies"))
+
+    n, one = F.col("copies"), F.lit(1)
+    fault = F.when(strip_text(ret).isin(list(codes)), "return_code").when(decimal_text(ret).isNull(), "no_return")
+    parts = F.when(F.col(date).isNull(), F.array(dropped(F.lit("no_date"), n))).when(
+        place.eqNullSafe(F.col("_kept")), F.array(dropped(F.lit("repeated"), n - one), dropped(fault, one))
+    ).otherwise(F.array(dropped(F.lit("repeated"), n)))
+    return rows.select(*raw.columns, F.explode(parts).alias("_part")).select(*raw.columns, "_part.*").where(
+        "reason is not null and copies > 0")
+
+
+def dropped_us_quotes(raw: DataFrame) -> DataFrame:
+    """What ``clean_us_quotes`` drops; it keeps a copy with a return where there is one."""
+    return dropped_quotes(raw, "permno", "date", "ret", [decimal_text("ret").isNull().alias("_no_return")], US_RETURN_CODES)
 
 
-def trimmed_id(col: str):
-    return strip_text(col)
+def dropped_cn_quotes(raw: DataFrame) -> DataFrame:
+    """What ``clean_cn_quotes`` drops; it keeps the copy that comes first in file order."""
+    order = [F.col("src_file").alias("_file"), F.col("src_line").alias("_line")]
+    return dropped_quotes(raw, "stkcd", "trddt", "dretwd", order)

@@ -111,6 +111,43 @@ def trades(bucketed: DataFrame, group_cols=(), ret: str = "period_ret", cut: int
             .join(d.select(*g, "date", "opening"), [*g, "date"]))
 
 
+def daily_value(bucketed: DataFrame, quotes: DataFrame, ends: DataFrame, cut: int = 10, cap: str = "cap") -> DataFrame:
+    """Value of the long-top / short-bottom portfolio on every day of ``quotes`` between rebalancing dates.
+
+    Weights set on a date are held until the next one of ``ends`` (column date).  ``quotes`` has stock_id, date and
+    ret; a stock keeps its value on days without a quote.  A side is worth 1 when it is bought, and also while it is
+    empty.  drawdown compares the value with the largest one so far, the starting 1 included.
+    A stock's gain of the day is added where it has a quote, so no row is made for the days between.
+    """
+    first, last = bucketed.agg(F.min("date"), F.max("date")).first()
+    spans = ends.select(F.col("date").alias("start"), F.lead("date").over(Window.orderBy("date")).alias("until"))
+    spans = spans.where(F.col("start").between(F.lit(first), F.lit(last)) & F.col("until").isNotNull())
+    days = spans.select("start", F.explode(F.sequence(F.date_add("start", 1), "until")).alias("date"))
+    quoted = quotes.select("stock_id", "date", "ret").join(F.broadcast(days), "date")
+
+    held = _with_weights(bucketed.where(~F.col("skipped") & F.col("bucket").isin(0, cut - 1)), (), cap)
+    held = held.select("stock_id", F.col("date").alias("start"), (F.col("bucket") == cut - 1).alias("long"), "w_ew", "w_vw")
+    since = Window.partitionBy("stock_id", "start").orderBy("date")
+    moved = held.join(quoted, ["stock_id", "start"]).withColumn("worth", F.product(1 + F.col("ret")).over(since))
+    moved = moved.withColumn("gain", F.col("worth") - F.lag("worth", 1, 1.0).over(since))
+    sides = {"long": F.col("long"), "short": ~F.col("long")}
+    gains = moved.groupBy("date").agg(*[
+        F.sum(F.when(side, F.col(f"w_{w}") * F.col("gain"))).alias(f"{w}_{name}") for w in ("ew", "vw") for name, side in sides.items()])
+
+    # From here on one row per day and weighting.
+    each = F.array(*[F.struct(F.lit(w).alias("weighting"), *[F.coalesce(f"{w}_{name}", F.lit(0.0)).alias(name) for name in sides]) for w in ("ew", "vw")])
+    curve = quoted.select("start", "date").distinct().join(gains, "date", "left").select("start", "date", F.inline(each))
+    in_span = Window.partitionBy("weighting", "start").orderBy("date")
+    curve = curve.select("weighting", "start", "date", *[(1 + F.sum(name).over(in_span)).alias(f"{name}_value") for name in sides])
+    by_date = Window.partitionBy("weighting").orderBy("date")
+    curve = curve.withColumn("factor", 1 + F.col("long_value") - F.col("short_value")).withColumn(
+        "closing", F.when(F.lead("start").over(by_date) != F.col("start"), F.col("factor")).otherwise(1.0))
+    opening = F.coalesce(F.product("closing").over(by_date.rowsBetween(Window.unboundedPreceding, -1)), F.lit(1.0))
+    curve = curve.withColumn("value", opening * F.col("factor"))
+    drawdown = F.col("value") / F.greatest(F.lit(1.0), F.max("value").over(by_date)) - 1
+    return curve.select("weighting", "date", "long_value", "short_value", "value", drawdown.alias("drawdown"))
+
+
 def turnover(bucketed: DataFrame, group_cols=(), ret: str = "period_ret", cut: int = 10,
              cap: str = "cap", freq: str = "week") -> DataFrame:
     """Monthly turnover of the long-top / short-bottom portfolio per (group..., weighting).

@@ -62,7 +62,7 @@ def decile_portfolio_backtest(spark: SparkSession, data_dir: str, model: str = D
     shared folder) instead of recomputing the join and the cross-sectional
     ranks for each output; the summary is computed from the stored returns.
     """
-    rows = backtest_rows(spark, data_dir, (model,))
+    rows = backtest_rows(spark, data_dir, (model,), delay=delay)
     cols = ["weighting", "portfolio", "ret", "std", "sr", "turnover"]
     if work_root(spark) is None:
         return pf.backtest(rows, (), "period_ret", cut, "week")[1].select(*cols)
@@ -82,6 +82,15 @@ def rebalancing_trades(spark: SparkSession, data_dir: str, model: str = DEFAULT_
         "weighting", "date", "stock_id", "prev_weight", "weight", "trade")
 
 
+def daily_strategy_value(spark: SparkSession, data_dir: str, model: str = DEFAULT_MODEL, cut: int = 10) -> DataFrame:
+    """Value and drawdown of the weekly long-short strategy on every trading day, per weighting."""
+    bucketed = pf.assign_buckets(backtest_rows(spark, data_dir, (model,)), (), "up_prob", cut)
+    if work_root(spark) is not None:
+        bucketed = bucketed.checkpoint()
+    ends = stages.us_calendar(spark, data_dir).where("freq = 'week'").select("date").distinct()
+    return pf.daily_value(bucketed, stages.us_wide_panel(spark, data_dir), ends, cut)
+
+
 def transaction_cost_returns(spark: SparkSession, data_dir: str, model: str = DEFAULT_MODEL,
                              cut: int = 10) -> DataFrame:
     """Bucket returns after charging fee = bid_ask / 2 (latest month end on or before the date)."""
@@ -432,6 +441,38 @@ DECILE_RETURNS_SQL = _decile_returns_sql(_BUCKETED_SQL)
 
 DECILE_PORTFOLIO_BACKTEST_SQL = _backtest_summary_sql(_BUCKETED_SQL)
 
+DAILY_STRATEGY_VALUE_SQL = f"""
+WITH b AS ({_BUCKETED_SQL}),
+panel AS (SELECT stock_id, date, ret FROM ({US_PANEL_SQL})),
+ends AS (SELECT date AS start, lead(date) OVER (ORDER BY date) AS until
+         FROM (SELECT DISTINCT date FROM us_index_periods WHERE freq = 'week')),
+days AS (SELECT e.start, d.date FROM ends e JOIN (SELECT DISTINCT date FROM panel) d ON d.date > e.start AND d.date <= e.until
+         WHERE e.start BETWEEN (SELECT min(date) FROM b) AND (SELECT max(date) FROM b)),
+held AS (SELECT date AS start, stock_id, bucket, 1.0 / count(*) OVER w AS ew, cap / sum(cap) OVER w AS vw
+         FROM b WHERE NOT skipped AND bucket IN (0, 9) WINDOW w AS (PARTITION BY date, bucket)),
+worth AS (
+  SELECT h.start, d.date, h.stock_id, h.bucket, h.ew, h.vw, coalesce(product(1 + p.ret), 1) AS g
+  FROM held h JOIN days d ON h.start = d.start
+  LEFT JOIN panel p ON p.stock_id = h.stock_id AND p.date > d.start AND p.date <= d.date
+  GROUP BY ALL),
+sides AS (
+  SELECT weighting, date, sum(w * g) FILTER (bucket = 9) AS l, sum(w * g) FILTER (bucket = 0) AS s
+  FROM (UNPIVOT worth ON ew, vw INTO NAME weighting VALUE w) GROUP BY weighting, date),
+curve AS (
+  SELECT k.weighting, d.start, d.date, coalesce(l, 1) AS long_value, coalesce(s, 1) AS short_value,
+         1 + coalesce(l, 1) - coalesce(s, 1) AS factor
+  FROM days d CROSS JOIN (VALUES ('ew'), ('vw')) k(weighting)
+  LEFT JOIN sides ON sides.weighting = k.weighting AND sides.date = d.date),
+closed AS (SELECT *, lead(start) OVER (PARTITION BY weighting ORDER BY date) <> start AS closes FROM curve),
+v AS (
+  SELECT *, factor * coalesce(product(CASE WHEN closes THEN factor ELSE 1 END) OVER (
+    PARTITION BY weighting ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 1) AS value FROM closed)
+SELECT weighting, date, long_value, short_value, value,
+       value / greatest(1, max(value) OVER (PARTITION BY weighting ORDER BY date)) - 1 AS drawdown
+FROM v
+"""
+
+
 def large_cap_backtest_sql(k: int = 500) -> str:
     """Reference SQL of large_cap_backtest keeping the k largest caps per date."""
     return _backtest_summary_sql(_bucketed_sql(f"""

@@ -204,34 +204,22 @@ def score_conv_model(spark: SparkSession, data_dir: str, n: int = 20, seed: int
     return convnet.score_series(z, model)
 
 
-def transfer_refit_head(spark: SparkSession, data_dir: str, n: int = 20, pw: int = 5, seed: int = SEED) -> DataFrame:
-    """Keep a convolutional feature extractor fixed and refit only the linear head on China samples.
+def transfer_refit_head(spark: SparkSession, data_dir: str, n: int = 20, pw: int = 5, units: int = 16,
+                        seed: int = SEED) -> DataFrame:
+    """Keep the hidden layer of a network fitted on US samples and refit only its linear head on China samples.
 
-    The head is first fitted on US samples (the transferred model), then refit
-    on China in-sample samples; both score the China test samples.
+    up_prob_transferred is the probability of the US network as it is, up_prob that of the refitted head.
     """
-    us_rows, us_moments = sample_features(spark, data_dir, n, pw, "us")
-    model = convnet.conv1d_weights(seed, n_blocks=2, length=n)
-
-    def conv_rows(market, moments):
-        panel = _panel(spark, data_dir, market)
-        freq = HORIZON_FREQ[pw]
-        raw = series.series_tensor(panel, n, F.col(f"is_{freq}") & F.col(f"ret_{freq}").isNotNull())
-        z = series.standardize_series(raw, moments)
-        feats = convnet.score_series(z, model, with_features=True).select("stock_id", "date", "features")
-        targets = samples.valid_samples(_targets(panel, pw))
-        return feats.join(targets, ["stock_id", "date"]).select(
-            "stock_id", "date", F.col("features").alias("x"), F.col("target_class").cast("double").alias("y"),
-            "target_raw")
-
-    us = with_splits(conv_rows("us", us_moments), _panel(spark, data_dir), pw, 1)
-    cn = with_splits(conv_rows("cn", us_moments), _panel(spark, data_dir, "cn"), pw, 1)
-    us_head, _ = models.train_members(us.withColumn("grp", F.lit("head")), 1)
+    us, moments = sample_features(spark, data_dir, n, pw, "us")
+    us = with_splits(us, _panel(spark, data_dir), pw, 1)
+    hidden, us_head = models.fit_network(us.where("split_0 = 'train'"), units, seed)
+    cn, _ = sample_features(spark, data_dir, n, pw, "cn", moments=moments)
+    cn = with_splits(cn, _panel(spark, data_dir, "cn"), pw, 1).withColumn("x", models.hidden_features(hidden))
     cn_head, _ = models.train_members(cn.withColumn("grp", F.lit("head")), 1)
     test = _test(cn)
     return test.select(
         "stock_id", F.col("date").alias("ending_date"),
-        models.ensemble_probability(test, us_head, "head", 1).alias("up_prob_transferred"),
+        models.ensemble_probability(test, {"head": [us_head]}, "head", 1).alias("up_prob_transferred"),
         models.ensemble_probability(test, cn_head, "head", 1).alias("up_prob"),
         (F.col("target_raw") > 0).cast("tinyint").alias("label"), F.col("target_raw").alias("ret_val"))
 

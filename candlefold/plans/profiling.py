@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from candlefold.functions.quantiles import exact_quantiles
-from candlefold.operators.clean import first_copy_cn
+from candlefold.operators.clean import dropped_cn_quotes, dropped_us_quotes, first_copy_cn
 from candlefold.plans import stages
 from candlefold.plans.panel_jobs import (
     CN_FIRST_COPY_SQL,
@@ -16,6 +16,7 @@ from candlefold.plans.panel_jobs import (
     US_PANEL_SQL,
     period_end_calendar,
 )
+from candlefold.session import fresh_dir, work_root
 from candlefold.sources.tables import read_table
 
 RETURN_COLUMNS = ["ret", "ret_week", "ret_month", "ret_quarter", "ret_5d", "ret_20d", "ret_60d",
@@ -41,6 +42,23 @@ def cn_download_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(~F.col("adjprcwd").eqNullSafe(F.col("kept.adjprcwd"))).alias("n_revised"))
 
 
+def dropped_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw quotes that cleaning drops, counted per market, year and reason; with the panel they make up all delivered rows.
+
+    The dropped rows are stored whole by market, with their reason and the number of equal copies dropped.
+    """
+    counts = []
+    for market, dropped, stock, date in (("us", dropped_us_quotes, "permno", "date"), ("cn", dropped_cn_quotes, "stkcd", "trddt")):
+        rows = dropped(read_table(spark, data_dir, f"{market}_daily"))
+        if work_root(spark) is not None:
+            path = fresh_dir(spark, f"dropped_{market}_quotes")
+            rows.write.parquet(path)
+            rows = spark.read.schema(rows.schema).parquet(path)
+        counts.append(rows.groupBy(F.lit(market).alias("market"), F.year(date).alias("year"), "reason").agg(
+            F.sum("copies").alias("n_rows"), F.countDistinct(stock).alias("n_stocks")))
+    return counts[0].unionByName(counts[1])
+
+
 def listing_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """First and last trading date and distinct trading days of every China stock."""
     first = first_copy_cn(read_table(spark, data_dir, "cn_daily"))
@@ -204,3 +222,20 @@ SELECT count(*) AS n, avg(gap) AS mean, stddev_samp(gap) AS std, min(gap) AS min
        quantile_cont(gap, 0.5) AS median, quantile_cont(gap, 0.75) AS q75, max(gap) AS max
 FROM g
 """
+
+DROPPED_QUOTES_SQL = """
+WITH quotes AS (
+  SELECT 'us' AS market, permno AS stock, date, trim(ret) AS ret,
+         row_number() OVER (PARTITION BY permno, date ORDER BY TRY_CAST(trim(ret) AS DOUBLE) IS NULL) AS copy
+  FROM us_daily
+  UNION ALL
+  SELECT 'cn', stkcd, trddt, trim(dretwd), row_number() OVER (PARTITION BY stkcd, trddt ORDER BY src_file, src_line)
+  FROM cn_daily),
+judged AS (
+  SELECT *, CASE WHEN date IS NULL THEN 'no_date' WHEN copy > 1 THEN 'repeated'
+                 WHEN market = 'us' AND ret IN ('A', 'B', 'C', '.') THEN 'return_code'
+                 WHEN TRY_CAST(ret AS DOUBLE) IS NULL THEN 'no_return' END AS reason
+  FROM quotes)
+SELECT market, CAST(year(date) AS INT) AS year, reason, count(*) AS n_rows, count(DISTINCT stock) AS n_stocks
+FROM judged WHERE reason IS NOT NULL GROUP BY ALL
+"""

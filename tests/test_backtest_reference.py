@@ -61,6 +61,19 @@ def test_backtest_variants_match_sql(spark, data_dir, name, key):
     assert_matches(job(spark, data_dir), getattr(backtests, f"{name.upper()}_SQL"), data_dir, key)
 
 
+def test_daily_value_matches_sql(spark, data_dir):
+    n = assert_matches(backtests.daily_strategy_value(spark, data_dir), backtests.DAILY_STRATEGY_VALUE_SQL, data_dir,
+                       ["weighting", "date"])
+    assert n > 0
+
+
+def test_delay_changes_the_returns_of_the_backtest(spark, data_dir):
+    late = backtests.horizon_backtest(spark, data_dir).where("horizon = 'delay_3'").drop("horizon")
+    found = backtests.decile_portfolio_backtest(spark, data_dir, delay=3)
+    rows = [{(r.weighting, r.portfolio): r.ret for r in df.collect()} for df in (found, late)]
+    assert rows[0] == pytest.approx(rows[1])
+
+
 def test_large_cap_filter_that_binds_matches_sql(spark, data_dir):
     assert_matches(backtests.large_cap_backtest(spark, data_dir, k=3), backtests.large_cap_backtest_sql(3), data_dir,
                    ["weighting", "portfolio"])
