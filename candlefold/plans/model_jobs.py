@@ -194,6 +194,37 @@ def transfer_direct(spark: SparkSession, data_dir: str, n: int = 20, pw: int = 5
         (F.col("target_raw") > 0).cast("tinyint").alias("label"), F.col("target_raw").alias("ret_val"))
 
 
+def cn_transfer_backtest(spark: SparkSession, data_dir: str, n: int = 20, pw: int = 5, cut: int = 10) -> DataFrame:
+    """Weekly decile backtests in China of the ensemble fitted on US samples and of one fitted on China's own.
+
+    Both are judged on the same rows.  The China members are fitted once per state of the input; the predictions
+    and the bucket returns of both models are stored.
+    """
+    name = f"cn_series{n}_pw{pw}"
+    learned, moments = sample_features(spark, data_dir, n, pw, "cn")
+    fitted = fit_or_load(spark, data_dir, name, with_splits(learned, _panel(spark, data_dir, "cn"), pw))
+    tested = _test(sample_features(spark, data_dir, n, pw, "cn", moments=moments, valid_only=False)[0])
+    retrained = tested.select("stock_id", "date", models.ensemble_probability(tested, fitted, name, MEMBERS).alias("retrained"))
+    transferred = transfer_direct(spark, data_dir, n, pw).select(
+        "stock_id", F.col("ending_date").alias("date"), F.col("up_prob").alias("transferred"))
+    returns = stages.period_returns(spark, data_dir, "cn", "week").where("market_cap is not null")
+    rows = transferred.join(retrained, ["stock_id", "date"]).join(
+        returns.select("stock_id", "date", "period_ret", F.abs("market_cap").alias("cap")), ["stock_id", "date"])
+    rows = rows.unpivot(["stock_id", "date", "period_ret", "cap"], ["transferred", "retrained"], "model_kind", "up_prob")
+
+    path = fresh_dir(spark, "cn_transfer")
+    rows.write.partitionBy("model_kind").parquet(f"{path}/predictions")
+    rows = spark.read.schema(rows.schema).parquet(f"{path}/predictions")
+    bucketed = pf.assign_buckets(rows, ["model_kind"], "up_prob", cut).checkpoint()
+    returns = pf.bucket_returns(bucketed, ["model_kind"], "period_ret", cut)
+    returns.write.partitionBy("model_kind", "weighting").parquet(f"{path}/returns")
+    returns = spark.read.schema(returns.schema).parquet(f"{path}/returns")
+    turnover = pf.turnover(bucketed, ["model_kind"], "period_ret", cut)
+    sizes = bucketed.groupBy("model_kind").agg(F.count(F.lit(1)).alias("n_rows"), F.countDistinct("date").alias("n_dates"))
+    return pf.performance_summary(returns, ["model_kind"], "week", cut, turnover).join(sizes, "model_kind").select(
+        "model_kind", "weighting", "portfolio", "ret", "std", "sr", "turnover", "n_rows", "n_dates")
+
+
 def score_conv_model(spark: SparkSession, data_dir: str, n: int = 20, seed: int = SEED) -> DataFrame:
     """Logits of a seeded 1-D convolutional network on every standardised N-day series sample."""
     rows, moments = sample_features(spark, data_dir, n, 5)
