@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from candlefold.config import FIRST_TEST_YEAR, HORIZON_FREQ, IN_SAMPLE_YEARS
 from candlefold.operators import convnet, margin_models, models, samples, series
@@ -255,41 +256,76 @@ def transfer_refit_head(spark: SparkSession, data_dir: str, n: int = 20, pw: int
         (F.col("target_raw") > 0).cast("tinyint").alias("label"), F.col("target_raw").alias("ret_val"))
 
 
-def transfer_timescale(spark: SparkSession, data_dir: str, k: int = 4, pw: int = 5) -> DataFrame:
-    """Score 20-day windows merged into five bars with the 5-day model, unchanged."""
-    name = f"series5_pw{pw}"
-    rows5, moments5 = sample_features(spark, data_dir, 5, pw)
-    fitted = fit_or_load(spark, data_dir, name, with_splits(rows5, _panel(spark, data_dir), pw))
-    panel = _panel(spark, data_dir).withColumn("C", F.lit(1.0))
-    ok = F.col("is_week") & (F.col("rn") >= 20) & (F.year("date") >= FIRST_TEST_YEAR)
-    pos = expand_to_positions(panel, 20, ok, {"a_ret_month": "ret_month"})
-    bars = pos.withColumn("bar", (F.col("pos") / k).cast("int")).groupBy("stock_id", "anchor", "bar").agg(
+def merged_windows(panel: DataFrame, size: int, ends: Column, ret: str) -> DataFrame:
+    """Windows of ``size`` daily rows up to the rows where ``ends`` holds, merged into five bars each.
+
+    Rows: stock_id, date, predictor (as the 5-day samples have it, without moving average), ret_val (``ret`` at
+    the window's end) and first_close, the close of the first bar.
+    """
+    pos = expand_to_positions(panel.withColumn("C", F.lit(1.0)), size, ends & (F.col("rn") >= size), {"a_ret": ret})
+    bars = pos.withColumn("bar", (F.col("pos") / (size // 5)).cast("int")).groupBy("stock_id", "anchor", "bar").agg(
         F.min_by("open", "pos").alias("open"), F.max("high").alias("high"), F.min("low").alias("low"),
         F.max_by("close", "pos").alias("close"), F.coalesce(F.sum("vol"), F.lit(0.0)).alias("vol"),
-        (F.product(1 + F.col("ret")) - 1).alias("ret"), F.first("a_ret_month").alias("ret_val"))
-    from pyspark.sql.window import Window
-
+        (F.product(1 + F.col("ret")) - 1).alias("ret"), F.first("a_ret").alias("ret_val"))
     w = Window.partitionBy("stock_id", "anchor").orderBy("bar").rowsBetween(Window.unboundedPreceding, 0)
     c = F.product(F.when(F.col("bar") == 0, F.lit(1.0)).otherwise(1 + F.col("ret"))).over(w)
     ratio = F.try_divide(F.col("c"), F.when(F.col("close") != 0, F.col("close")))
     b = bars.withColumn("c", c).select(
-        "stock_id", "anchor", "bar", "ret_val",
+        "stock_id", "anchor", "bar", "ret_val", "close",
         F.struct((F.col("open") * ratio).alias("o"), (F.col("high") * ratio).alias("h"),
                  (F.col("low") * ratio).alias("l"), F.col("c").alias("c"), F.col("vol").alias("v")).alias("s"))
     packed = b.groupBy("stock_id", "anchor").agg(
-        F.array_sort(F.collect_list(F.struct("bar", "s"))).alias("bars"), F.first("ret_val").alias("ret_val"))
+        F.array_sort(F.collect_list(F.struct("bar", "s"))).alias("bars"), F.first("ret_val").alias("ret_val"),
+        F.min_by("close", "bar").alias("first_close"))
     arr = F.col("bars")
     predictor = F.array(
         F.transform(arr, lambda e: e["s"]["o"]), F.transform(arr, lambda e: e["s"]["h"]),
         F.transform(arr, lambda e: e["s"]["l"]), F.transform(arr, lambda e: e["s"]["c"]),
         F.transform(arr, lambda e: F.lit(None).cast("double")), F.transform(arr, lambda e: e["s"]["v"]))
-    samples5 = packed.select("stock_id", F.col("anchor").alias("date"), predictor.alias("predictor"), "ret_val")
-    z = series.standardize_series(samples5, moments5).join(samples5.select("stock_id", "date", "ret_val"),
-                                                           ["stock_id", "date"])
-    x = z.withColumn("x", F.flatten("predictor"))
-    return x.select("stock_id", F.col("date").alias("ending_date"),
-                    models.ensemble_probability(x, {name: fitted[name]}, name, MEMBERS).alias("up_prob"),
-                    "ret_val")
+    return packed.select("stock_id", F.col("anchor").alias("date"), predictor.alias("predictor"), "ret_val", "first_close")
+
+
+def _scored_by_5_day_model(spark: SparkSession, data_dir: str, pw: int, windows: DataFrame) -> DataFrame:
+    """stock_id, date and up_prob of samples with five bars, by the model of 5-day windows as it is."""
+    name = f"series5_pw{pw}"
+    rows, moments = sample_features(spark, data_dir, 5, pw)
+    fitted = fit_or_load(spark, data_dir, name, with_splits(rows, _panel(spark, data_dir), pw))
+    x = series.standardize_series(windows, moments).withColumn("x", F.flatten("predictor"))
+    return x.select("stock_id", "date", models.ensemble_probability(x, fitted, name, MEMBERS).alias("up_prob"))
+
+
+def transfer_timescale(spark: SparkSession, data_dir: str, pw: int = 5) -> DataFrame:
+    """Score 20-day windows merged into five bars with the 5-day model, unchanged."""
+    ends = F.col("is_week") & (F.year("date") >= FIRST_TEST_YEAR)
+    windows = merged_windows(_panel(spark, data_dir), 20, ends, "ret_month")
+    scored = _scored_by_5_day_model(spark, data_dir, pw, windows)
+    return scored.join(windows.select("stock_id", "date", "ret_val"), ["stock_id", "date"]).select(
+        "stock_id", F.col("date").alias("ending_date"), "up_prob", "ret_val")
+
+
+def timescale_transfer_backtest(spark: SparkSession, data_dir: str, cut: int = 10) -> DataFrame:
+    """Decile backtests of the 5-day model on 20-day windows (monthly) and 60-day windows (quarterly).
+
+    Windows whose first bar has no close are left out.  The predictions of each scale are stored.
+    """
+    path, summaries = fresh_dir(spark, "timescale_transfer"), []
+    for scale, freq in ((20, "month"), (60, "quarter")):
+        ends = F.col(f"is_{freq}") & (F.year("date") >= FIRST_TEST_YEAR)
+        windows = merged_windows(_panel(spark, data_dir), scale, ends, f"ret_{freq}").where("first_close != 0")
+        scored = _scored_by_5_day_model(spark, data_dir, 5, windows)
+        scored.write.parquet(f"{path}/scale={scale}")
+        scored = spark.read.schema(scored.schema).parquet(f"{path}/scale={scale}")
+        returns = stages.period_returns(spark, data_dir, "us", freq).select(
+            "stock_id", "date", "period_ret", F.abs("market_cap").alias("cap"))
+        rows = scored.join(returns.dropna(), ["stock_id", "date"])
+        bucketed = pf.assign_buckets(rows, (), "up_prob", cut).checkpoint()
+        size = bucketed.agg(F.count(F.lit(1)).alias("rows"), F.countDistinct("date").alias("dates")).first()
+        turnover = pf.turnover(bucketed, (), "period_ret", cut, freq=freq)
+        summary = pf.performance_summary(pf.bucket_returns(bucketed, (), "period_ret", cut), (), freq, cut, turnover)
+        summaries.append(summary.select(
+            F.lit(scale).alias("scale"), "weighting", "portfolio", "ret", "std", "sr", "turnover",
+            F.lit(size.rows).cast("long").alias("n_rows"), F.lit(size.dates).cast("long").alias("n_dates")))
+    return summaries[0].unionByName(summaries[1])
 
 
 def model_grid(spark: SparkSession, data_dir: str) -> DataFrame:
