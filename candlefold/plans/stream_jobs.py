@@ -20,7 +20,8 @@ def _files_of(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
 def us_quote_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the US quote file into a keyed clean quote table and return its rows."""
     path = fresh_dir(spark, "us_quotes_stream")
-    table, _ = ingest_us_quotes(spark, data_dir, path, glob="us_daily.parquet")
+    source, glob = _files_of(spark, data_dir, "us_daily")
+    table, _ = ingest_us_quotes(spark, source, path, glob=glob)
     return table.read().select(*US_COLUMNS)
 
 
