@@ -57,10 +57,8 @@ def with_splits(rows: DataFrame, panel: DataFrame, pw: int = 5, members: int = M
     The split is drawn over all valid samples of the panel, also those without features, so that a
     sample is on the same side for every model.
     """
-    split = samples.sample_split(samples.valid_samples(_targets(panel, pw)), members, seed)
-    wide = split.groupBy("stock_id", "date").pivot("member", list(range(members))).agg(F.first("split"))
-    wide = wide.select("stock_id", "date", *[F.col(str(m)).alias(f"split_{m}") for m in range(members)])
-    return rows.join(wide, ["stock_id", "date"])
+    splits = samples.split_columns(samples.valid_samples(_targets(panel, pw)), members, seed)
+    return rows.withColumns({f"split_{m}": split for m, split in enumerate(splits)})
 
 
 def _model_dir(spark, data_dir, name):
