@@ -5,6 +5,13 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from candlefold.operators import samples
+from candlefold.plans import model_jobs, stages
+
+
+def test_samples_are_made_and_split_without_a_shuffle(spark, small_dir):
+    rows, _ = model_jobs.sample_features(spark, small_dir)
+    rows = model_jobs.with_splits(rows, stages.wide_panel(spark, small_dir, "us"))
+    assert "Exchange" not in rows._jdf.queryExecution().executedPlan().toString()
 
 
 def test_the_lowest_hashes_train(spark):
