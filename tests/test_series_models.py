@@ -2,9 +2,11 @@
 
 import datetime as dt
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from candlefold.operators import samples
+from candlefold.operators import models, samples
 from candlefold.plans import model_jobs, stages
 
 
@@ -23,3 +25,13 @@ def test_the_lowest_hashes_train(spark):
         found = samples.sample_split(df, 2, seed=7).where(F.col("member") == member).select("split", hashes.alias("h")).collect()
         order = [r.split for r in sorted(found, key=lambda r: r.h) if r.split != "test"]
         assert order == ["train"] * 128 + ["validate"] * 55 and len(found) == 186
+
+
+def test_passes_over_histories_learn_the_same_as_over_stored_samples(spark, small_dir):
+    rows, moments = model_jobs.sample_features(spark, small_dir, 5)
+    stored = model_jobs.with_splits(rows, stages.wide_panel(spark, small_dir, "us"), members=2).withColumn("grp", F.lit("a"))
+    known = models.train_members(stored, 2)[0]["a"]
+    found = model_jobs.fit_series_models(spark, small_dir, {"a": (5, 5, moments)}, members=2)["a"]
+    for member in (0, 1):
+        assert np.allclose(found[member][0], known[member][0], atol=1e-6)
+        assert found[member][1:] == pytest.approx(known[member][1:], abs=1e-6)
