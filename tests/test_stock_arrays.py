@@ -3,6 +3,7 @@
 import datetime as dt
 import math
 import random
+import time
 
 import numpy as np
 import pytest
@@ -62,6 +63,32 @@ def test_layer_matches_a_plain_loop():
         assert found[b, row, column, unit] == pytest.approx(max(pair))
 
 
+def test_charts_are_scored_as_by_filtering_every_place():
+    """Made-up charts and weights.  There are far fewer different patches than places, so the filters take little time."""
+    draw = np.random.default_rng(5)
+    lit = np.zeros((700, 32, 15), dtype=bool)
+    for chart, day in np.ndindex(700, 5):
+        low, high = sorted(draw.integers(7, 32, 2))
+        lit[chart, low : high + 1, 3 * day + 1] = lit[chart, draw.integers(low, high + 1), 3 * day] = True
+    members = [{"conv1": (draw.normal(size=(64, 15)), draw.normal(size=64)), "conv2": (draw.normal(size=(128, 960)) / 30, draw.normal(size=128)),
+                "head": (draw.normal(size=(2, 15360)) / 100, draw.normal(size=2))} for _ in range(2)]
+
+    def plainly(images):
+        total = 0
+        for m in members:
+            values = chart_network.layer(chart_network.layer(images[..., None], *m["conv1"]), *m["conv2"])
+            down, up = (values.transpose(0, 3, 1, 2).reshape(len(images), -1) @ m["head"][0].T + m["head"][1]).T
+            total = total + 1 / (1 + np.exp(down - up))
+        return total / len(members)
+
+    start = time.process_time()
+    expected = np.concatenate([plainly(np.where(lit[i : i + 50], 2.5, -0.4)) for i in range(0, 700, 50)])
+    middle = time.process_time()
+    found = chart_network.up_probabilities(lit, -0.4, 2.5, members)
+    assert found == pytest.approx(expected, abs=1e-12) and expected.std() > 0.01
+    assert time.process_time() - middle < (middle - start) / 2
+
+
 def test_exact_models_reach_the_smallest_objective(spark):
     draw = random.Random(1)
     points = [(draw.gauss(0, 1), draw.choice([-1.0, 1.0])) for _ in range(60)]
