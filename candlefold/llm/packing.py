@@ -70,9 +70,10 @@ def encode_pieces(tokenizer: Tokenizer, pieces: list[bytes], together: int = 100
         text = " 0 ".join([pieces[i].decode() for i in group])
         ids = np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype="<u4")
         borders = np.flatnonzero(ids == border[0])
-        starts, ends = [0, *(borders + 1).tolist()], [*borders.tolist(), len(ids)]
+        starts, ends = [0, *(4 * borders + 4).tolist()], [*(4 * borders).tolist(), 4 * len(ids)]
+        packed = ids.tobytes()
         for i, start, end in zip(group, starts, ends, strict=True):
-            found[i] = ids[start:end].tobytes()
+            found[i] = packed[start:end]
     alone = [i for i, piece in enumerate(pieces) if b"0" in piece]
     for i, encoded in zip(alone, tokenizer.encode_batch_fast([pieces[i].decode() for i in alone], add_special_tokens=False)):
         found[i] = np.array(encoded.ids, dtype="<u4").tobytes()

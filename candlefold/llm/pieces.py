@@ -31,6 +31,10 @@ _LETTER = _bytes_in(b"abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ")
 _PUNCTUATION = _bytes_in(b"!\"#$%&'()*+,-./:;<=>?@\\^`{}~")
 
 
+# All four in one table, so that each byte is looked up once.
+_KINDS = (_SPACE * 1 + _SPACE_OR_WIDE * 2 + _LETTER * 4 + _PUNCTUATION * 8).astype(np.uint8)
+
+
 class Pieces(NamedTuple):
     distinct: list[bytes]
     codes: np.ndarray  # index into distinct, for each piece of the batch in order
@@ -47,11 +51,12 @@ def split_pieces(texts: pa.Array) -> Pieces:
     data = np.frombuffer(raw.buffers()[2], dtype=np.uint8)[offsets[0] : offsets[-1]]
     offsets = offsets - offsets[0]
 
-    here, after = data[:-1], data[1:]
+    kinds = _KINDS[data]
+    here, after = kinds[:-1], kinds[1:]
     starts_piece = np.zeros(len(data), dtype=bool)
-    starts_piece[:-1] = _SPACE[here] & ~_SPACE_OR_WIDE[after]
+    starts_piece[:-1] = ((here & 1) > 0) & ((after & 2) == 0)
     starts_piece[offsets[1:] - 1] = False  # what comes after these belongs to another text
-    starts_piece[1:] |= _LETTER[here] & _PUNCTUATION[after]
+    starts_piece[1:] |= ((here & 4) > 0) & ((after & 8) > 0)
     starts_piece[offsets[:-1][offsets[:-1] < len(data)]] = True
     starts = np.flatnonzero(starts_piece)
 
