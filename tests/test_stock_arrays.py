@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from candlefold.operators import chart_network, charts, margin_models
-from candlefold.operators.stock_arrays import PRICES, at_anchors, chart_images, lit_pixels
+from candlefold.operators.stock_arrays import PRICES, at_anchors, chart_images, lit_pixels, packed
 
 
 @pytest.fixture(scope="module")
@@ -46,6 +46,23 @@ def test_images_light_the_pixels_of_the_windows(spark, panel, ws, average):
     assert len(codes) == 140 and codes["A", dt.date(2020, 1, 1)] == 1
 
 
+@pytest.mark.parametrize("style, average", [("pixel", None), ("average", 20)])
+def test_other_styles_light_their_own_pixels(spark, panel, style, average):
+    found = at_anchors(panel.select("stock_id", "date", *PRICES), F.lit(True), *chart_images(20, average, style))
+    pixels = found.where("code IS NULL").select("stock_id", "date", F.explode(lit_pixels(F.col("image"))).alias("p"))
+    positions = charts.chart_positions(panel, 20, F.lit(True), ma_lag=average)
+    expected = charts.ma_line_pixels(positions, 20) if average else charts.bar_pixels(positions, 20, style)
+    expected = {(r.stock_id, r.anchor, r.row * 60 + r.col) for r in expected.collect()}
+    assert {tuple(r) for r in pixels.collect()} == expected and expected
+
+
+def test_histories_are_dealt_to_as_many_tasks_as_asked_for(spark, panel):
+    """However few partitions the session gives a shuffle, so that a larger panel doesn't mean larger tasks."""
+    rows = panel.select("stock_id", "date", *PRICES)
+    assert at_anchors(rows, F.lit(True), *chart_images(5), 23).rdd.getNumPartitions() == 23
+    assert packed(rows, 23).rdd.getNumPartitions() == 23
+
+
 def test_layer_matches_a_plain_loop():
     draw = np.random.default_rng(4)
     images, weights, bias = draw.normal(size=(2, 6, 5, 3)), draw.normal(size=(4, 45)), draw.normal(size=4)
