@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from candlefold.operators import chart_network, charts, margin_models
-from candlefold.operators.stock_arrays import PRICES, at_anchors, chart_images, lit_pixels, packed
+from candlefold.operators.stock_arrays import PRICES, at_anchors, chart_images, lit_pixels, packed, return_runs
 
 
 @pytest.fixture(scope="module")
@@ -56,10 +56,21 @@ def test_other_styles_light_their_own_pixels(spark, panel, style, average):
     assert {tuple(r) for r in pixels.collect()} == expected and expected
 
 
+def test_runs_of_returns_cover_each_chart(spark, panel):
+    found = at_anchors(panel.select("stock_id", "date", *PRICES), F.lit(True), *return_runs(5)).collect()
+    charted = {(r.stock_id, r.anchor) for r in charts.chart_positions(panel, 5, F.lit(True)).select("stock_id", "anchor").collect()}
+    assert {(r.stock_id, r.date) for r in found} == charted
+    returns = {(r.stock_id, r.date): r.ret for r in panel.collect()}
+    for row in found:
+        days = [run.up for run in row.runs for _ in range(run.start, run.end + 1)]
+        assert days == [returns[row.stock_id, row.date - dt.timedelta(days=4 - i)] >= 0 for i in range(5)]
+        assert [run.segment for run in row.runs] == list(range(1, len(row.runs) + 1))
+
+
 def test_histories_are_dealt_to_as_many_tasks_as_asked_for(spark, panel):
     """However few partitions the session gives a shuffle, so that a larger panel doesn't mean larger tasks."""
     rows = panel.select("stock_id", "date", *PRICES)
-    assert at_anchors(rows, F.lit(True), *chart_images(5), 23).rdd.getNumPartitions() == 23
+    assert at_anchors(rows, F.lit(True), *return_runs(5), 23).rdd.getNumPartitions() == 23
     assert packed(rows, 23).rdd.getNumPartitions() == 23
 
 
