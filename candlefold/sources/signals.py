@@ -9,14 +9,14 @@ from candlefold.config import SIGNAL_MODELS
 from candlefold.functions.parse import strip_text
 
 
-def load_signals(raw: DataFrame, models=SIGNAL_MODELS) -> DataFrame:
+def load_signals(raw: DataFrame, models=SIGNAL_MODELS, tasks: int | None = None) -> DataFrame:
     """Wide signals -> (market, model, ws, pw, stock_id, date, up_prob, market_cap).
 
     Dates are day first.  China ids that lost their leading zeros are padded
     back to six digits.  Each model column becomes one row; NULL probabilities
     are dropped.  When repaired keys collide, the row whose id needed no
-    padding wins.  The pick is a grouped min_by (map-side combined), so exact
-    repeats and collisions are resolved without gathering a key in one task.
+    padding wins.  The wide rows are shuffled, to ``tasks`` tasks if given, and
+    every model picks its row before they become long.
     """
     sid = strip_text("stockid")
     padded = F.when(F.col("market") == "cn", F.lpad(sid, 6, "0")).otherwise(sid)
@@ -29,12 +29,13 @@ def load_signals(raw: DataFrame, models=SIGNAL_MODELS) -> DataFrame:
         F.col("marketcap").alias("market_cap"),
         *models,
     )
-    long = base.unpivot(
-        ["market", "date", "stock_id", "_pad", "_raw", "market_cap"], list(models), "model", "up_prob"
-    ).where(F.col("up_prob").isNotNull() & F.col("date").isNotNull())
+    dated = base.where(F.col("date").isNotNull())
+    if tasks:
+        dated = dated.repartition(tasks, "market", "stock_id", "date")
     pick = F.struct(F.col("_pad"), -F.length("_raw"), F.col("_raw"))
-    best = long.groupBy("market", "model", "stock_id", "date").agg(
-        F.min_by(F.struct("up_prob", "market_cap"), pick).alias("v"))
+    wide = dated.groupBy("market", "stock_id", "date").agg(*[
+        F.min_by(F.struct(F.col(m).alias("up_prob"), "market_cap"), F.when(F.col(m).isNotNull(), pick)).alias(m) for m in models])
+    best = wide.unpivot(["market", "stock_id", "date"], list(models), "model", "v").where("v is not null")
     ws_pw = F.regexp_extract("model", r"^cnn(\d+)d(\d+)p$", 1).cast("int")
     pw = F.regexp_extract("model", r"^cnn(\d+)d(\d+)p$", 2).cast("int")
     return best.select(
