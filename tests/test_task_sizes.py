@@ -1,11 +1,12 @@
 """Jobs keep their tasks small and leave the arrays of samples where they were made."""
 
 import datetime as dt
+import time
 
 from pyspark.sql import functions as F
 
 from candlefold.config import SIGNAL_MODELS
-from candlefold.operators import clean
+from candlefold.operators import clean, series
 from candlefold.sources.signals import load_signals
 
 DAY = dt.date(2024, 1, 5)
@@ -34,3 +35,14 @@ def test_signals_pick_their_row_by_model_before_they_become_long(spark):
         [(first, "000012", 0.1, 1.0), (second, "000012", 0.3, 2.0)])
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("Expand") < plan.index("Aggregate")  # plans are written from the result down to the tables
+
+
+def test_ranges_are_found_once_per_sample(spark):
+    days = 400
+    values = F.transform(F.sequence(F.lit(1), F.lit(days)), lambda day: day + F.col("id") % 7 + F.lit(0.5))
+    samples = spark.range(0, 60, 1, 1).select(
+        F.col("id").cast("string").alias("stock_id"), F.lit(DAY).alias("date"), F.array(*[values] * 6).alias("predictor")).localCheckpoint()
+    began = time.perf_counter()
+    scaled = series.minmax_series(samples).collect()
+    assert time.perf_counter() - began < 10
+    assert all(channel[0] == 0 and channel[-1] == 1 for row in scaled for channel in row.predictor)
