@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from candlefold.config import SIGNAL_MODELS
 from candlefold.operators import clean, series
+from candlefold.plans import chart_jobs
 from candlefold.sources.signals import load_signals
 
 DAY = dt.date(2024, 1, 5)
@@ -46,3 +47,12 @@ def test_ranges_are_found_once_per_sample(spark):
     scaled = series.minmax_series(samples).collect()
     assert time.perf_counter() - began < 10
     assert all(channel[0] == 0 and channel[-1] == 1 for row in scaled for channel in row.predictor)
+
+
+def test_series_samples_are_labelled_without_a_join(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(chart_jobs, "work_root", lambda _: None)
+    labelled = chart_jobs.market_series_samples(spark, small_dir)
+    assert "Join" not in labelled._jdf.queryExecution().optimizedPlan().toString()
+    panel = chart_jobs.sample_labels(spark, small_dir)
+    assert labelled.count() > 0
+    assert labelled.select(*panel.columns).exceptAll(panel).count() == 0
