@@ -12,6 +12,7 @@ import os
 import threading
 from collections.abc import Iterator
 from functools import lru_cache
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
@@ -55,6 +56,12 @@ def _load(path: str) -> tuple[Tokenizer, _TaskCache]:
     return Tokenizer.from_file(path), _TaskCache()
 
 
+def _ignores_case(tokenizer: Tokenizer) -> bool:
+    """Whether the tokenizer makes capitals small, and line breaks and tabs spaces, before it looks at a text."""
+    text = "\t".join(ascii_uppercase) + "\n0\r0"
+    return tokenizer.normalizer is not None and tokenizer.normalizer.normalize_str(text) == " ".join(ascii_lowercase + "00")
+
+
 def encode_pieces(tokenizer: Tokenizer, pieces: list[bytes], together: int = 1000) -> list[bytes]:
     """Ids of each piece as unsigned little-endian 32-bit integers.
 
@@ -85,7 +92,7 @@ def tokenize_batch(texts: pa.Array, tokenizer: Tokenizer, known: BoundedCache, e
 
     ``known`` keeps the ids of short pieces for later batches.
     """
-    pieces = split_pieces(texts)
+    pieces = split_pieces(texts, fold=_ignores_case(tokenizer))
     known.make_room(len(pieces.distinct))
     new = [p for p in pieces.distinct if p not in known]
     known.update(zip(new, encode_pieces(tokenizer, new)))

@@ -34,6 +34,9 @@ _PUNCTUATION = _bytes_in(b"!\"#$%&'()*+,-./:;<=>?@\\^`{}~")
 # All four in one table, so that each byte is looked up once.
 _KINDS = (_SPACE * 1 + _SPACE_OR_WIDE * 2 + _LETTER * 4 + _PUNCTUATION * 8).astype(np.uint8)
 
+_FOLDED = np.frombuffer(bytes(range(256)).lower().translate(bytes.maketrans(b"\t\n\r", b"   ")), dtype=np.uint8)
+_KEEPS_CASE = _bytes_in([ord("<"), 0xCC, 0xCD])
+
 
 class Pieces(NamedTuple):
     distinct: list[bytes]
@@ -41,8 +44,27 @@ class Pieces(NamedTuple):
     first: np.ndarray  # for each text its first piece; one entry more than texts
 
 
-def split_pieces(texts: pa.Array) -> Pieces:
-    """Pieces of a batch of texts.  A null text has none, like an empty one."""
+def _folded(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """ASCII capitals as small letters, and line breaks and tabs as spaces.
+
+    Pieces stay as they are if they hold "<", which may begin a special token, or a combining mark, as some marks
+    become one character with a small letter but not with its capital.
+    """
+    folded = _FOLDED[data]
+    marks = _KEEPS_CASE[data]
+    if marks.any():
+        sizes = np.diff(np.append(starts, len(data)))
+        whole = np.repeat(np.logical_or.reduceat(marks, starts), sizes)
+        folded[whole] = data[whole]
+    return folded
+
+
+def split_pieces(texts: pa.Array, fold: bool = False) -> Pieces:
+    """Pieces of a batch of texts.  A null text has none, like an empty one.
+
+    With ``fold``, pieces that differ only in ASCII case or in the kind of white space count as one.  This is for
+    tokenizers that lower-case texts and take all white space alike.
+    """
     raw = texts.cast(pa.binary())
     raw = pa.concat_arrays([raw.fill_null(b"")])
     offsets = np.frombuffer(raw.buffers()[1], dtype=np.int32)[raw.offset : raw.offset + len(raw) + 1]
@@ -59,6 +81,8 @@ def split_pieces(texts: pa.Array) -> Pieces:
     starts_piece[1:] |= ((here & 4) > 0) & ((after & 8) > 0)
     starts_piece[offsets[:-1][offsets[:-1] < len(data)]] = True
     starts = np.flatnonzero(starts_piece)
+    if fold:
+        data = _folded(data, starts)
 
     bounds = np.append(starts, len(data)).astype(np.int32)
     buffers = [None, pa.py_buffer(bounds), pa.py_buffer(np.ascontiguousarray(data))]

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from candlefold.llm import packing, prefix_bpe, token_counts
+from candlefold.llm.pieces import BoundedCache, split_pieces
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 RANKS, BYTES, WORDS = (os.path.join(FOLDER, f) for f in ("byte_bpe_50k.tiktoken", "byte_bpe_50k.json", "word_bpe_49k.json"))
@@ -72,3 +73,14 @@ def test_empty_tables_give_no_rows(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert packing.pack(empty, WORDS).count() == 0
     assert empty.select(token_counts.token_count(F.col("text"), BYTES)).count() == 0
+
+
+def test_words_are_tokenized_once_whatever_their_case():
+    # Made up for this test: capitals must turn neither into a special token nor into another character.
+    texts = pa.array(["Word word\tWORD\nword", None, "a <|ENDOFTEXT|> b <|endoftext|> <|EndOfText|>\tÉTÉ Été J\u030c H\u0331"])
+    assert len(split_pieces(texts.slice(0, 1), fold=True).distinct) == 2  # with and without the space before it
+    tokenizer, known = Tokenizer.from_file(WORDS), BoundedCache()
+    ids, counts = packing.tokenize_batch(texts, tokenizer, known, 1)
+    expected = [[*tokenizer.encode(text or "", add_special_tokens=False).ids, 1] for text in texts.to_pylist()]
+    assert ids.tolist() == sum(expected, [])
+    assert counts.tolist() == list(map(len, expected))
