@@ -10,3 +10,9 @@ def test_tasks_grow_in_number_and_not_in_size(spark, tmp_path, monkeypatch):
     parts = stages._by_stock(spark, str(tmp_path), "us_daily", rows).selectExpr("stock_id", "spark_partition_id() as part")
     assert parts.select("part").distinct().count() > 2 * spark.sparkContext.defaultParallelism
     assert parts.distinct().count() == 50
+
+
+def test_rows_count_where_stored_bytes_say_little(spark, tmp_path, monkeypatch):
+    spark.range(5000).selectExpr("'1' as permno").coalesce(1).write.parquet(f"{tmp_path}/us_daily.parquet")
+    monkeypatch.setattr(stages, "_TASK_ROWS", 100)
+    assert stages.stock_tasks(spark, str(tmp_path), "us") == 50
