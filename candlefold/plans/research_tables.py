@@ -19,8 +19,8 @@ YEAR_COLUMNS = [f"y{y}" for y in range(1993, 2026)]
 
 def stock_characteristics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly characteristics, one row per (stock_id, date); repeated copies collapse."""
-    return read_table(spark, data_dir, "stock_chars").withColumnRenamed("stockid", "stock_id").dropDuplicates(
-        ["stock_id", "date"])
+    chars = read_table(spark, data_dir, "stock_chars").withColumnRenamed("stockid", "stock_id")
+    return chars.repartition(stages.signal_tasks(spark, data_dir), "stock_id", "date").dropDuplicates(["stock_id", "date"])
 
 
 def rank_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
