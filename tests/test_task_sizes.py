@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from candlefold.config import SIGNAL_MODELS
 from candlefold.operators import clean, series
-from candlefold.plans import chart_jobs
+from candlefold.operators.stock_arrays import series_samples
+from candlefold.plans import chart_jobs, window_jobs
 from candlefold.sources.signals import load_signals
 
 DAY = dt.date(2024, 1, 5)
@@ -56,3 +57,10 @@ def test_series_samples_are_labelled_without_a_join(spark, small_dir, monkeypatc
     panel = chart_jobs.sample_labels(spark, small_dir)
     assert labelled.count() > 0
     assert labelled.select(*panel.columns).exceptAll(panel).count() == 0
+
+
+def test_labels_are_made_after_the_quotes_are_shuffled(spark, small_dir):
+    windows = window_jobs._market_windows(spark, small_dir, "us", F.col("is_week"), series_samples(20))
+    plan = windows._jdf.queryExecution().optimizedPlan().toString()
+    assert "ret_5d_over_vol" in plan
+    assert "ret_5d_over_vol" not in plan[plan.index("MapInArrow") :]  # plans are written from the result down to the tables
