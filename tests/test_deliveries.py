@@ -39,6 +39,15 @@ def test_deliveries_replace_only_years_that_change(spark, tmp_path):
     assert deliver_quotes(store, table([quote("A", days[-1], 0.5)]), calendar) != []
 
 
+def test_histories_are_derived_in_as_many_tasks_as_asked_for(spark, tmp_path):
+    rows = [(str(stock), dt.date(2020, 1, day), 1.0, 1.2, 0.9, 1.1, 5.0, 7.0, 0.01, 1.0, None) for stock in range(60) for day in (2, 3)]
+    calendar = spark.createDataFrame([("week", dt.date(2020, 1, 3))], "freq string, date date")
+    store = YearStore(spark, str(tmp_path / "panel"))
+    deliver_quotes(store, spark.createDataFrame(rows, QUOTES), calendar, tasks=40)
+    assert len(store.read().inputFiles()) > 20  # each task writes a file
+
+
+
 def test_downloads_with_differing_headers(spark, tmp_path):
     folder = tmp_path / "files"
     folder.mkdir()
